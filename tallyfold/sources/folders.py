@@ -1,0 +1,76 @@
+"""Folders on any Hadoop file system, and working space that outlives a lost executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark's readers ignore."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI, which means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.mkdirs(hadoop_path):
+        raise OSError(f"could not create the folder {path}")
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares for intermediate data.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, uniquely named folder in the shared one. It lasts until the application ends."""
+    folder = make_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    file_system, made_here = _locate(spark, folder)
+    file_system.deleteOnExit(made_here)
+    return folder
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet, replacing earlier output, and return the written table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and cut their lineage by writing them to the shared folder."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")

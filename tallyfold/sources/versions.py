@@ -1,0 +1,56 @@
+"""Outputs that are replaced all at once, by writing each state to a new numbered folder."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tallyfold.sources.folders import exists, list_names, touch
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The numbered folders under ``path``, for one writer at a time.
+
+    A version counts once its marker is there, which is written last. A job that stops halfway
+    therefore leaves the earlier version current, and its rerun writes the same number again.
+    Nothing is renamed, so this also holds on object stores, and old versions are never removed.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def folder(self, number: int) -> str:
+        """Where a version lies."""
+        return f"{self.path}/{number:08d}"
+
+    def is_committed(self, number: int) -> bool:
+        """Whether a version was written to its end."""
+        return exists(self.spark, f"{self.folder(number)}/{COMMIT_MARKER}")
+
+    def latest_number(self) -> int:
+        """The number of the current version, or -1 if there is none."""
+        numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]
+        return next(filter(self.is_committed, sorted(numbers, reverse=True)), -1)
+
+    def latest(self) -> str | None:
+        """The folder of the current version, if there is one."""
+        number = self.latest_number()
+        return self.folder(number) if number >= 0 else None
+
+    def current(self) -> str:
+        """The folder of the current version, which must exist."""
+        folder = self.latest()
+        if folder is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return folder
+
+    @contextmanager
+    def commit(self, number: int | None = None) -> Iterator[str]:
+        """Give the folder of a new version to write to, and commit it if the block succeeds."""
+        folder = self.folder(self.latest_number() + 1 if number is None else number)
+        yield folder
+        touch(self.spark, f"{folder}/{COMMIT_MARKER}")
