@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.keyed_lines import decode_key, line_key, line_keywords
+from tallyfold.operators.execution import compute_once
 
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Skip null and empty lines, and add each line's decoded ``classname`` and its ``words``."""
     line = F.col("line_text")
     classname, _ = decode_key(line_key(line))
-    return lines.where(line != "").withColumns(
-        {"classname": classname, "words": line_keywords(line)}
-    )
+    records = lines.where(line != "").withColumn("classname", classname)
+    return compute_once(records, words=line_keywords(line))

@@ -24,8 +24,7 @@ REPORT_KEYWORDS = (TOTAL, IMPLEMENT, *RANGE_KEYWORDS)
 def with_class_and_level(counts: DataFrame) -> DataFrame:
     """Add the ``classname`` and ``level`` that ``class_level`` decodes to."""
     classname, level = decode_key(F.col("class_level"))
-    decoded = F.struct(classname.alias("classname"), level.alias("level"))
-    return compute_once(counts, "decoded", decoded).select(*counts.columns, "decoded.*")
+    return compute_once(counts, classname=classname, level=level)
 
 
 def attack_counts(counts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ tags become spaces, other tags vanish and entities are decoded.
 import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CODE_TAGS = frozenset({"script", "style"})
 
+UNCLOSED = sys.maxsize
+
 
 class Selector(NamedTuple):
     """Elements with a lower-case tag name and, optionally, an exact class token."""
@@ -37,20 +40,29 @@ class _Span:
 
     def __init__(self, start: int):
         self.start = start
-        self.stop = sys.maxsize
+        self.stop = UNCLOSED
+
+
+class _ReadEnough(Exception):
+    """The rest of the document cannot change the answer."""
 
 
 class _Document(HTMLParser):
-    """A document's text, and the spans of the elements that match each selector."""
+    """A document's text, and the spans of the elements that match each selector.
+
+    Reading stops early once the first match of every selector in ``until`` has closed.
+    """
 
-    def __init__(self, html: str, selectors: Sequence[Selector]):
+    def __init__(self, html: str, selectors: Sequence[Selector], until: Sequence[Selector]):
         super().__init__()
         self.spans = {selector: [] for selector in selectors}
         self._pieces = []
         self._open = []
         self._open_counts = Counter()
-        self.feed(html)
-        self.close()
+        self._awaited = [self.spans[selector] for selector in until]
+        with suppress(_ReadEnough):
+            self.feed(html)
+            self.close()
 
     def text(self, span: _Span) -> str:
         return "".join(self._pieces[span.start : span.stop])
@@ -82,6 +94,8 @@ class _Document(HTMLParser):
             closed, span = self._open.pop()
             self._open_counts[closed] -= 1
             span.stop = len(self._pieces)
+        if self._awaited and all(spans and spans[0].stop != UNCLOSED for spans in self._awaited):
+            raise _ReadEnough
 
     def handle_data(self, data):
         if not self._open or self._open[-1][0] not in CODE_TAGS:
@@ -111,7 +125,7 @@ def parsed_first_texts(html: Column, selectors: Sequence[Selector]) -> Column:
     """For each selector the text of its first match, or null, from a single parse."""
 
     def texts(source: str) -> list[str | None]:
-        document = _Document(source, selectors)
+        document = _Document(source, selectors, until=selectors)
         matches = (document.spans[selector] for selector in selectors)
         return [document.text(spans[0]) if spans else None for spans in matches]
 
@@ -122,7 +136,8 @@ def parsed_texts(html: Column, selector: Selector, within: Selector | None = Non
     """The texts of all matches in document order; with ``within``, inside its first match."""
 
     def texts(source: str) -> list[str]:
-        document = _Document(source, [selector, within] if within else [selector])
+        enclosing = [within] if within else []
+        document = _Document(source, [selector, *enclosing], until=enclosing)
         scope = document.spans[within][:1] if within else [_Span(-1)]
         return [
             document.text(span)

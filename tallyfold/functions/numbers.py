@@ -19,9 +19,14 @@ def parse_integer(text: Column, data_type: str = "int", padded: bool = False) ->
     return F.when(text.rlike(rf"\A{padding}{INTEGER}{padding}\z"), text.try_cast(data_type))
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether text is an integer with optional fraction and exponent; ``NaN`` or ``1d`` is not."""
+    return text.rlike(rf"\A{DECIMAL}\z")
+
+
 def parse_decimal(text: Column) -> Column:
-    """An integer with optional fraction and exponent as a double; ``NaN`` or ``1d`` give null."""
-    return F.when(text.rlike(rf"\A{DECIMAL}\z"), text.try_cast("double"))
+    """A decimal as a double; anything else gives null."""
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
 def finite(number: Column) -> Column:

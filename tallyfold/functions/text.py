@@ -13,7 +13,8 @@ def trim_whitespace(text: Column) -> Column:
 
 def squeeze_whitespace(text: Column, trim: bool = True) -> Column:
     """Make each run of white space one space and, unless told otherwise, trim the ends."""
-    squeezed = F.regexp_replace(text, r"\s+", " ")
+    # A lone space, by far the most common run, is left alone rather than replaced by itself.
+    squeezed = F.regexp_replace(text, r"\s(?:\s++|(?<! ))", " ")
     return F.trim(squeezed) if trim else squeezed
 
 

@@ -1,10 +1,10 @@
 """Element text from tidy HTML, without leaving the JVM.
 
-Most scraped markup is tidy: plain tags, double-quoted attributes, balanced inline elements and
+Most scraped markup is tidy: common tags, double-quoted attributes, balanced inline elements and
 no entity but ``&amp;``. There, a regular expression finds exactly what a parser finds. The
-patterns are anchored and accept nothing else, so each function gives the parser's answer or
-null for "cannot tell". All quantifiers are possessive, which keeps matching linear in time and
-flat in stack depth however long the document is.
+patterns are anchored and accept nothing else, so the result is either the parser's or null for
+"cannot tell". All repetition is possessive, which keeps matching linear in time and flat in
+stack depth however long the document is.
 """
 
 import re
@@ -14,61 +14,71 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.html_parsing import Selector
 
-# Elements inside which a parser may stop recognising tags.
-_RAW_TEXT_TAGS = "script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext"
-_NAME = "[a-zA-Z][a-zA-Z0-9]*+"
+# Common elements whose content is ordinary markup, unlike that of a script or a title.
+INLINE_TAGS = ("b", "i", "a", "span", "em", "strong", "B", "I")
+OTHER_TAGS = ("br", "p", "div", "h1", "h2", "h3", "img", "ul", "li", "html", "body")
+
 _ATTRIBUTES = '(?: [a-zA-Z-]++="[^"<>]*+")*+'
 _LINE_BREAK = "<[bB][rR] ?/?>"
 
 
-def _start_tag(selector: Selector) -> str:
-    if selector.css_class is None:
-        return f"<{selector.tag}{_ATTRIBUTES}>"
-    return f'<{selector.tag} class="{re.escape(selector.css_class)}">'
+def _any_but(tags: tuple[str, ...], selector: Selector) -> str:
+    return "|".join(tag for tag in tags if tag.lower() != selector.tag)
 
 
-def _other_markup(selector: Selector) -> str:
-    """Text and tags that certainly do not start a match."""
-    options = [
-        "[^<]++",
-        f"</{_NAME}>",
-        rf"<(?!(?i:{selector.tag}|{_RAW_TEXT_TAGS})\b){_NAME}{_ATTRIBUTES} ?/?>",
-    ]
+def _up_to_match(selector: Selector) -> str:
+    """Text, tags and comments that certainly do not start a match."""
+    tags = ["/[a-zA-Z][a-zA-Z0-9]*+"]
     if selector.css_class is not None:
         other_class = rf'(?!{re.escape(selector.css_class)}")[\w-]*+'
-        options.append(f'<{selector.tag}(?: class="{other_class}")?>')
-    return f"(?:{'|'.join(options)})*+"
+        tags.append(f'{selector.tag}(?: class="{other_class}")?')
+    tags += [f"(?:{_any_but(INLINE_TAGS + OTHER_TAGS, selector)}){_ATTRIBUTES}/?", "!-- [^-]*+--"]
+    return f"[^<]*+(?:<(?:{'|'.join(tags)})>[^<]*+)*+"
 
 
-def _content(selector: Selector, depth: int = 2) -> str:
-    """Text, line breaks and balanced inline elements, none of which can close a match."""
-    options = ["[^<&]++", "&amp;", _LINE_BREAK]
-    if depth:
-        name = rf"(?!(?i:{selector.tag}|br|{_RAW_TEXT_TAGS})\b)(?<inline{depth}>{_NAME})"
-        inner = _content(selector, depth - 1)
-        options.append(rf"<(?!/){name}{_ATTRIBUTES}>{inner}</\k<inline{depth}>>")
-    return f"(?:{'|'.join(options)})*+"
+def _start_tag(selector: Selector) -> str:
+    if selector.css_class is None:
+        return f"<{selector.tag}{_ATTRIBUTES}>"
+    return f'<{selector.tag} class="{re.escape(selector.css_class)}">'
 
 
-def _element(selector: Selector) -> str:
-    return f"{_start_tag(selector)}{_content(selector)}</{selector.tag}>"
+def _content(selector: Selector, depth: int = 2) -> str:
+    """Text, line breaks, comments and balanced inline elements. None of them can close a match."""
+    markup = [_LINE_BREAK, "&amp;", "<!-- [^<>-]*+-->"]
+    if depth:
+        name = f"inline{depth}"
+        start = f"<(?<{name}>{_any_but(INLINE_TAGS, selector)}){_ATTRIBUTES}>"
+        markup.insert(0, rf"{start}{_content(selector, depth - 1)}</\k<{name}>>")
+    return f"[^<&]*+(?:(?!</)(?:{'|'.join(markup)})[^<&]*+)*+"
 
 
 def tidy_first_element(html: Column, selector: Selector) -> Column:
-    """The markup of the first match, provided that it and all that precedes it are tidy."""
-    pattern = rf"\A{_other_markup(selector)}({_element(selector)})"
+    """The first match's content and end tag, provided that the document is tidy that far."""
+    rest = f"{_content(selector)}</{selector.tag}>"
+    pattern = rf"\A{_up_to_match(selector)}{_start_tag(selector)}({rest})"
     return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
 
 
-def tidy_elements(html: Column, selector: Selector) -> Column:
-    """The markup of every match, provided that the whole document is tidy."""
-    other = _other_markup(selector)
-    is_tidy = html.rlike(rf"\A{other}(?:{_element(selector)}{other})*+\z")
-    element = f"{_start_tag(selector)}(?:[^<]++|<(?!/{selector.tag}>))*+"
-    return F.when(is_tidy, F.regexp_extract_all(html, F.lit(element), 0))
+def tidy_scan(html: Column, selector: Selector) -> Column:
+    """Each match's content and end tag for as long as the document is tidy.
+
+    Empty strings follow if it is tidy to its end. ``tidy_texts`` reads the result.
+    """
+    rest = f"{_content(selector)}</{selector.tag}>"
+    pattern = rf"\G{_up_to_match(selector)}(?:{_start_tag(selector)}(?!\z)|\z)({rest}|\z)"
+    return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
-def tidy_text(element: Column) -> Column:
+def tidy_text(element: Column, selector: Selector) -> Column:
     """The text of an element that one of the functions above has found."""
-    text = F.regexp_replace(F.regexp_replace(element, _LINE_BREAK, " "), "<[^>]*+>", "")
-    return F.replace(text, F.lit("&amp;"), F.lit("&"))
+    # Plain replacement of the most frequent tags is several times faster than matching them.
+    for tag, text in (("<br/>", " "), ("<b>", ""), ("</b>", ""), (f"</{selector.tag}>", "")):
+        element = F.replace(element, F.lit(tag), F.lit(text))
+    element = F.regexp_replace(F.regexp_replace(element, _LINE_BREAK, " "), "<[^>]*+>", "")
+    return F.replace(element, F.lit("&amp;"), F.lit("&"))
+
+
+def tidy_texts(scan: Column, selector: Selector) -> Column:
+    """The texts of all matches, provided that ``tidy_scan`` reached the end of the document."""
+    texts = F.transform(F.array_remove(scan, ""), lambda element: tidy_text(element, selector))
+    return F.when(F.array_contains(scan, ""), texts)

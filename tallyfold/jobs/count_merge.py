@@ -4,19 +4,27 @@ A version of the store holds the consolidated count files and the names of all d
 are in them. The two are committed together, so neither a rerun nor a stop can add a file twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.counting import align_counts, count_keyed_lines
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.sources.count_files import write_count_files
-from tallyfold.sources.folders import write_table
+from tallyfold.sources.folders import list_names, write_table
+from tallyfold.sources.lines import read_lines
+from tallyfold.sources.tables import summary_table
 from tallyfold.sources.versions import Versions
 
 KEYS = ("class_level", "keyword")
 
 
-def merge_dumps(lines: DataFrame, store: str, opening_counts: DataFrame) -> DataFrame:
+def _merged_files(versions: Versions) -> DataFrame:
+    if current := versions.latest():
+        return versions.spark.read.parquet(f"{current}/merged_files")
+    return summary_table(versions.spark, [], "file_name string")
+
+
+def merge_dumps(lines: DataFrame, store: str, opening_counts: DataFrame | None = None) -> DataFrame:
     """Count the lines of dump files not seen before into a new version of the store.
 
     ``lines`` has ``file_name`` and ``line_text``. ``opening_counts`` are what an empty store
@@ -24,17 +32,28 @@ def merge_dumps(lines: DataFrame, store: str, opening_counts: DataFrame) -> Data
     """
     spark = lines.sparkSession
     versions = Versions(spark, store)
-    stored, merged_files = opening_counts, lines.select("file_name")
+    seen_files = _merged_files(versions)
+    added = count_keyed_lines(lines.join(broadcast_if_small(seen_files), "file_name", "left_anti"))
     if current := versions.latest():
         stored = spark.read.parquet(f"{current}/table")
-        seen_files = spark.read.parquet(f"{current}/merged_files")
-        merged_files = merged_files.union(seen_files)
-        lines = lines.join(broadcast_if_small(seen_files), "file_name", "left_anti")
+    else:
+        stored = added.limit(0) if opening_counts is None else opening_counts
 
-    sides = align_counts(KEYS, stored_count=stored, added_count=count_keyed_lines(lines))
+    sides = align_counts(KEYS, stored_count=stored, added_count=added)
     occurrences = F.col("stored_count") + F.col("added_count")
     with versions.commit() as folder:
         merged = write_table(sides.withColumn("occurrences", occurrences), f"{folder}/table")
         write_count_files(merged, f"{folder}/count_files")
-        write_table(merged_files.distinct(), f"{folder}/merged_files")
+        write_table(lines.select("file_name").union(seen_files).distinct(), f"{folder}/merged_files")
     return merged
+
+
+def merge_dump_folder(
+    spark: SparkSession, dumps_path: str, store: str, opening_counts: DataFrame | None = None
+) -> DataFrame:
+    """``merge_dumps`` over a growing folder of dump files, opening only the new ones."""
+    names = list_names(spark, dumps_path)
+    listed = summary_table(spark, zip(names), "file_name string")
+    unseen = listed.join(_merged_files(Versions(spark, store)), "file_name", "left_anti")
+    is_new = F.col("file_name").isin([row.file_name for row in unseen.take(len(names))])
+    return merge_dumps(read_lines(spark, dumps_path).where(is_new), store, opening_counts)

@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.domain.powers import DESCRIPTION, keyed_lines
-from tallyfold.domain.reports import REPORT_KEYWORDS, all_reports
+from tallyfold.domain.reports import REPORT_KEYWORDS, all_reports, with_class_and_level
 from tallyfold.operators.counting import count_keyed_lines
-from tallyfold.sources.count_files import STRICT_LINE, read_count_files, write_count_files
+from tallyfold.sources.count_files import (
+    STRICT_LINE,
+    is_count_line,
+    parse_count_lines,
+    read_count_files,
+    write_count_files,
+)
 from tallyfold.sources.folders import materialize, write_table
 from tallyfold.sources.lines import read_lines, write_lines
 from tallyfold.sources.sqlite import read_sqlite, write_sqlite
+from tallyfold.sources.writing import set_aside
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +89,14 @@ def count_line_files(
     return read_count_files(spark, counts_path, grammar=STRICT_LINE)
 
 
+def load_counts(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Type numbered count lines and decode their keys, setting malformed lines aside."""
+    set_aside(lines, is_count_line(F.col("line_text")), quarantine_path)
+    return with_class_and_level(parse_count_lines(lines)).select(
+        "file_name", "line_no", "class_level", "classname", "level", "keyword", "occurrences"
+    )
+
+
 def analyse_keywords(powers: DataFrame, class_sources: DataFrame, output: str) -> Analysis:
     """Run all three stages into the folders ``lines``, ``counts`` and ``reports`` of ``output``."""
     spark = powers.sparkSession

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.domain.powers import COUNT_KEYS, count_power_keywords, latest_revisions
 from tallyfold.operators.counting import align_counts
+from tallyfold.operators.execution import spread
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.sources.folders import materialize, write_table
 from tallyfold.sources.tables import SCHEMAS
@@ -87,7 +88,7 @@ def refresh_counts(powers: DataFrame, revisions: DataFrame, store: str) -> DataF
     versions = Versions(spark, store)
     if versions.latest() is None:
         with versions.commit() as folder:
-            write_table(count_power_keywords(powers), f"{folder}/counts")
+            write_table(count_power_keywords(spread(powers)), f"{folder}/counts")
             write_table(revisions.limit(0), f"{folder}/revised")
     stored = read_stored_counts(spark, store)
     applied = _read_winners(spark, versions.current())

@@ -34,6 +34,6 @@ def cluster(points: DataFrame, columns: Sequence[str], clusters: int) -> DataFra
         return _badness(model), model
 
     with cached(vectors):
-        attempts = run_concurrently(points.sparkSession, fit, range(RESTARTS), RESTARTS)
+        attempts = run_concurrently(points.sparkSession, fit, range(RESTARTS))
     _, best = min(attempts, key=lambda attempt: attempt[0])
     return best.transform(vectors).drop("features")

@@ -8,12 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tallyfold.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureSpec
-from tallyfold.learning.logistic import (
-    Penalty,
-    fit_classifier,
-    logistic_regression,
-    require_both_labels,
-)
+from tallyfold.learning.logistic import fit_classifier, logistic_regression, require_both_labels
+from tallyfold.learning.penalty import Penalty
 from tallyfold.learning.term_model import TermModel
 from tallyfold.operators.execution import cached, run_concurrently
 
@@ -61,7 +57,7 @@ def fit_ensemble(train: DataFrame, validation: DataFrame, spec: FeatureSpec, lab
     encoder = FeatureEncoder(spec).fit(train)
     with cached(encoder.transform(train).select("features", label)) as examples:
         fitted = run_concurrently(
-            train.sparkSession, lambda each: each.fit(examples), estimators.values(), len(estimators)
+            train.sparkSession, lambda estimator: estimator.fit(examples), estimators.values()
         )
     members = dict(zip(estimators, fitted))
     chances = _member_probabilities(validation, encoder, members).select(*members, label)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.numbers import finite
 from tallyfold.operators.profiling import sample_sd, value_counts
 
-MAX_LEARNED_SLOTS = 10_000
+MAX_LEARNED_SLOTS = 1_000
 # Standardised values closer to 0 than this are rounding noise.
 ZERO_BELOW = 1e-9
 

@@ -1,38 +1,18 @@
-"""Binary logistic regression, fitted by MLlib."""
+"""Binary logistic regression over encoded features."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.learning.features import FeatureEncoder, FeatureSpec, learn_encoding
+from tallyfold.learning.newton import Examples, fit_together
+from tallyfold.learning.penalty import NO_PENALTY, Penalty
 from tallyfold.learning.term_model import TermModel
 
 QUICK_ITERATIONS = 10
-CONVERGENCE_ITERATIONS = 500
-CONVERGENCE_TOLERANCE = 1e-7
-# A final Newton step longer than this shows that there is no optimum nearby to step to, as when
-# the features separate the labels.
-MAX_FINAL_STEP = 0.1
-
-
-class Penalty(NamedTuple):
-    """Elastic-net strength, and its mix from 0 for ridge to 1 for lasso.
-
-    Each weight is penalised in units of its feature's standard deviation.
-    """
-
-    reg: float = 0.0
-    l1_ratio: float = 0.0
-
-
-NO_PENALTY = Penalty()
+CONVERGENCE_ITERATIONS = 50
+CONVERGENCE_TOLERANCE = 1e-6
 
 
 class NothingToLearn(ValueError):
@@ -48,7 +28,7 @@ def require_both_labels(rows: DataFrame, label: str) -> None:
 def logistic_regression(
     label: str, penalty: Penalty = NO_PENALTY, iterations: int = QUICK_ITERATIONS
 ) -> LogisticRegression:
-    """An estimator over the column ``features``."""
+    """An MLlib estimator over the column ``features``."""
     return LogisticRegression(
         family="binomial",
         labelCol=label,
@@ -61,65 +41,20 @@ def logistic_regression(
 def fit_classifier(
     rows: DataFrame, spec: FeatureSpec, label: str, penalty: Penalty = NO_PENALTY
 ) -> PipelineModel:
-    """Learn the features, and a regression of at most ten iterations, as one savable pipeline."""
+    """Learn the features, and a regression of at most ten iterations, as one MLlib pipeline."""
     return Pipeline(stages=[FeatureEncoder(spec), logistic_regression(label, penalty)]).fit(rows)
 
 
 def loss_history(pipeline: PipelineModel) -> list[float]:
-    """The objective at the start and after each iteration. Saving a model does not keep it."""
+    """The objective of a freshly fitted pipeline at the start and after each iteration."""
     return pipeline.stages[-1].summary.objectiveHistory
 
 
-def _loss_sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Sum over all rows: inputs, squared inputs, loss gradient, then the rows of the Hessian."""
-    width = len(weights)
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3 + width, width))
-        for batch in batches:
-            x = batch["inputs"].flatten().to_numpy().reshape(-1, width)
-            chance = np.exp(-np.logaddexp(0, -x @ weights))
-            gradient = x.T @ (chance - batch["label"].to_numpy())
-            hessian = (x.T * chance * (1 - chance)) @ x
-            sums += np.vstack([x.sum(axis=0), (x * x).sum(axis=0), gradient, hessian])
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    cells = examples.mapInArrow(per_task, "cell bigint, value double").groupBy("cell").sum("value")
-    return np.array([value for _, value in sorted(cells.collect())]).reshape(-1, width)
-
-
-def _final_newton_step(examples: DataFrame, weights: np.ndarray, penalty: Penalty) -> np.ndarray:
-    """MLlib's solvers stop some six digits from the optimum; one Newton step doubles that."""
-    sums = _loss_sums(examples, weights)
-    rows = sums[0, 0]
-    mean, mean_square, gradient, *hessian = sums / rows
-    sd = np.sqrt(np.maximum(mean_square - mean**2, 0) * rows / (rows - 1))
-    lasso = penalty.reg * penalty.l1_ratio * sd
-    ridge = penalty.reg * (1 - penalty.l1_ratio) * sd**2
-    gradient = gradient + lasso * np.sign(weights) + ridge * weights
-    hessian = np.array(hessian) + np.diag(ridge)
-
-    free = weights != 0
-    step = np.zeros_like(weights)
-    step[free] = np.linalg.lstsq(hessian[np.ix_(free, free)], -gradient[free], rcond=1e-10)[0]
-    crosses_zero = np.any((lasso > 0) & (weights * (weights + step) < 0))
-    return weights if crosses_zero or np.abs(step).max() > MAX_FINAL_STEP else weights + step
-
-
-def converged_weights(rows: DataFrame, inputs: Column, label: str, penalty: Penalty) -> np.ndarray:
-    """The intercept, then one weight per element of ``inputs``, that minimise penalised loss."""
-    solver = logistic_regression(label, penalty, CONVERGENCE_ITERATIONS)
-    vectors = rows.select(label, array_to_vector(inputs).alias("features"))
-    fitted = solver.setTol(CONVERGENCE_TOLERANCE).fit(vectors)
-    examples = rows.select(F.col(label).alias("label"), F.array_prepend(inputs, 1.0).alias("inputs"))
-    return _final_newton_step(examples, np.array([fitted.intercept, *fitted.coefficients]), penalty)
-
-
 def fit_to_convergence(
     rows: DataFrame, spec: FeatureSpec, label: str, penalty: Penalty = NO_PENALTY
 ) -> TermModel:
     """Learn the features and the model that minimises the penalised mean log loss."""
     require_both_labels(rows, label)
-    encoding = learn_encoding(rows, spec)
-    intercept, *weights = converged_weights(rows, encoding.array(), label, penalty)
-    return TermModel.from_weights(encoding, intercept, weights)
+    examples = Examples(rows, learn_encoding(rows, spec), label)
+    [[weights]] = fit_together([examples], [penalty], CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE)
+    return TermModel.from_weights(examples.encoding, weights[0], weights[1:])

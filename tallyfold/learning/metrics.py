@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.numbers import ratio
 
 DEFAULT_THRESHOLD = 0.5
+# One wrong claim of certainty would otherwise make the log loss infinite.
+SMALLEST_CHANCE = 1e-15
 
 
 def predicted_class(threshold: float = DEFAULT_THRESHOLD) -> Column:
@@ -43,3 +45,13 @@ def calibration(scored: DataFrame, keys: Sequence[str], bands: int = 10) -> Data
         F.avg("score").alias("mean_score"),
         F.avg("label").alias("positive_rate"),
     )
+
+
+def probability_losses(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's mean ``log_loss`` and mean squared error, known as the ``brier_score``."""
+    score = F.col("score")
+    chance_of_outcome = F.when(F.col("label") == 1, score).otherwise(1 - score)
+    return scored.groupBy(*keys).agg(
+        F.avg(-F.log(F.greatest(chance_of_outcome, F.lit(SMALLEST_CHANCE)))).alias("log_loss"),
+        F.avg(F.pow(score - F.col("label"), 2)).alias("brier_score"),
+    )

@@ -1,0 +1,178 @@
+"""Fit many narrow logistic regressions in the same few passes over the data.
+
+MLlib fits one model at a time, each with its own cached copy of the data and a dozen passes or
+more, and stops about six digits from the optimum. With few features Newton's method is cheaper
+and exact: in each pass executors sum the gradient and Hessian of every unfinished model at
+once, and about five passes finish them all.
+"""
+
+import functools
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfold.learning.features import Encoding
+from tallyfold.learning.penalty import Penalty
+from tallyfold.operators.execution import cached
+
+MAX_SWEEPS = 10_000
+
+
+class Examples(NamedTuple):
+    """Labelled rows, and the encoding that turns them into model inputs."""
+
+    rows: DataFrame
+    encoding: Encoding
+    label: str
+
+    @property
+    def width(self) -> int:
+        """The number of weights in a model of these rows: an intercept, then one per slot."""
+        return 1 + len(self.encoding.terms())
+
+    def vectors(self) -> DataFrame:
+        """One array per row: its label, a 1 for the intercept, then its features."""
+        lead = F.array(F.col(self.label).cast("double"), F.lit(1.0))
+        return self.rows.select(F.concat(lead, self.encoding.array()).alias("vector"))
+
+
+def _lasso_step(
+    weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: np.ndarray
+) -> np.ndarray:
+    """Minimise the local quadratic plus the absolute penalty, by coordinate descent."""
+    step = np.zeros_like(weights)
+    for _ in range(MAX_SWEEPS):
+        before = step.copy()
+        for at, curvature in enumerate(hessian.diagonal()):
+            pull = curvature * (weights[at] + step[at]) - gradient[at] - hessian[at] @ step
+            step[at] = math.copysign(max(abs(pull) - lasso[at], 0), pull) / curvature - weights[at]
+        if np.abs(step - before).max() <= 1e-6 * np.abs(step).max() + 1e-15:
+            break
+    return step
+
+
+@dataclass
+class _Fit:
+    """One model on its way. ``weights`` are those to try next, ``best`` the best tried so far."""
+
+    source: int
+    penalty: Penalty
+    weights: np.ndarray
+    best: np.ndarray | None = None
+    best_objective: float = math.inf
+    sd: np.ndarray | None = None
+    done: bool = False
+
+    def advance(self, sums: np.ndarray, tolerance: float) -> None:
+        """Take a step, given the row count and summed loss, gradient and Hessian at ``weights``."""
+        weights, rows = self.weights, sums[0]
+        derivatives = sums[2:].reshape(-1, len(weights)) / rows
+        gradient, hessian = derivatives[0], derivatives[1:]
+        if self.sd is None:
+            # At the start every chance is one half, so the Hessian is a quarter of the moments.
+            variance = 4 * hessian.diagonal() - (4 * hessian[0]) ** 2
+            self.sd = np.sqrt(np.maximum(variance, 0) * rows / max(rows - 1, 1))
+        lasso = self.penalty.reg * self.penalty.l1_ratio * self.sd
+        ridge = self.penalty.reg * (1 - self.penalty.l1_ratio) * self.sd**2
+
+        objective = sums[1] / rows + lasso @ np.abs(weights) + ridge @ weights**2 / 2
+        if objective > self.best_objective * (1 + 1e-12):
+            self.weights = (weights + self.best) / 2
+            return
+        self.best, self.best_objective = weights, objective
+
+        free = np.array([0, *np.flatnonzero(self.sd)])
+        gradient = (gradient + ridge * weights)[free]
+        hessian = (hessian + np.diag(ridge))[np.ix_(free, free)]
+        step = np.zeros_like(weights)
+        if lasso.any():
+            step[free] = _lasso_step(weights[free], gradient, hessian, lasso[free])
+        else:
+            # A full set of indicators repeats the intercept, so the Hessian can be singular.
+            step[free] = np.linalg.lstsq(hessian, -gradient, rcond=1e-12)[0]
+        self.weights = weights + step
+        self.done = np.abs(step).max() < tolerance
+
+
+def _blocks(examples: Examples, source: int) -> DataFrame:
+    """Pack each batch of vectors into one binary value, which later passes read at memory speed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch[0].flatten().to_numpy().tobytes()
+            yield pa.record_batch({"source": [source], "block": [block]})
+
+    return examples.vectors().mapInArrow(pack, "source bigint, block binary")
+
+
+def _one_pass(blocks: DataFrame, fits: Sequence[_Fit]) -> list[np.ndarray]:
+    """For each fit, its row count and summed loss, gradient and Hessian as one flat array."""
+    models = [(fit.source, fit.weights) for fit in fits]
+    bounds = np.cumsum([0, *(2 + len(weights) * (1 + len(weights)) for _, weights in models)])
+
+    def block_sums(block: pa.Buffer, weights: np.ndarray) -> np.ndarray:
+        vectors = np.frombuffer(block).reshape(-1, 1 + len(weights))
+        label, x = vectors[:, 0], vectors[:, 1:]
+        margin = x @ weights
+        softplus = np.logaddexp(0, margin)
+        chance = np.exp(margin - softplus)
+        loss = (softplus - label * margin).sum()
+        hessian = (x.T * (chance * (1 - chance))) @ x
+        return np.concatenate([[len(x), loss], (chance - label) @ x, hessian.ravel()])
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(bounds[-1])
+        for batch in batches:
+            for source, block in zip(batch["source"].to_pylist(), batch["block"]):
+                for at, (wanted, weights) in enumerate(models):
+                    if source == wanted:
+                        sums[bounds[at] : bounds[at + 1]] += block_sums(block.as_buffer(), weights)
+        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+    cells = blocks.mapInArrow(task_sums, "cell bigint, value double")
+    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return np.split(totals["value"].to_numpy(), bounds[1:-1])
+
+
+def fit_together(
+    sources: Sequence[Examples], penalties: Sequence[Penalty], iterations: int, tolerance: float
+) -> list[np.ndarray]:
+    """Fit every penalty to every non-empty source. Each gives one row of weights per penalty.
+
+    A model is finished once no weight moves by ``tolerance``; its error is then near the square
+    of that. Constant features keep the weight 0.
+    """
+    fits = [
+        [_Fit(at, penalty, np.zeros(examples.width)) for penalty in penalties]
+        for at, examples in enumerate(sources)
+    ]
+    packed = (_blocks(examples, at) for at, examples in enumerate(sources))
+    with cached(functools.reduce(DataFrame.union, packed)) as blocks:
+        for _ in range(iterations):
+            unfinished = [fit for of_source in fits for fit in of_source if not fit.done]
+            if not unfinished:
+                break
+            for fit, sums in zip(unfinished, _one_pass(blocks, unfinished)):
+                fit.advance(sums, tolerance)
+    return [np.array([fit.weights if fit.done else fit.best for fit in each]) for each in fits]
+
+
+def margins(examples: Examples, weights: np.ndarray) -> DataFrame:
+    """Apply each row of ``weights``, numbered in ``model``; return every ``label`` and ``score``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch[0].flatten().to_numpy().reshape(len(batch), -1)
+            for model, row in enumerate(weights):
+                # Unlike a BLAS product, this rounds equal rows alike, so that their scores tie.
+                score = (vectors[:, 1:] * row).sum(axis=1)
+                columns = {"model": np.full(len(score), model), "label": vectors[:, 0]}
+                yield pa.record_batch({**columns, "score": score})
+
+    return examples.vectors().mapInArrow(apply, "model bigint, label double, score double")

@@ -1,10 +1,11 @@
 """Choose a penalty by cross-validation.
 
-MLlib's ``CrossValidator`` refits the feature stages and sorts the held-out scores once per
-setting and fold, and only reports averages. Here features are learned once per fold, equal
-training rows are merged into weights, and one job evaluates all models.
+MLlib's ``CrossValidator`` learns the features, fits a model and sorts the held-out scores once
+per setting and fold, and only reports averages. Here features are learned once per fold, all
+models share their passes over the data, and one job evaluates them all.
 """
 
+import functools
 import itertools
 from collections.abc import Sequence
 from statistics import fmean
@@ -13,16 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.features import FeatureEncoder, FeatureSpec
-from tallyfold.learning.logistic import NO_PENALTY, Penalty, logistic_regression
+from tallyfold.learning.features import FeatureSpec, learn_encoding
+from tallyfold.learning.logistic import QUICK_ITERATIONS
+from tallyfold.learning.newton import Examples, fit_together, margins
+from tallyfold.learning.penalty import NO_PENALTY, PENALTY_GRID, Penalty
 from tallyfold.learning.roc import roc_auc
 from tallyfold.learning.splits import FOLDS, fold_of
-from tallyfold.learning.term_model import TermModel
 from tallyfold.operators.execution import cached, run_concurrently
 
-PENALTY_GRID = tuple(Penalty(reg, l1_ratio) for reg in (0.0, 0.01, 0.1) for l1_ratio in (0.0, 1.0))
-# Each running fit caches its own copy of the training vectors.
-CONCURRENT_FITS = 5
+# Weights this close to their optimum rank passengers as the optimum does.
+TOLERANCE = 0.01
 
 
 class FoldResult(NamedTuple):
@@ -39,45 +40,22 @@ def _effective(penalty: Penalty) -> Penalty:
     return penalty if penalty.reg else NO_PENALTY
 
 
-def _fit_folds(
-    dealt: DataFrame,
-    spec: FeatureSpec,
-    label: str,
-    trials: Sequence[tuple[int, Penalty]],
-    at_once: int,
-) -> list[TermModel]:
-    """For each fold and penalty, a model that has seen nothing of that fold."""
-    spark = dealt.sparkSession
-    folds = sorted({fold for fold, _ in trials})
-    if len(folds) == 1:
-        return [TermModel(spec, {})] * len(trials)
-
-    with cached(dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))) as merged:
-
-        def encode(fold: int):
-            others = F.col("fold") != fold
-            encoder = FeatureEncoder(spec).fit(dealt.where(others))
-            return encoder.encoding(), encoder.transform(merged.where(others))
-
-        def fit(trial: tuple[int, Penalty]) -> TermModel:
-            fold, penalty = trial
-            encoding, examples = encoded[fold]
-            fitted = logistic_regression(label, penalty).setWeightCol("copies").fit(examples)
-            return TermModel.from_weights(encoding, fitted.intercept, fitted.coefficients)
-
-        encoded = dict(zip(folds, run_concurrently(spark, encode, folds, at_once)))
-        return run_concurrently(spark, fit, trials, at_once)
-
-
 def _held_out_areas(
-    dealt: DataFrame, label: str, trials: Sequence[tuple[int, Penalty]], models: Sequence[TermModel]
+    dealt: DataFrame, spec: FeatureSpec, label: str, folds: list[int], penalties: list[Penalty]
 ) -> dict[tuple[int, Penalty], float | None]:
-    margins = F.array(
-        [F.when(F.col("fold") == fold, model.margin()) for (fold, _), model in zip(trials, models)]
-    )
-    scored = dealt.select(F.col(label).alias("label"), F.posexplode(margins).alias("trial", "score"))
-    areas = roc_auc(scored.where(F.col("score").isNotNull()), ["trial"])
-    return {trials[row.trial]: row.auc for row in areas.take(len(trials))}
+    def all_but(fold: int) -> Examples:
+        rows = dealt.where(F.col("fold") != fold)
+        return Examples(rows, learn_encoding(rows, spec), label)
+
+    training = run_concurrently(dealt.sparkSession, all_but, folds)
+    fitted = fit_together(training, penalties, QUICK_ITERATIONS, TOLERANCE)
+    per_fold = []
+    for fold, seen, weights in zip(folds, training, fitted):
+        unseen = Examples(dealt.where(F.col("fold") == fold), seen.encoding, label)
+        per_fold.append(margins(unseen, weights).withColumn("fold", F.lit(fold)))
+    with cached(functools.reduce(DataFrame.union, per_fold)) as scored:
+        areas = roc_auc(scored, ["fold", "model"]).take(len(folds) * len(penalties))
+    return {(row.fold, penalties[row.model]): row.auc for row in areas}
 
 
 def cross_validate(
@@ -87,16 +65,12 @@ def cross_validate(
     row_id: str,
     grid: Sequence[Penalty] = PENALTY_GRID,
     folds: int = FOLDS,
-    concurrent_fits: int = CONCURRENT_FITS,
 ) -> list[FoldResult]:
     """The held-out ROC area of every penalty on every fold, in the order of the grid."""
-    dealt = rows.select(fold_of(F.col(row_id), folds).alias("fold"), label, *spec.columns)
+    dealt = rows.withColumn("fold", fold_of(F.col(row_id), folds))
     sizes = dict(dealt.groupBy("fold").count().take(folds))
-    trials = list(itertools.product(sorted(sizes), sorted(set(map(_effective, grid)))))
-    areas = {}
-    if trials:
-        models = _fit_folds(dealt, spec, label, trials, concurrent_fits)
-        areas = _held_out_areas(dealt, label, trials, models)
+    penalties = sorted(set(map(_effective, grid)))
+    areas = _held_out_areas(dealt, spec, label, sorted(sizes), penalties) if len(sizes) > 1 else {}
     return [
         FoldResult(penalty, fold, sizes.get(fold, 0), areas.get((fold, _effective(penalty))))
         for penalty in grid

@@ -6,8 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.logistic import Penalty, logistic_regression
-from tallyfold.operators.execution import cached
+from tallyfold.learning.logistic import logistic_regression
+from tallyfold.learning.penalty import Penalty
+from tallyfold.sources.folders import materialize
 
 # Hashing fixes the size of the model, however long the tail of rare words grows.
 HASHED_FEATURES = 1 << 15
@@ -31,11 +32,12 @@ def classify_by_words(train: DataFrame, rows: DataFrame, words: str, label: str)
     Unless both labels occur in training, every row gets the same, smoothed, base rate.
     """
     word_set = F.sort_array(F.array_distinct(words)).alias(words)
-    with cached(train.groupBy(word_set, label).agg(F.count("*").alias("copies"))) as examples:
-        by_label = dict(examples.groupBy(label).sum("copies").take(2))
-        records = sum(by_label.values())
-        if len(by_label) < 2:
-            return rows.withColumn("probability", F.lit((by_label.get(1, 0) + 1) / (records + 2)))
-        model = _fit(examples, words, label, records)
+    merged = train.groupBy(word_set, label).agg(F.count("*").alias("copies"))
+    examples = materialize(merged, "word-sets")
+    by_label = dict(examples.groupBy(label).sum("copies").take(2))
+    records = sum(by_label.values())
+    if len(by_label) < 2:
+        return rows.withColumn("probability", F.lit((by_label.get(1, 0) + 1) / (records + 2)))
+    model = _fit(examples, words, label, records)
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(rows).select(*rows.columns, chance)

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.counting import keyword_counts
+from tallyfold.operators.execution import compute_once
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.sources.folders import materialize
 
@@ -27,7 +28,7 @@ def pair_counts(records: DataFrame, words: Column, block_words: int = BLOCK_WORD
         return F.explode(F.sequence(first, F.size("words"), F.lit(block_words)))
 
     tiles = (
-        records.select(F.explode(F.array(F.sort_array(F.array_distinct(words)))).alias("words"))
+        compute_once(records, words=F.sort_array(F.array_distinct(words)))
         .where(F.size("words") > 1)
         .withColumn("left_start", block_starts(F.lit(1)))
         .withColumn("right_start", block_starts(F.col("left_start")))
@@ -61,14 +62,11 @@ def pair_lift(records: DataFrame, words: Column) -> DataFrame:
     )
 
 
-def mine_word_sets(
-    records: DataFrame, words: Column, min_share: float, min_confidence: float = 0.8
-) -> FPGrowthModel:
+def mine_word_sets(records: DataFrame, words: Column, min_share: float) -> FPGrowthModel:
     """Find every set of words that at least ``min_share`` of the records hold, by FP-growth."""
     miner = FPGrowth(
         # MLlib rounds share times records upwards, and in floating point 0.05 * 60 exceeds 3.
         minSupport=min_share * (1 - 1e-14),
-        minConfidence=min_confidence,
         numPartitions=records.sparkSession.sparkContext.defaultParallelism,
     )
     return miner.fit(records.select(F.array_distinct(words).alias("items")))

@@ -1,5 +1,6 @@
 """Keyword counts per group. Each is one aggregation, combined within tasks before its shuffle."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -55,17 +56,15 @@ def align_counts(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
 
     One aggregation over their union replaces an aggregation each and a full outer join.
     """
-    stacked, *others = (
+    named = (
         table.select(*keys, "occurrences", F.lit(name).alias("table"))
         for name, table in tables.items()
     )
-    for other in others:
-        stacked = stacked.unionByName(other)
     sums = (
         F.sum(F.when(F.col("table") == name, F.col("occurrences")).otherwise(0)).alias(name)
         for name in tables
     )
-    return stacked.groupBy(*keys).agg(*sums)
+    return functools.reduce(DataFrame.union, named).groupBy(*keys).agg(*sums)
 
 
 def keyword_coverage(records: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small aids for getting the physical plan that a job needs."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -15,13 +15,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row, however often it is used.
+def compute_once(rows: DataFrame, /, **values: Column) -> DataFrame:
+    """Add or replace costly columns, to be evaluated once per row however often they are used.
 
-    Spark copies a projected expression into every filter that it pushes down. It does not copy
-    the output of a generator.
+    Spark copies a projected expression into every filter that it pushes down, including those
+    it infers itself. It does not push a filter on a generator's output below that generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    kept = (name for name in rows.columns if name not in values)
+    together = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select(*kept, F.inline(F.array(together)))
 
 
 @contextmanager
@@ -33,8 +35,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int) -> list:
-    """Apply a function that starts Spark jobs to each item, keeping the caller's job group."""
-    with ThreadPoolExecutor(at_once) as pool:
+def run_concurrently(spark: SparkSession, work: Callable, items: Collection) -> list:
+    """Apply a function that starts Spark jobs to a few items, keeping the caller's job group."""
+    with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -1,8 +1,8 @@
 """Add the text of HTML elements to a table, without a shuffle.
 
 Tidy documents are answered in the JVM. Only the others are sent to the Python parser, which
-sees a null in place of every document that is already answered. White space in the text is
-left as it stands.
+sees a null in place of every document that is already answered. Each document is read once,
+whatever is done with the text later. White space in the text is left as it stands.
 """
 
 from collections.abc import Mapping
@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.html_parsing import Selector, parsed_first_texts, parsed_texts
-from tallyfold.functions.tidy_html import tidy_elements, tidy_first_element, tidy_text
+from tallyfold.functions.tidy_html import tidy_first_element, tidy_scan, tidy_text, tidy_texts
+from tallyfold.operators.execution import compute_once
 
 
 def with_element_text(rows: DataFrame, html: str, selectors: Mapping[str, Selector]) -> DataFrame:
     """Add one column per named selector: the text of its first match, null without a match."""
     tidy = rows.withColumns(
         {
-            name: tidy_text(tidy_first_element(F.col(html), selector))
+            name: tidy_text(tidy_first_element(F.col(html), selector), selector)
             for name, selector in selectors.items()
         }
     )
     unanswered = F.when(F.concat(*selectors).isNull(), F.col(html))
     parsed = tidy.withColumn("_parsed", parsed_first_texts(unanswered, list(selectors.values())))
     texts = {name: F.coalesce(name, F.get("_parsed", at)) for at, name in enumerate(selectors)}
-    return parsed.withColumns(texts).drop("_parsed")
+    return compute_once(parsed, **texts).drop("_parsed")
 
 
 def with_element_texts(
@@ -36,7 +37,9 @@ def with_element_texts(
     With ``within``, only matches inside the first element of that selector count.
     """
     scope = tidy_first_element(F.col(html), within) if within else F.col(html)
-    texts = F.transform(tidy_elements(F.col("_scope"), selector), tidy_text)
-    tidy = rows.withColumn("_scope", scope).withColumn(name, texts).drop("_scope")
-    unanswered = F.when(F.col(name).isNull(), F.col(html))
-    return tidy.withColumn(name, F.coalesce(name, parsed_texts(unanswered, selector, within)))
+    parsed = (
+        rows.withColumn("_scan", tidy_scan(scope, selector))
+        .withColumn("_tidy", tidy_texts(F.col("_scan"), selector))
+        .withColumn("_parsed", parsed_texts(F.when(F.isnull("_tidy"), F.col(html)), selector, within))
+    )
+    return compute_once(parsed, **{name: F.coalesce("_tidy", "_parsed")}).select(*rows.columns, name)

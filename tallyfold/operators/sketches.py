@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import finite
+from tallyfold.sources.folders import materialize
 
 # A theta sketch of 2^14 entries is exact up to that many words, and beyond it has a standard
 # error of 0.8%.
@@ -27,31 +28,28 @@ def vocabulary_sizes(records: DataFrame, keys: Sequence[str], words: Column) ->
 
 
 def frequent_words(records: DataFrame, words: Column, min_share: float) -> DataFrame:
-    """Every word with at least ``min_share`` of ``all_occurrences``, and its estimated count.
+    """Every word with at least ``min_share`` of ``all_occurrences``, and none with under half that.
 
-    A frequent-items sketch never undercounts, and overcounts by at most 3.5 over its capacity.
-    The capacity chosen here makes that a tenth of ``min_share``, so a word just below the
-    threshold may be reported too. Sketches are merged in two stages, so that no task has to
-    read one from every input split.
+    Input splits are dealt into lanes, so that no task has to merge a sketch from every split.
+    Each lane's frequent-items sketch overcounts by at most a tenth of ``min_share``, and reports
+    enough words that one it leaves out has at most 0.35 of it. The lanes' estimates are added
+    up, and the cut-off leaves room for both errors.
     """
-    capacity = F.lit(math.ceil(35 / min_share))
-    reported = F.lit(math.ceil(2 / min_share))
+    tracked, reported, cut_off = 35 / min_share, 4 / min_share, 0.625 * min_share
     lane = F.spark_partition_id() % records.sparkSession.sparkContext.defaultParallelism
-    merged = (
-        records.select(F.explode(words).alias("word"))
-        .groupBy(lane.alias("lane"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("word"), capacity).alias("sketch"),
-            F.count("*").alias("words"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), capacity).alias("sketch"),
-            F.sum("words").alias("all_occurrences"),
-        )
+    top = F.expr(f"approx_top_k(word, {math.ceil(reported)}, {math.ceil(tracked)})")
+    lanes = materialize(
+        records.select(lane.alias("lane"), F.explode(words).alias("word"))
+        .groupBy("lane")
+        .agg(top.alias("top"), F.count("*").alias("words")),
+        "word-sketches",
     )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
-    return merged.select(F.inline(estimates).alias("keyword", "occurrences"), "all_occurrences").where(
-        F.col("occurrences") / F.col("all_occurrences") >= min_share
+    return (
+        lanes.select(F.inline("top").alias("keyword", "estimate"))
+        .groupBy("keyword")
+        .agg(F.sum("estimate").alias("occurrences"))
+        .withColumn("all_occurrences", lanes.agg(F.sum("words")).scalar())
+        .where(F.col("occurrences") >= F.col("all_occurrences") * cut_off)
     )
 
 

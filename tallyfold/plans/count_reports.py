@@ -15,11 +15,13 @@ from tallyfold.domain.reports import (
     keyword_rate_by_level,
     with_class_and_level,
 )
+from tallyfold.functions.numbers import percent
+from tallyfold.jobs.keyword_files import load_counts
 from tallyfold.learning.clustering import cluster
 from tallyfold.operators.counting import TOTAL
 from tallyfold.operators.ranking import top_per_group
 from tallyfold.operators.reshaping import pivot_fill
-from tallyfold.sources.count_files import malformed_count_lines, parse_count_lines, read_count_files
+from tallyfold.sources.count_files import is_count_line, parse_count_lines, read_count_files
 from tallyfold.sources.folders import materialize, scratch_folder
 from tallyfold.sources.lines import write_lines
 from tallyfold.sources.tables import read_table
@@ -42,9 +44,21 @@ def _counts_from_files(spark: SparkSession, data_dir: str, keywords: Sequence[st
 def load_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines as a typed table with decoded keys. Malformed lines are set aside."""
     lines = read_table(spark, data_dir, "count_lines")
-    materialize(malformed_count_lines(lines), "malformed-count-lines")
-    return with_class_and_level(parse_count_lines(lines)).select(
-        "file_name", "line_no", "class_level", "classname", "level", "keyword", "occurrences"
+    return load_counts(lines, f"{scratch_folder(spark, 'load-counts')}/malformed")
+
+
+def count_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each count file's number and share of malformed lines, and the first one to look at."""
+    malformed_at = F.when(~is_count_line(F.col("line_text")), F.col("line_no"))
+    return (
+        read_table(spark, data_dir, "count_lines")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(malformed_at).alias("malformed_lines"),
+            F.min(malformed_at).alias("first_malformed"),
+        )
+        .withColumn("pct", percent(F.col("malformed_lines"), F.col("line_count")))
     )
 
 

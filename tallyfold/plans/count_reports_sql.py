@@ -1,6 +1,6 @@
 """What the queries over count files return, as SQL for DuckDB."""
 
-from tallyfold.plans.shared_sql import IS_ATTACK, PARSED_COUNTS, RANGES
+from tallyfold.plans.shared_sql import COUNT_LINE, IS_ATTACK, PARSED_COUNTS, RANGES
 
 # The three reports, over a table ``counts`` with decoded keys.
 RANKING = f"""
@@ -43,6 +43,13 @@ CLASS_POWER_RANKING_SQL = f"WITH counts AS ({PARSED_COUNTS}) {RANKING}"
 DEFENDER_RANGE_MIX_SQL = f"WITH counts AS ({PARSED_COUNTS}) {RANGE_MIX}"
 IMPLEMENT_RATE_BY_LEVEL_SQL = f"WITH counts AS ({PARSED_COUNTS}) {IMPLEMENT_RATE}"
 
+COUNT_FILE_HEALTH_SQL = f"""
+SELECT file_name, count(*) AS line_count, count(*) FILTER (malformed) AS malformed_lines,
+    min(line_no) FILTER (malformed) AS first_malformed, 100 * avg(malformed::INTEGER) AS pct
+FROM (SELECT *, regexp_matches(line_text, {COUNT_LINE}) IS NOT TRUE AS malformed FROM count_lines)
+GROUP BY file_name
+"""
+
 ATTACK_KEYWORD_TOTALS_SQL = f"""
 SELECT classname, keyword, sum(occurrences)::BIGINT AS occurrences
 FROM ({PARSED_COUNTS}) WHERE {IS_ATTACK} GROUP BY classname, keyword

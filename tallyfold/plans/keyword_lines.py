@@ -12,6 +12,7 @@ from tallyfold.operators.sketches import frequent_words, vocabulary_sizes
 from tallyfold.sources.tables import read_table
 
 FREQUENT_SET_SHARE = 0.05
+RULE_CONFIDENCE = 0.8
 FREQUENT_KEYWORD_SHARE = 0.001
 SUGGESTIONS = 3
 
@@ -41,6 +42,17 @@ def frequent_keyword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which frequent keyword sets imply one more keyword in at least 80% of their lines."""
+    mined = mine_word_sets(_records(spark, data_dir), F.col("words"), FREQUENT_SET_SHARE)
+    return mined.setMinConfidence(RULE_CONFIDENCE).associationRules.select(
+        F.array_join(F.sort_array("antecedent"), " ").alias("keywords"),
+        F.get("consequent", 0).alias("implied_keyword"),
+        "confidence",
+        "lift",
+    )
+
+
 def keyword_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of keywords that share a line, how much more often than chance they do."""
     pairs = pair_lift(_records(spark, data_dir), F.col("words"))

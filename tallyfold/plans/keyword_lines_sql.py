@@ -20,6 +20,24 @@ grown AS (
 SELECT keywords, set_size, count(*) AS line_count FROM grown GROUP BY ALL
 """
 
+KEYWORD_RULES_SQL = f"""
+WITH sets AS ({FREQUENT_KEYWORD_SETS_SQL}),
+splits AS (
+    SELECT implied_keyword, line_count AS both_lines,
+        array_to_string([w FOR w IN members IF w <> implied_keyword], ' ') AS keywords
+    FROM (
+        SELECT line_count, members, unnest(members) AS implied_keyword
+        FROM (SELECT line_count, string_split(keywords, ' ') AS members FROM sets)
+    )
+)
+SELECT splits.keywords, implied_keyword, both_lines / given.line_count AS confidence,
+    confidence * (SELECT count(*) FROM ({LINE_RECORDS})) / implied.line_count AS lift
+FROM splits
+JOIN sets AS given ON given.keywords = splits.keywords
+JOIN sets AS implied ON implied.keywords = implied_keyword
+WHERE 5 * both_lines >= 4 * given.line_count
+"""
+
 KEYWORD_PAIR_LIFT_SQL = f"""
 WITH records AS ({LINE_RECORDS}),
 held AS (

@@ -1,6 +1,6 @@
 """What the feature queries return, as SQL for DuckDB."""
 
-from tallyfold.plans.shared_sql import SCORABLE, SPACE, finite
+from tallyfold.plans.shared_sql import SCORABLE, TITLE, finite
 
 _NUMERICS = ("age", "parch", "sibsp", "fare")
 _USABLE = f"SELECT * FROM passengers WHERE survived IN (0, 1) AND {SCORABLE}"
@@ -100,11 +100,7 @@ FROM complete
 PASSENGER_FEATURE_VECTORS_SQL = _vectors("usable")
 RELOADED_FEATURE_VECTORS_SQL = _vectors("new_passengers")
 
-EXTRACT_PASSENGER_TITLES_SQL = rf"""
+EXTRACT_PASSENGER_TITLES_SQL = f"""
 SELECT *, if(title IS NULL, NULL, count(*) OVER (PARTITION BY title)) AS title_count
-FROM (
-    SELECT passenger_id,
-        nullif(lower(regexp_extract(full_name, '^[^,]*,{SPACE}*([^.]*?){SPACE}*\.', 1)), '') AS title
-    FROM passengers
-)
+FROM (SELECT passenger_id, {TITLE} AS title FROM passengers)
 """

@@ -1,9 +1,10 @@
 """Queries that load, inspect and export passenger CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.domain.passengers import CSV_HEADER
-from tallyfold.jobs.passenger_files import export_passengers, ingest_lines
+from tallyfold.jobs.passenger_files import export_passengers, ingest_lines, type_passenger_lines
 from tallyfold.operators.csv_lines import infer_file_schemas
 from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.tables import read_table
@@ -16,6 +17,16 @@ def ingest_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(lines, f"{folder}/passengers", f"{folder}/quarantine").accepted
 
 
+def passenger_csv_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file and reason, how many lines loading would quarantine and which is the first."""
+    return (
+        type_passenger_lines(read_table(spark, data_dir, "passenger_csv"))
+        .where(F.isnotnull("reason"))
+        .groupBy("file_name", "reason")
+        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column names and inferred types, which shows the files that drifted."""
     return infer_file_schemas(read_table(spark, data_dir, "passenger_csv"), len(CSV_HEADER))

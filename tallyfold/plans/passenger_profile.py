@@ -12,6 +12,7 @@ from tallyfold.domain.passengers import (
     TICKET_CLASSES,
     has_label,
     scoring_problems,
+    title_of,
 )
 from tallyfold.functions.numbers import finite
 from tallyfold.operators.profiling import feature_drift, null_profile, value_counts
@@ -61,6 +62,20 @@ def survival_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate and mean age per title, to judge titles as a feature and for filling ages."""
+    return (
+        read_table(spark, data_dir, "passengers")
+        .where(has_label())
+        .groupBy(title_of(F.col("full_name")).alias("title"))
+        .agg(
+            F.count("*").alias("passenger_count"),
+            F.avg(LABEL).alias("survival_rate"),
+            F.avg(finite(F.col("age"))).alias("mean_age"),
+        )
+    )
+
+
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated age and fare percentiles per ticket class, to judge skew before scaling."""
     passengers = read_table(spark, data_dir, "passengers")

@@ -1,6 +1,6 @@
 """What the queries that describe passengers return, as SQL for DuckDB."""
 
-from tallyfold.plans.shared_sql import finite
+from tallyfold.plans.shared_sql import TITLE, finite
 from tallyfold.sources.tables import SCHEMAS
 
 _COLUMNS = [column.split() for column in SCHEMAS["passengers"].split(",")]
@@ -47,6 +47,12 @@ SELECT sex, pclass, embarked, count(*) AS passenger_count,
 FROM passengers WHERE survived IN (0, 1) GROUP BY sex, pclass, embarked
 """
 
+SURVIVAL_RATE_BY_TITLE_SQL = f"""
+SELECT {TITLE} AS title, count(*) AS passenger_count, avg(survived) AS survival_rate,
+    avg({finite("age")}) AS mean_age
+FROM passengers WHERE survived IN (0, 1) GROUP BY title
+"""
+
 VALIDATE_SCORING_INPUT_SQL = f"""
 SELECT passenger_id, problem,
     problem IN ('bad_sex', 'bad_pclass', 'missing_sibsp', 'missing_parch') AS blocking

@@ -7,8 +7,14 @@ from tallyfold.domain.passengers import LABEL, PASSENGER_ID, has_label
 from tallyfold.domain.scores import MODEL, has_valid_score, labelled_scores
 from tallyfold.learning.features import FeatureSpec
 from tallyfold.learning.logistic import fit_to_convergence
-from tallyfold.learning.metrics import calibration, confusion_matrix
-from tallyfold.learning.roc import best_threshold, compact_roc_curve, roc_auc, roc_curve
+from tallyfold.learning.metrics import calibration, confusion_matrix, probability_losses
+from tallyfold.learning.roc import (
+    average_precision,
+    best_threshold,
+    compact_roc_curve,
+    roc_auc,
+    roc_curve,
+)
 from tallyfold.plans.fallbacks import empty_if_nothing_to_learn
 from tallyfold.sources.folders import materialize
 from tallyfold.sources.tables import read_table
@@ -41,6 +47,16 @@ def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_threshold(_scores(spark, data_dir), [MODEL], record=PASSENGER_ID)
 
 
+def average_precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact area under each classifier's precision-recall curve."""
+    return average_precision(_scores(spark, data_dir), [MODEL], record=PASSENGER_ID)
+
+
+def probability_loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's log loss and Brier score, which unlike ROC punish overconfidence."""
+    return probability_losses(_scores(spark, data_dir).distinct(), [MODEL])
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's accuracy, precision and recall at a threshold of 0.5."""
     return confusion_matrix(_scores(spark, data_dir).distinct(), [MODEL])

@@ -48,6 +48,18 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+AVERAGE_PRECISION_BY_MODEL_SQL = f"""
+SELECT model_name, sum(hits / positives * tp / (tp + fp)) AS average_precision,
+    any_value(positives / (positives + negatives)) AS base_rate
+FROM ({_POINTS}) GROUP BY model_name
+"""
+
+PROBABILITY_LOSS_BY_MODEL_SQL = f"""
+SELECT model_name, -avg(ln(greatest(if(survived = 1, score, 1 - score), 1e-15))) AS log_loss,
+    avg((score - survived) ** 2) AS brier_score
+FROM ({LABELLED_SCORES}) GROUP BY model_name
+"""
+
 CONFUSION_METRICS_SQL = f"""
 SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
     tp / nullif(tp + fp, 0) AS precision_rate, tp / nullif(tp + fn, 0) AS recall_rate

@@ -24,6 +24,7 @@ RANGES = "('melee', 'ranged', 'burst', 'blast', 'personal')"
 KEY = "'([A-Za-z''_-]+?)_([0-9]+)'"
 COUNT_LINE = "'^''(.*?)'', *''(.*)'', *([0-9]{1,12})$'"
 LEVEL = f"TRY_CAST(regexp_extract(level_raw, '^{SPACE}*([+-]?[0-9]+){SPACE}*$', 1) AS INTEGER)"
+TITLE = rf"nullif(lower(regexp_extract(full_name, '^[^,]*,{SPACE}*([^.]*?){SPACE}*\.', 1)), '')"
 SCORABLE = (
     "sex IN ('male', 'female') AND pclass BETWEEN 1 AND 3 "
     "AND sibsp IS NOT NULL AND parch IS NOT NULL"

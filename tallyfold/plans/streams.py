@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.jobs.survival import load_model
+from tallyfold.domain.passengers import SURVIVAL_FEATURES
+from tallyfold.learning.term_model import TermModel
 from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.tables import read_table, table_path
 from tallyfold.streaming import keywords, survival
@@ -38,7 +39,7 @@ def stream_daily_range_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's predictions, made as passenger files arrive."""
     folder = scratch_folder(spark, "predictions")
-    model = load_model(spark, table_path(data_dir, "saved_model"))
+    model = TermModel.load(spark, table_path(data_dir, "saved_model"), SURVIVAL_FEATURES)
     inbox = replay(read_table(spark, data_dir, "new_passengers"), "parquet", f"{folder}/inbox")
     survival.start_predictions(spark, inbox, folder, model).awaitTermination()
     return survival.read_predictions(spark, folder)

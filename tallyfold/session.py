@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the call site of every column expression makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -16,3 +18,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tallyfold").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -35,7 +35,7 @@ def parse_count_lines(
     separated = F.regexp_replace(line, grammar, "$1\n$2\n$3")
     fields = F.split(F.replace(separated, F.lit("''"), F.lit("'")), "\n")
     counts = (
-        compute_once(candidates, "_fields", fields)
+        compute_once(candidates, _fields=fields)
         .where(F.size("_fields") == 3)
         .withColumns(
             {
@@ -49,9 +49,9 @@ def parse_count_lines(
     return counts.where(F.col("keyword").isin(*keywords)) if keywords else counts
 
 
-def malformed_count_lines(lines: DataFrame) -> DataFrame:
-    """The lines for which ``parse_count_lines`` gives no row."""
-    return lines.where(F.isnull("line_text") | ~F.col("line_text").rlike(LENIENT_LINE))
+def is_count_line(line: Column) -> Column:
+    """Whether a line is well-formed. A null line is not."""
+    return line.isNotNull() & line.rlike(LENIENT_LINE)
 
 
 def read_count_files(

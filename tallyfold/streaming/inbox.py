@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfold.session import is_local
 from tallyfold.sources.folders import list_names
 
 # State lives on executors' disks rather than their heaps, and only its changes are uploaded.
@@ -55,9 +56,12 @@ class Inbox:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        cores = spark.sparkContext.defaultParallelism
+        settings = dict(STATE_SETTINGS)
+        if is_local(spark):
+            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A stream copies its session's settings when it starts.
-        with _session_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}):
+        with _session_defaults(spark, settings):
             return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
