@@ -18,10 +18,10 @@ from tallyfold.learning.term_model import TermModel
 from tallyfold.plans.catalog import named_queries
 from tallyfold.session import build_session
 from tallyfold.sources.count_files import read_count_files
-from tallyfold.sources.folders import write_table
 from tallyfold.sources.jdbc import equals_exactly, read_jdbc
 from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.tables import SCHEMAS
+from tallyfold.storage.folders import write_table
 from tallyfold.streaming.inbox import Inbox
 from tallyfold.streaming.keywords import (
     start_daily_range_mix,

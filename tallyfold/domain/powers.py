@@ -81,7 +81,7 @@ def keyed_lines(powers: DataFrame) -> DataFrame:
 
 
 def stat_paragraphs(powers: DataFrame) -> DataFrame:
-    """One row per stat paragraph, adding ``paragraph_no`` from 0 and the untouched ``paragraph``."""
+    """One row per stat paragraph, with ``paragraph_no`` from 0 and the untouched ``paragraph``."""
     paragraphs = F.posexplode("paragraphs").alias("paragraph_no", "paragraph")
     found = with_element_texts(powers, DESCRIPTION, "paragraphs", STAT_PARAGRAPH)
     return found.select(*powers.columns, paragraphs)

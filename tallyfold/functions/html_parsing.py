@@ -115,7 +115,7 @@ def _class_tokens(attrs: list[tuple[str, str | None]]) -> list[str]:
 def _map_documents(html: Column, texts: Callable[[str], list[str | None]]) -> Column:
     @F.arrow_udf("array<string>")
     def parse_html(documents: pa.Array) -> pa.Array:
-        found = [None if document is None else texts(document) for document in documents.to_pylist()]
+        found = [None if source is None else texts(source) for source in documents.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     return parse_html(html)

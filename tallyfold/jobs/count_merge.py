@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyfold.operators.counting import align_counts, count_keyed_lines
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.sources.count_files import write_count_files
-from tallyfold.sources.folders import list_names, write_table
 from tallyfold.sources.lines import read_lines
 from tallyfold.sources.tables import summary_table
-from tallyfold.sources.versions import Versions
+from tallyfold.storage.folders import list_names, write_table
+from tallyfold.storage.versions import Versions
 
 KEYS = ("class_level", "keyword")
 
@@ -41,10 +41,11 @@ def merge_dumps(lines: DataFrame, store: str, opening_counts: DataFrame | None =
 
     sides = align_counts(KEYS, stored_count=stored, added_count=added)
     occurrences = F.col("stored_count") + F.col("added_count")
+    all_files = lines.select("file_name").union(seen_files).distinct()
     with versions.commit() as folder:
         merged = write_table(sides.withColumn("occurrences", occurrences), f"{folder}/table")
         write_count_files(merged, f"{folder}/count_files")
-        write_table(lines.select("file_name").union(seen_files).distinct(), f"{folder}/merged_files")
+        write_table(all_files, f"{folder}/merged_files")
     return merged
 
 

@@ -22,10 +22,10 @@ from tallyfold.sources.count_files import (
     read_count_files,
     write_count_files,
 )
-from tallyfold.sources.folders import materialize, write_table
 from tallyfold.sources.lines import read_lines, write_lines
 from tallyfold.sources.sqlite import read_sqlite, write_sqlite
 from tallyfold.sources.writing import set_aside
+from tallyfold.storage.folders import materialize, write_table
 
 log = logging.getLogger(__name__)
 

@@ -12,9 +12,9 @@ from tallyfold.domain.powers import COUNT_KEYS, count_power_keywords, latest_rev
 from tallyfold.operators.counting import align_counts
 from tallyfold.operators.execution import spread
 from tallyfold.operators.joins import broadcast_if_small
-from tallyfold.sources.folders import materialize, write_table
 from tallyfold.sources.tables import SCHEMAS
-from tallyfold.sources.versions import Versions
+from tallyfold.storage.folders import materialize, write_table
+from tallyfold.storage.versions import Versions
 
 POWER_COLUMNS = ("power_id", "classname", "power_name", "level_raw", "description_raw")
 

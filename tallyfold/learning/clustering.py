@@ -24,7 +24,8 @@ def cluster(points: DataFrame, columns: Sequence[str], clusters: int) -> DataFra
     some_distinct = points.select(*columns).distinct().take(clusters + 1)
     if len(some_distinct) <= clusters:
         centers = F.lit(sorted(map(list, some_distinct))).cast("array<array<double>>")
-        return points.withColumn("cluster_no", (F.array_position(centers, position) - 1).cast("int"))
+        own_center = F.array_position(centers, position) - 1
+        return points.withColumn("cluster_no", own_center.cast("int"))
 
     vectors = points.withColumn("features", array_to_vector(position))
 

@@ -41,7 +41,9 @@ class Ensemble:
         return self.blend.score(_member_probabilities(rows, self.encoder, self.members), prediction)
 
 
-def fit_ensemble(train: DataFrame, validation: DataFrame, spec: FeatureSpec, label: str) -> Ensemble:
+def fit_ensemble(
+    train: DataFrame, validation: DataFrame, spec: FeatureSpec, label: str
+) -> Ensemble:
     """Fit a linear model, a forest and boosted trees on ``train``; blend them on ``validation``.
 
     Blending on rows that no member has seen keeps the blend from favouring the one that

@@ -164,7 +164,7 @@ def fit_together(
 
 
 def margins(examples: Examples, weights: np.ndarray) -> DataFrame:
-    """Apply each row of ``weights``, numbered in ``model``; return every ``label`` and ``score``."""
+    """Apply each row of ``weights``, numbered in ``model``, giving ``label`` and ``score``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.learning.logistic import logistic_regression
 from tallyfold.learning.penalty import Penalty
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 # Hashing fixes the size of the model, however long the tail of rare words grows.
 HASHED_FEATURES = 1 << 15

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.profiling import value_counts
 from tallyfold.operators.ranking import number_in_order
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 
 def learn_category_indices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

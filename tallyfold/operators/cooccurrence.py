@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.counting import keyword_counts
 from tallyfold.operators.execution import compute_once
 from tallyfold.operators.joins import broadcast_if_small
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 BLOCK_WORDS = 64
 

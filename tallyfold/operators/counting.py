@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.keyed_lines import line_key
 from tallyfold.functions.numbers import percent
 from tallyfold.operators.joins import broadcast_if_small, join_on_groups
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 TOTAL = "total"
 

@@ -37,9 +37,11 @@ def with_element_texts(
     With ``within``, only matches inside the first element of that selector count.
     """
     scope = tidy_first_element(F.col(html), within) if within else F.col(html)
+    unanswered = F.when(F.isnull("_tidy"), F.col(html))
     parsed = (
         rows.withColumn("_scan", tidy_scan(scope, selector))
         .withColumn("_tidy", tidy_texts(F.col("_scan"), selector))
-        .withColumn("_parsed", parsed_texts(F.when(F.isnull("_tidy"), F.col(html)), selector, within))
+        .withColumn("_parsed", parsed_texts(unanswered, selector, within))
     )
-    return compute_once(parsed, **{name: F.coalesce("_tidy", "_parsed")}).select(*rows.columns, name)
+    texts = {name: F.coalesce("_tidy", "_parsed")}
+    return compute_once(parsed, **texts).drop("_scan", "_tidy", "_parsed")

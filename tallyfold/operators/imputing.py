@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import finite, ratio
 from tallyfold.operators.joins import broadcast_if_small, join_on_groups
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 
 def impute_mean(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20

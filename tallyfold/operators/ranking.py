@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import attach_lookup
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 
 def top_per_group(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.ranking import top_per_group
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 # Similarities that agree to this many decimals tie, so rounding noise cannot decide a place.
 RANKING_DECIMALS = 9

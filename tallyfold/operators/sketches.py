@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import finite
-from tallyfold.sources.folders import materialize
+from tallyfold.storage.folders import materialize
 
 # A theta sketch of 2^14 entries is exact up to that many words, and beyond it has a standard
 # error of 0.8%.

@@ -22,9 +22,9 @@ from tallyfold.operators.counting import TOTAL
 from tallyfold.operators.ranking import top_per_group
 from tallyfold.operators.reshaping import pivot_fill
 from tallyfold.sources.count_files import is_count_line, parse_count_lines, read_count_files
-from tallyfold.sources.folders import materialize, scratch_folder
 from tallyfold.sources.lines import write_lines
 from tallyfold.sources.tables import read_table
+from tallyfold.storage.folders import materialize, scratch_folder
 
 PIVOT_KEYWORDS = (TOTAL, IMPLEMENT, "weapon", *RANGE_KEYWORDS)
 TOP_KEYWORDS = 10

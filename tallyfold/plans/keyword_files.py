@@ -12,9 +12,9 @@ from tallyfold.jobs.keyword_files import (
 )
 from tallyfold.operators.execution import spread
 from tallyfold.sources.count_files import parse_count_lines
-from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.lines import write_lines
 from tallyfold.sources.tables import read_table
+from tallyfold.storage.folders import scratch_folder
 
 
 def dump_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:

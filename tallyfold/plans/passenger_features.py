@@ -22,13 +22,14 @@ from tallyfold.learning.splits import TRAIN, fold_of, side_of
 from tallyfold.operators.categories import index_category, learn_category_indices
 from tallyfold.operators.imputing import impute_group_mean, impute_mean
 from tallyfold.operators.joins import attach_lookup
-from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.tables import read_table
 from tallyfold.sources.writing import set_aside
+from tallyfold.storage.folders import scratch_folder
 
 
 def _slot_rows(passengers: DataFrame, encoding: Encoding) -> DataFrame:
-    return passengers.select(PASSENGER_ID, F.posexplode(encoding.array()).alias("slot", "slot_value"))
+    slots = F.posexplode(encoding.array()).alias("slot", "slot_value")
+    return passengers.select(PASSENGER_ID, slots)
 
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.domain.passengers import CSV_HEADER
-from tallyfold.jobs.passenger_files import export_passengers, ingest_lines, type_passenger_lines
+from tallyfold.jobs.passenger_files import (
+    export_passengers,
+    ingest_lines,
+    type_passenger_lines,
+    write_passenger_csv,
+)
 from tallyfold.operators.csv_lines import infer_file_schemas
-from tallyfold.sources.folders import scratch_folder
+from tallyfold.operators.profiling import null_profile
+from tallyfold.sources.csv_files import read_csv_inferred
 from tallyfold.sources.tables import read_table
+from tallyfold.storage.folders import scratch_folder
 
 
 def ingest_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,13 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_schemas(read_table(spark, data_dir, "passenger_csv"), len(CSV_HEADER))
 
 
+def training_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers as CSV inference sees them: each column's type and its missing values."""
+    path = f"{scratch_folder(spark, 'profile')}/passengers"
+    write_passenger_csv(read_table(spark, data_dir, "passengers"), path)
+    return null_profile(read_csv_inferred(spark, path))
+
+
 def export_passengers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the passengers as CSV files with a header, and read those back."""
     passengers = read_table(spark, data_dir, "passengers")

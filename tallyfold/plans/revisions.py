@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.jobs.revisions import refresh_counts, upsert_revisions
-from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.tables import read_table
+from tallyfold.storage.folders import scratch_folder
 
 
 def upsert_power_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

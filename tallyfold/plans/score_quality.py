@@ -16,8 +16,8 @@ from tallyfold.learning.roc import (
     roc_curve,
 )
 from tallyfold.plans.fallbacks import empty_if_nothing_to_learn
-from tallyfold.sources.folders import materialize
 from tallyfold.sources.tables import read_table
+from tallyfold.storage.folders import materialize
 
 STACKED_MODELS = ("linear", "forest", "boosted")
 

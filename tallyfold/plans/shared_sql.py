@@ -43,12 +43,14 @@ def squeezed(text: str) -> str:
 
 def words(text: str) -> str:
     """The text's lower-cased, comma-free words as a list."""
-    return f"list_filter(regexp_split_to_array(replace(lower({text}), ',', ''), '{SPACE}'), lambda w: w <> '')"
+    pieces = f"regexp_split_to_array(replace(lower({text}), ',', ''), '{SPACE}')"
+    return f"list_filter({pieces}, lambda w: w <> '')"
 
 
 def without_code(html: str) -> str:
     """The HTML without its comments, scripts and styles."""
-    return f"regexp_replace({html}, '(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>', '', 'g')"
+    code = "(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>"
+    return f"regexp_replace({html}, '{code}', '', 'g')"
 
 
 def elements(html: str, tag: str, css_class: str) -> str:
@@ -69,8 +71,8 @@ def text_of(markup: str) -> str:
 def decoded(key: str, classname: str = "classname", level: str = "level") -> str:
     """Two select items: the class and level of a key."""
     number = f"TRY_CAST(regexp_extract({key}, {KEY}, 2) AS INTEGER)"
-    name = f"replace(regexp_extract({key}, {KEY}, 1), '_', ' ')"
-    return f"if({number} IS NULL, 'dunno', {name}) AS {classname}, coalesce({number}, -1) AS {level}"
+    name = f"if({number} IS NULL, 'dunno', replace(regexp_extract({key}, {KEY}, 1), '_', ' '))"
+    return f"{name} AS {classname}, coalesce({number}, -1) AS {level}"
 
 
 STAT_PARAGRAPHS = elements("description_raw", "p", "powerstat")

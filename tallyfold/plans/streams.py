@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.domain.passengers import SURVIVAL_FEATURES
 from tallyfold.learning.term_model import TermModel
-from tallyfold.sources.folders import scratch_folder
 from tallyfold.sources.tables import read_table, table_path
+from tallyfold.storage.folders import scratch_folder
 from tallyfold.streaming import keywords, survival
 from tallyfold.streaming.inbox import replay
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyfold.sources.writing import compact_output
@@ -20,6 +20,12 @@ DIALECT = {
 NULL_STAND_IN = "\uffff"
 # A file whose fields may span lines is read by a single task, so files are kept short.
 ROWS_PER_FILE = 100_000
+# Set this to false to read large files from elsewhere in splits, if no field has a line break.
+MULTILINE_SETTING = "spark.tallyfold.csv.multiLine"
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=spark.conf.get(MULTILINE_SETTING, "true"))
 
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
@@ -30,8 +36,7 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files by position into declared columns, or as text under the header's names."""
-    reader = spark.read.options(**DIALECT, multiLine=True, nullValue=NULL_STAND_IN)
-    return reader.csv(path, schema)
+    return _reader(spark).csv(path, schema, nullValue=NULL_STAND_IN)
 
 
 def read_csv_inferred(
@@ -42,7 +47,7 @@ def read_csv_inferred(
     ``text_columns`` stay text even where all values look like numbers, which keeps the leading
     zeros of codes.
     """
-    inferred = spark.read.options(**DIALECT, multiLine=True, inferSchema=True).csv(path).schema
+    inferred = _reader(spark).csv(path, inferSchema=True).schema
     fields = [
         StructField(field.name, StringType()) if field.name in text_columns else field
         for field in inferred

@@ -14,19 +14,20 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.sources.folders import list_names, make_folder
+from tallyfold.storage.folders import list_names, make_folder
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_TASK = 64 << 20
 ROWS_PER_BATCH = 5_000
+DRAFT_PREFIX = "_draft-"
 
 
 def _identifier(name: str) -> str:
@@ -54,13 +55,13 @@ def _open_read_only(uri: str) -> sqlite3.Connection:
     return database
 
 
-def _publish(database: sqlite3.Connection, folder_uri: str, name: str) -> None:
-    """Save under a hidden name and rename, so a failed task never leaves half a database."""
+def _save_draft(database: sqlite3.Connection, folder_uri: str) -> str:
+    """Save a database under a unique name that readers ignore, and return that name."""
     file_system, folder = fs.FileSystem.from_uri(folder_uri)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft) as content:
+    name = f"{DRAFT_PREFIX}part-{uuid.uuid4().hex}.db"
+    with file_system.open_output_stream(f"{folder}/{name}") as content:
         content.write(database.serialize())
-    file_system.move(draft, f"{folder}/{name}")
+    return name
 
 
 def read_sqlite(
@@ -106,10 +107,11 @@ def read_sqlite(
 
 def write_sqlite(
     rows: DataFrame, folder: str, table: str, bytes_per_file: int = BYTES_PER_TASK
-) -> int:
-    """Write rows as one table across SQLite files in an empty folder; return their number.
+) -> None:
+    """Write rows as one table across SQLite files in an empty folder.
 
-    File names follow from the partition, so a repeated task replaces its own files.
+    Tasks write drafts, and only those of attempts that succeeded are given visible names. A
+    repeated or speculative task therefore cannot double a row.
     """
     if list_names(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -130,8 +132,8 @@ def write_sqlite(
                     if size >= bytes_per_file:
                         break
                 database.commit()
-                name = f"part-{TaskContext.get().partitionId():05d}-{serial:03d}.db"
-                _publish(database, folder_uri, name)
-                yield pa.record_batch({"written": [database.total_changes]})
+                yield pa.record_batch({"draft": [_save_draft(database, folder_uri)]})
 
-    return rows.mapInArrow(write_files, "written bigint").agg(F.sum("written")).first()[0] or 0
+    file_system, path = fs.FileSystem.from_uri(folder_uri)
+    for (draft,) in rows.mapInArrow(write_files, "draft string").collect():
+        file_system.move(f"{path}/{draft}", f"{path}/{draft.removeprefix(DRAFT_PREFIX)}")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.sources.folders import write_table
+from tallyfold.storage.folders import write_table
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyfold.sources.folders import exists, list_names, touch
+from tallyfold.storage.folders import exists, list_names, touch
 
 COMMIT_MARKER = "_COMMITTED"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfold.session import is_local
-from tallyfold.sources.folders import list_names
+from tallyfold.storage.folders import list_names
 
 # State lives on executors' disks rather than their heaps, and only its changes are uploaded.
 STATE_SETTINGS = {

@@ -8,8 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.sources.folders import write_table
-from tallyfold.sources.versions import Versions
+from tallyfold.storage.folders import write_table
+from tallyfold.storage.versions import Versions
 
 BATCHES_PER_SNAPSHOT = 20
 
@@ -39,7 +39,7 @@ class MergingSink:
     ``merge`` reduces rows to one per key, and must give the same result whether it sees them
     all at once or in parts, as summing or keeping the latest do. The table is then the merge of
     its last snapshot and the batches since. A batch costs its own size rather than the table's,
-    and the stream needs no state store. A new snapshot is written every ``batches_per_snapshot``.
+    and no state store has to hold the table. A snapshot is written every ``batches_per_snapshot``.
     """
 
     def __init__(
@@ -59,7 +59,10 @@ class MergingSink:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
-        if not self._batches.is_committed(batch_id):
+        if self._batches.is_committed(batch_id):
+            # A stateful stream only saves its state for a batch whose rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             with self._batches.commit(batch_id) as folder:
                 write_table(rows, folder)
         if batch_id - self._snapshots.latest_number() >= self._batches_per_snapshot:

@@ -11,7 +11,8 @@ from tallyfold.learning.metrics import predicted_class
 from tallyfold.learning.term_model import TermModel
 from tallyfold.sources.tables import SCHEMAS
 from tallyfold.streaming.inbox import Inbox
-from tallyfold.streaming.sinks import SnapshotSink
+from tallyfold.streaming.repeats import first_deliveries
+from tallyfold.streaming.sinks import MergingSink
 
 OUTCOME_SCHEMA = (
     "passenger_id bigint, probability double, survived int, "
@@ -54,30 +55,37 @@ def read_unscorable(spark: SparkSession, output: str) -> DataFrame:
     return _read_outcomes(spark, output, SET_ASIDE).select("passenger.*")
 
 
-def _accuracy_sink(spark: SparkSession, output: str) -> SnapshotSink:
-    schema = (
-        "model_name string, score_day date, passenger_count bigint, correct_count bigint, "
-        "accuracy double"
+def _daily_accuracy(counts: DataFrame) -> DataFrame:
+    return (
+        counts.groupBy(MODEL, "score_day")
+        .agg(*(F.sum(name).alias(name) for name in ("passenger_count", "correct_count")))
+        .withColumn("accuracy", F.col("correct_count") / F.col("passenger_count"))
     )
-    return SnapshotSink(spark, f"{output}/table", schema)
+
+
+def _accuracy_sink(spark: SparkSession, output: str) -> MergingSink:
+    schema = f"{MODEL} string, score_day date, passenger_count bigint, correct_count bigint"
+    return MergingSink(spark, f"{output}/table", schema, _daily_accuracy)
 
 
 def start_daily_accuracy(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
     """Track each model's accuracy per day of scoring, from arriving Parquet files of scores.
 
-    A repeat may come at any later time, so the state keeps one key per model and passenger. The
-    keys are spread evenly over the partitions of the state store.
+    A repeat may come at any later time, so the state keeps one key per model and passenger.
     """
-    correct = F.count_if(predicted_class() == F.col("label"))
-    days = (
-        labelled_scores(inbox.read(spark, "parquet", SCHEMAS["holdout_scores"]))
-        .dropDuplicates([MODEL, PASSENGER_ID])
-        .groupBy(MODEL, utc_date(F.col("scored_at")).alias("score_day"))
-        .agg(F.count("*").alias("passenger_count"), correct.alias("correct_count"))
-        .withColumn("accuracy", F.col("correct_count") / F.col("passenger_count"))
+    sink = _accuracy_sink(spark, output)
+    outcomes = labelled_scores(inbox.read(spark, "parquet", SCHEMAS["holdout_scores"])).select(
+        MODEL,
+        PASSENGER_ID,
+        utc_date(F.col("scored_at")).alias("score_day"),
+        (predicted_class() == F.col("label")).cast("int").alias("correct_count"),
     )
-    writer = days.writeStream.outputMode("complete")
-    return inbox.start(spark, writer.foreachBatch(_accuracy_sink(spark, output).write_batch), output)
+
+    def store(fresh: DataFrame, batch_id: int) -> None:
+        sink.write_batch(_daily_accuracy(fresh.withColumn("passenger_count", F.lit(1))), batch_id)
+
+    writer = first_deliveries(outcomes).writeStream.outputMode("update").foreachBatch(store)
+    return inbox.start(spark, writer, output)
 
 
 def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:

@@ -71,7 +71,7 @@ def random_document(draw, mess):
         for chosen in draw.choices(inline, k=draw.randrange(5)):
             pieces += chosen
         pieces.append("</p>")
-    return "".join(piece + (draw.choice(strays) if draw.random() < mess else "") for piece in pieces)
+    return "".join(each + (draw.choice(strays) if draw.random() < mess else "") for each in pieces)
 
 
 def test_keywords_of_untidy_descriptions(spark):

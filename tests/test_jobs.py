@@ -20,11 +20,12 @@ from tallyfold.jobs.revisions import (
 )
 from tallyfold.learning.logistic import NothingToLearn
 from tallyfold.plans.keyword_files_sql import DUMP_KEYWORD_LINES_SQL, KEYWORD_REPORTS_END_TO_END_SQL
-from tallyfold.plans.passenger_files import passenger_csv_rejections
+from tallyfold.plans.passenger_files import passenger_csv_rejections, training_file_profile
+from tallyfold.plans.passenger_profile_sql import PASSENGER_NULL_PROFILE_SQL
 from tallyfold.plans.revisions_sql import UPSERT_POWER_REVISIONS_SQL
 from tallyfold.sources.jdbc import embedded_database_url, write_jdbc
 from tallyfold.sources.tables import SCHEMAS, read_table, table_path
-from tallyfold.sources.versions import Versions
+from tallyfold.storage.versions import Versions
 from tests.made_up_tables import CSV_LINES, HEADER, ODD
 from tests.support import assert_rows, data_files, lines_in, run_sql, tuples, write_rows
 
@@ -75,7 +76,7 @@ def test_an_unwritable_dump_fails_clearly(spark, odd_dir, tmp_path):
 
 
 def test_powers_of_a_class_come_from_a_database(spark, tmp_path, capsys):
-    url = embedded_database_url(f"{tmp_path}/database")
+    url = embedded_database_url(spark, str(tmp_path))
     rows = [("Bard", "Hum", "1"), ("Bard ", "Shout", "3")]
     write_jdbc(spark.createDataFrame(rows, ["classname", "name", "level"]), url, "Powers")
     run("class-powers", url, "Bard")
@@ -107,7 +108,8 @@ def test_revisions_can_be_applied_in_any_batches(spark, odd_dir, tmp_path):
         run("refresh-counts", table_path(odd_dir, "powers"), batch, tmp_path / "counts")
     merged = read_merged_powers(spark, f"{tmp_path}/powers")
     assert_rows(merged, run_sql(UPSERT_POWER_REVISIONS_SQL, odd_dir)[1])
-    assert_rows(read_stored_counts(spark, f"{tmp_path}/counts"), tuples(count_power_keywords(merged)))
+    recounted = tuples(count_power_keywords(merged))
+    assert_rows(read_stored_counts(spark, f"{tmp_path}/counts"), recounted)
 
     powers, revisions = (read_table(spark, odd_dir, name) for name in ("powers", "power_revisions"))
     assert refresh_counts(powers, revisions, f"{tmp_path}/counts").isEmpty()
@@ -138,7 +140,7 @@ def test_ingest_accounts_for_every_line_and_export_replaces_its_files(spark, odd
     )
     assert_rows(
         passenger_csv_rejections(spark, odd_dir),
-        [("mixed.csv", each, reasons.count(each), reasons.index(each) + 6) for each in set(reasons)],
+        [("mixed.csv", why, reasons.count(why), reasons.index(why) + 6) for why in set(reasons)],
     )
 
     for files in (3, 1):
@@ -148,6 +150,15 @@ def test_ingest_accounts_for_every_line_and_export_replaces_its_files(spark, odd
     assert header == HEADER and len(records) == 4 and "3,,1,,,,0,0,,,," in records
 
 
+def test_csv_inference_sees_the_types_and_gaps_of_the_table(spark, sample_dir):
+    _, of_table = run_sql(PASSENGER_NULL_PROFILE_SQL, sample_dir)
+    expected = [
+        (HEADER.split(",")[column_no - 1], column_no, data_type.removeprefix("big"), *counts)
+        for _, column_no, data_type, *counts in of_table
+    ]
+    assert_rows(training_file_profile(spark, sample_dir), expected)
+
+
 def test_training_saves_what_a_later_prediction_needs(spark, odd_dir, tmp_path, caplog):
     training, new, model, roc, first, later = (
         str(tmp_path / name) for name in ("training", "new", "model", "roc", "first", "later")

@@ -216,6 +216,16 @@ def test_an_untuned_fit_is_near_the_optimum_and_blind_to_validation(spark, sampl
     assert np.allclose(by_id(again).margin[train.index], scored.margin[train.index], atol=1e-8)
 
 
+def test_saved_terms_reproduce_the_margins_of_the_fit(spark, odd_dir):
+    scored = by_id(survival_models.score_validation_set(spark, odd_dir))
+    terms = by_id(survival_models.trained_model_terms(spark, odd_dir), "term")
+    train = usable(odd_dir)[scored.side == "train"]
+    inputs = design(usable(odd_dir), train)
+    assert np.allclose(inputs @ terms.weight[inputs.columns], scored.margin)
+    assert terms.center["sibsp"] == pytest.approx(train.sibsp.mean())
+    assert terms.spread["sibsp"] == pytest.approx(train.sibsp.std())
+
+
 def test_loss_falls_to_near_its_lowest(spark, sample_dir, sample):
     iterations, losses = zip(*tuples(survival_models.training_loss_history(spark, sample_dir)))
     assert iterations == tuple(range(len(losses))) and len(losses) <= 11
@@ -248,13 +258,14 @@ def test_the_ensemble_ranks_unseen_passengers_as_well_as_its_members(spark, samp
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_stacked_scores_match_a_brute_force_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    scores = pd.DataFrame(load(data_dir, "holdout_scores")).drop_duplicates().query("0 <= score <= 1")
-    wide = scores.pivot(index="passenger_id", columns="model_name")
+    scores = pd.DataFrame(load(data_dir, "holdout_scores")).drop_duplicates()
+    wide = scores.query("0 <= score <= 1").pivot(index="passenger_id", columns="model_name")
     inputs = wide.score[["linear", "forest", "boosted"]].dropna()
     inputs = ((inputs - inputs.mean()) / inputs.std()).assign(intercept=1.0)
     labels = wide.survived.linear[inputs.index]
     weights = brute_force_fit(inputs[labels.isin([0, 1])], labels[labels.isin([0, 1])])
-    assert_rows(score_quality.stack_model_scores(spark, data_dir), sigmoid(inputs @ weights).items())
+    expected = sigmoid(inputs @ weights).items()
+    assert_rows(score_quality.stack_model_scores(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

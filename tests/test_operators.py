@@ -48,7 +48,8 @@ def test_numbering_spans_partitions(spark):
 def test_tiles_count_every_pair_once(spark, block_words):
     draw = random.Random(2)
     records = [draw.choices("abcdefghijkl", k=draw.randrange(15)) for _ in range(60)] * 2
-    expected = Counter(p for words in records for p in itertools.combinations(sorted(set(words)), 2))
+    pairs = (itertools.combinations(sorted(set(words)), 2) for words in records)
+    expected = Counter(itertools.chain.from_iterable(pairs))
     table = spark.createDataFrame(zip(records), "tokens array<string>")
     counted = pair_counts(table, F.col("tokens"), block_words)
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])

@@ -10,12 +10,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyfold.sources.count_files import STRICT_LINE, read_count_files, write_count_files
-from tallyfold.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from tallyfold.sources.folders import materialize, scratch_folder, shared_folder
+from tallyfold.sources.csv_files import MULTILINE_SETTING, read_csv, read_csv_inferred, write_csv
 from tallyfold.sources.jdbc import embedded_database_url, equals_exactly, read_jdbc, write_jdbc
 from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.sqlite import read_sqlite, write_sqlite
-from tallyfold.sources.versions import Versions
+from tallyfold.storage.folders import materialize, scratch_folder, shared_folder
+from tallyfold.storage.versions import Versions
 from tests.support import assert_rows, data_files, executed_plan, spark_settings
 
 COUNTS = "class_level string, keyword string, occurrences bigint"
@@ -34,7 +34,7 @@ def test_count_files_read_back_exactly(spark, tmp_path):
 
 
 def test_count_files_of_other_tools_are_understood(spark, tmp_path):
-    (tmp_path / "counts.txt").write_text("'o'k_1','it's',2\n'o''k_2','',3\n'a_1', 'it''s', 4\nbad\n")
+    (tmp_path / "a.txt").write_text("'o'k_1','it's',2\n'o''k_2','',3\n'a_1', 'it''s', 4\nbad\n")
     expected = [("o'k_1", "it's", 2), ("a_1", "it's", 4), ("o'k_2", "", 3)]
     assert_rows(read_count_files(spark, str(tmp_path)), expected)
     assert_rows(read_count_files(spark, str(tmp_path), keywords=["it's"]), expected[:2])
@@ -50,12 +50,22 @@ def test_csv_files_read_back_exactly(spark, tmp_path):
 
 
 def test_inferred_csv_types_spare_the_text_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'Id,Name,Age,Code\r\n1,"A (""B, C"")",2.5,007\r\n2,,NaN,8\r\n')
+    content = b'Id,Name,Age,Code\r\n1,"A (""B, C"")",2.5,007\r\n2,,NaN,8\r\n'
+    (tmp_path / "a.csv").write_bytes(content)
     inferred = read_csv_inferred(spark, str(tmp_path), text_columns=["Code"])
     assert [data_type for _, data_type in inferred.dtypes] == ["int", "string", "double", "string"]
     assert_rows(inferred, [(1, 'A ("B, C")', 2.5, "007"), (2, None, math.nan, "8")])
 
 
+def test_a_csv_file_without_line_breaks_in_fields_can_be_read_in_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,Name\n" + "".join(f'{n},"a,b"\n' for n in range(1000)))
+    splits = {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}
+    with spark_settings(spark, splits):
+        rows = read_csv_inferred(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        assert_rows(rows, [(number, "a,b") for number in range(1000)])
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     files = {"long.txt": [f"line {n}" * (n % 4) for n in range(3000)], "short.txt": ["", "b"]}
     for name, lines in files.items():
@@ -70,9 +80,8 @@ def test_sqlite_files_read_back_exactly_and_in_ranges(spark, tmp_path):
     rows = [(n, [None, "", "é\x00'\"", "x" * 900][n % 4], n / 4) for n in range(-50, 450)]
     schema, folder = "id bigint, `odd name` string, amount double", f"{tmp_path}/with space%20"
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        written = write_sqlite(spark.createDataFrame(rows, schema).coalesce(2), folder, "t", 30_000)
+        write_sqlite(spark.createDataFrame(rows, schema).coalesce(2), folder, "t", 30_000)
     stored = read_sqlite(spark, folder, "t", schema, bytes_per_task=20_000)
-    assert written == len(rows)
     assert 2 < len(data_files(folder)) < stored.rdd.getNumPartitions()
     assert_rows(stored, rows)
     with pytest.raises(FileExistsError):
@@ -91,7 +100,7 @@ def test_sqlite_values_take_their_declared_type(spark, tmp_path):
 def test_jdbc_reads_in_parallel_and_compares_text_exactly(spark, tmp_path):
     names = ["Fighter", "Fighter ", "fighter", "Fighters", None, ""]
     rows = [(number, names[number % 6], "unread") for number in range(60)]
-    url = embedded_database_url(f"{tmp_path}/database")
+    url = embedded_database_url(spark, str(tmp_path))
     write_jdbc(spark.createDataFrame(rows, "id bigint, classname string, other string"), url, "t")
     stored = read_jdbc(spark, url, "t", split_on='"id"', connections=4)
     fighters = stored.where(equals_exactly(F.col("classname"), "Fighter")).select("id")

@@ -96,7 +96,8 @@ def test_predictions_are_appended_once_across_restarts(spark, odd_dir, tmp_path)
 def test_a_polling_stream_picks_up_files_that_arrive_later(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
-    query = keywords.start_keyword_counts(spark, Inbox(str(inbox), poll_interval="1 second"), output)
+    polled = Inbox(str(inbox), poll_interval="1 second")
+    query = keywords.start_keyword_counts(spark, polled, output)
     try:
         (tmp_path / "draft").write_text("Bard_1 hum\n")
         (tmp_path / "draft").rename(inbox / "late.txt")
@@ -120,7 +121,9 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_alone(spark, samp
 
 def test_snapshots_bound_what_a_reader_has_to_merge(spark, tmp_path):
     schema = "key int, occurrences bigint"
-    sink = sinks.MergingSink(spark, str(tmp_path), schema, lambda rows: sum_counts(rows, ["key"]), 3)
+    sink = sinks.MergingSink(
+        spark, str(tmp_path), schema, lambda rows: sum_counts(rows, ["key"]), batches_per_snapshot=3
+    )
     for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
         sink.write_batch(spark.createDataFrame([(batch_id % 2, 1)], schema), batch_id)
     assert_rows(sink.read(), [(0, 4), (1, 3)])
