@@ -55,8 +55,8 @@ def _blocking_problems() -> dict[str, Column]:
 
 
 def is_scorable() -> Column:
-    """Whether a passenger has every input that the model cannot fill in."""
-    scorable = F.lit(True)
+    """Whether a passenger has an id, and every input that the model cannot fill in."""
+    scorable = F.isnotnull(PASSENGER_ID)
     for problem in _blocking_problems().values():
         scorable &= ~problem
     return scorable

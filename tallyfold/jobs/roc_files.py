@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.learning.roc import roc_curve
-from tallyfold.operators.execution import cached
 from tallyfold.operators.ranking import number_in_order
 from tallyfold.sources.csv_files import read_csv, write_csv
+from tallyfold.storage.folders import materialize
 
 
 def write_roc_file(scored: DataFrame, side: str, path: str) -> None:
     """Write the curve of one ``side`` of the scored rows, in order from (0, 0) to (1, 1)."""
     curve = roc_curve(scored.where(F.col("side") == side), ["side"])
-    # Sorting samples its input before reading it, so the curve would be computed twice.
-    with cached(curve.select("fpr", "tpr")) as points:
-        write_csv(points.orderBy("fpr", "tpr").toDF("FPR", "TPR"), path)
+    # Sorting samples its input before reading it, which would compute an unstored curve twice.
+    points = materialize(curve.select("fpr", "tpr"), "roc-curve")
+    write_csv(points.orderBy("fpr", "tpr").toDF("FPR", "TPR"), path)
 
 
 def read_roc_file(spark: SparkSession, path: str) -> DataFrame:

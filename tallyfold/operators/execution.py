@@ -8,11 +8,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.storage.folders import file_size
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Put every core to work on a scan too small to be split. Larger scans are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+# Parsing less stored text than this takes less time than shuffling it.
+MIN_BYTES_PER_TASK = 400_000
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Put idle cores to work on a table whose rows are costly, but that has only a few splits.
+
+    A table with a split for every core, as any large one has, is not shuffled.
+    """
+    spark = table.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
+    if splits >= cores:
+        return table
+    size = sum(file_size(spark, uri) for uri in table.inputFiles())
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return table.repartition(tasks) if tasks >= 2 * splits else table
 
 
 def compute_once(rows: DataFrame, /, **values: Column) -> DataFrame:
@@ -22,8 +35,7 @@ def compute_once(rows: DataFrame, /, **values: Column) -> DataFrame:
     it infers itself. It does not push a filter on a generator's output below that generator.
     """
     kept = (name for name in rows.columns if name not in values)
-    together = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select(*kept, F.inline(F.array(together)))
+    return rows.withColumns(values).select(*kept, F.inline(F.array(F.struct(*values))))
 
 
 @contextmanager

@@ -1,11 +1,11 @@
 """Descriptions of a table's columns. Each takes one pass, however many columns it covers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.numbers import finite, ratio
+from tallyfold.functions.numbers import ratio
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -44,21 +44,20 @@ def sample_sd(value: Column) -> Column:
 
 def feature_drift(train: DataFrame, new: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """How far each feature's mean moved from ``train`` to ``new``, in training deviations."""
-    values = [finite(value).alias(f"_{at}") for at, value in enumerate(features.values())]
-    both = train.select(*values, F.lit(True).alias("in_train")).unionByName(
-        new.select(*values, F.lit(False).alias("in_train"))
-    )
 
-    def compare(at: int, name: str) -> Column:
-        train_value = F.when(F.col("in_train"), F.col(f"_{at}"))
-        new_value = F.when(~F.col("in_train"), F.col(f"_{at}"))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.avg(train_value).alias("train_mean"),
-            sample_sd(train_value).alias("train_sd"),
-            F.avg(new_value).alias("new_mean"),
-        )
+    def describe(rows: DataFrame, **statistics: Callable[[Column], Column]) -> DataFrame:
+        per_feature = [
+            F.struct(
+                F.lit(feature).alias("feature"),
+                *(statistic(value).alias(name) for name, statistic in statistics.items()),
+            )
+            for feature, value in features.items()
+        ]
+        return rows.agg(F.array(per_feature).alias("features")).select(F.inline("features"))
 
-    comparisons = F.array([compare(at, name) for at, name in enumerate(features)])
     shift = ratio(F.col("new_mean") - F.col("train_mean"), F.col("train_sd"))
-    return both.agg(comparisons.alias("all")).select(F.inline("all")).withColumn("shift", shift)
+    return (
+        describe(train, train_mean=F.avg, train_sd=sample_sd)
+        .join(describe(new, new_mean=F.avg), "feature")
+        .withColumn("shift", shift)
+    )

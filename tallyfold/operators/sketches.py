@@ -14,32 +14,44 @@ from tallyfold.storage.folders import materialize
 VOCABULARY_SKETCH_BITS = 14
 
 
+def _lane(records: DataFrame) -> Column:
+    """Deal input splits into lanes, so that no task has to merge a sketch from every split."""
+    lanes = records.sparkSession.sparkContext.defaultParallelism
+    return (F.spark_partition_id() % lanes).alias("lane")
+
+
 def vocabulary_sizes(records: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
     """Each group's exact number of ``records`` and estimated number of ``distinct_words``.
 
     A theta sketch depends only on the set of words, not on their order or repeats.
     """
-    exploded = records.select(*keys, F.posexplode_outer(words).alias("position", "word"))
-    sketch = F.theta_sketch_agg("word", VOCABULARY_SKETCH_BITS)
-    return exploded.groupBy(*keys).agg(
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("records"),
-        F.theta_sketch_estimate(sketch).alias("distinct_words"),
+    return (
+        records.select(*keys, _lane(records), F.posexplode_outer(words).alias("position", "word"))
+        .groupBy(*keys, "lane")
+        .agg(
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("records"),
+            F.theta_sketch_agg("word", VOCABULARY_SKETCH_BITS).alias("sketch"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("records").alias("records"),
+            F.theta_union_agg("sketch", VOCABULARY_SKETCH_BITS).alias("sketch"),
+        )
+        .select(*keys, "records", F.theta_sketch_estimate("sketch").alias("distinct_words"))
     )
 
 
 def frequent_words(records: DataFrame, words: Column, min_share: float) -> DataFrame:
     """Every word with at least ``min_share`` of ``all_occurrences``, and none with under half that.
 
-    Input splits are dealt into lanes, so that no task has to merge a sketch from every split.
     Each lane's frequent-items sketch overcounts by at most a tenth of ``min_share``, and reports
     enough words that one it leaves out has at most 0.35 of it. The lanes' estimates are added
     up, and the cut-off leaves room for both errors.
     """
     tracked, reported, cut_off = 35 / min_share, 4 / min_share, 0.625 * min_share
-    lane = F.spark_partition_id() % records.sparkSession.sparkContext.defaultParallelism
     top = F.expr(f"approx_top_k(word, {math.ceil(reported)}, {math.ceil(tracked)})")
     lanes = materialize(
-        records.select(lane.alias("lane"), F.explode(words).alias("word"))
+        records.select(_lane(records), F.explode(words).alias("word"))
         .groupBy("lane")
         .agg(top.alias("top"), F.count("*").alias("words")),
         "word-sketches",

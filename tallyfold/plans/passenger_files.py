@@ -11,23 +11,28 @@ from tallyfold.jobs.passenger_files import (
     write_passenger_csv,
 )
 from tallyfold.operators.csv_lines import infer_file_schemas
+from tallyfold.operators.execution import spread
 from tallyfold.operators.profiling import null_profile
 from tallyfold.sources.csv_files import read_csv_inferred
 from tallyfold.sources.tables import read_table
 from tallyfold.storage.folders import scratch_folder
 
 
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "passenger_csv"))
+
+
 def ingest_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV lines that fit the passenger schema, typed. The others are quarantined."""
     folder = scratch_folder(spark, "ingest")
-    lines = read_table(spark, data_dir, "passenger_csv")
+    lines = _csv_lines(spark, data_dir)
     return ingest_lines(lines, f"{folder}/passengers", f"{folder}/quarantine").accepted
 
 
 def passenger_csv_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file and reason, how many lines loading would quarantine and which is the first."""
     return (
-        type_passenger_lines(read_table(spark, data_dir, "passenger_csv"))
+        type_passenger_lines(_csv_lines(spark, data_dir))
         .where(F.isnotnull("reason"))
         .groupBy("file_name", "reason")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
@@ -36,7 +41,7 @@ def passenger_csv_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column names and inferred types, which shows the files that drifted."""
-    return infer_file_schemas(read_table(spark, data_dir, "passenger_csv"), len(CSV_HEADER))
+    return infer_file_schemas(_csv_lines(spark, data_dir), len(CSV_HEADER))
 
 
 def training_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def validate_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input differs between labelled passengers and those to be scored."""
-    features = {column: F.col(column) for column in NUMERICS} | {
-        f"{column}={value}": F.col(column).eqNullSafe(value)
+    features = {column: finite(F.col(column)) for column in NUMERICS} | {
+        f"{column}={value}": F.col(column).eqNullSafe(value).cast("double")
         for column, values in EXPECTED_CATEGORIES.items()
         for value in values
     }

@@ -19,7 +19,7 @@ DIALECT = {
 # null, only a field that is really empty is null, and "" is empty text.
 NULL_STAND_IN = "\uffff"
 # A file whose fields may span lines is read by a single task, so files are kept short.
-ROWS_PER_FILE = 100_000
+ROWS_PER_FILE = 1_000_000
 # Set this to false to read large files from elsewhere in splits, if no field has a line break.
 MULTILINE_SETTING = "spark.tallyfold.csv.multiLine"
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named by an encoded URI as in ``DataFrame.inputFiles``."""
+    file_system, hadoop_path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers ignore."""
     file_system, hadoop_path = _locate(spark, folder)

@@ -1,18 +1,17 @@
 """A folder in which input files arrive, and the way streams over it are run."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfold.session import is_local
+from tallyfold.session import changed_settings, is_local
 from tallyfold.storage.folders import list_names
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 # State lives on executors' disks rather than their heaps, and only its changes are uploaded.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,17 +19,13 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those settings that the session has not chosen itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from more than cores.
+        cores = spark.sparkContext.defaultParallelism
+        settings[PARTITIONS] = str(min(int(spark.conf.get(PARTITIONS)), cores))
+    return settings
 
 
 @dataclass(frozen=True)
@@ -56,12 +51,8 @@ class Inbox:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        settings = dict(STATE_SETTINGS)
-        if is_local(spark):
-            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A stream copies its session's settings when it starts.
-        with _session_defaults(spark, settings):
+        with changed_settings(spark, _stream_settings(spark)):
             return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 

@@ -65,7 +65,7 @@ def _daily_accuracy(counts: DataFrame) -> DataFrame:
 
 def _accuracy_sink(spark: SparkSession, output: str) -> MergingSink:
     schema = f"{MODEL} string, score_day date, passenger_count bigint, correct_count bigint"
-    return MergingSink(spark, f"{output}/table", schema, _daily_accuracy)
+    return MergingSink(spark, f"{output}/table", schema, _daily_accuracy, batches_per_snapshot=1)
 
 
 def start_daily_accuracy(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:

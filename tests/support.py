@@ -1,7 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -82,19 +81,3 @@ def executed_plan(frame):
     """Run a DataFrame and return its final physical plan."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
-
-
-@contextmanager
-def spark_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.keyed_lines import decode_key, line_key, line_keywords
 from tallyfold.functions.numbers import not_in, parse_integer, percent
 from tallyfold.functions.text import normalize_terms, squeeze_whitespace, strip_inline_markup
-from tests.support import spark_settings, tuples
+from tallyfold.session import changed_settings
+from tests.support import tuples
 
 TEXT = "text"
 
@@ -26,7 +27,7 @@ def test_levels_are_signed_ascii_digits_within_32_bits(spark):
     cases = {"7": 7, " 07\t": 7, "+7": 7, "-2147483648": -(2**31)}
     cases |= dict.fromkeys(["7.0", "n/a", "", "- 7", "2147483648", "7\x00", "\u0667", None])
     for ansi in ("true", "false"):
-        with spark_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
             parsed = evaluate(spark, cases, parse_integer(F.col(TEXT), padded=True))
         assert parsed == list(zip(cases.values()))
 

@@ -182,6 +182,17 @@ def test_training_saves_what_a_later_prediction_needs(spark, odd_dir, tmp_path,
     assert stored(spark, f"{later}-unscorable").count() == unscorable
 
 
+def test_prediction_reads_by_header_and_needs_an_id_and_a_real_model(spark, odd_dir, tmp_path):
+    header = "Sex,PassengerId,Pclass,Name,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    new, output = tmp_path / "new.csv", tmp_path / "predictions"
+    new.write_text(f"{header}\nfemale,1,1,,unknown,0,0,,,,\nfemale,,1,,3,0,0,,,,\n")
+    run("predict", new, table_path(odd_dir, "saved_model"), output)
+    assert lines_in(output) == ["PassengerId,Survived", "1,1"]
+    assert stored(spark, f"{output}-unscorable").count() == 1
+    with pytest.raises(ValueError, match="not a complete table"):
+        run("predict", new, table_path(odd_dir, "class_sources"), output)
+
+
 def test_training_without_both_labels_fails_and_saves_no_model(spark, tmp_path):
     write_passenger_csv(spark.createDataFrame([], SCHEMAS["passengers"]), f"{tmp_path}/training")
     with pytest.raises(NothingToLearn):

@@ -14,7 +14,8 @@ from tallyfold.operators.ranking import number_in_order
 from tallyfold.operators.sketches import frequent_words, vocabulary_sizes
 from tallyfold.plans.keyword_lines import approx_distinct_keywords, approx_frequent_keywords
 from tallyfold.plans.passenger_profile import approx_numeric_quantiles
-from tests.support import assert_rows, load, spark_settings, tuples
+from tallyfold.session import changed_settings
+from tests.support import assert_rows, load, tuples
 
 
 def keyed_words(data_dir):
@@ -40,7 +41,7 @@ def test_numbering_spans_partitions(spark):
         for number, value in enumerate(sorted((v for k, v in rows if k == key), reverse=True))
     ]
     table = spark.createDataFrame(rows, "key string, value double")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(number_in_order(table, ["key"], [F.desc("value")], "number"), expected)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import BROADCAST_LIMIT_SETTING, attach_lookup
 from tallyfold.plans.catalog import named_queries
-from tests.support import assert_rows, executed_plan, spark_settings, tuples
+from tallyfold.session import changed_settings
+from tests.support import assert_rows, executed_plan, tuples
 
 QUERIES = named_queries()
 
@@ -19,7 +20,7 @@ def plan_of(spark, sample_dir):
     """A query's final plan over tables that, like large ones, have more splits than cores."""
 
     def plan(name):
-        with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
             return executed_plan(QUERIES[name](spark, sample_dir))
 
     return plan
@@ -100,7 +101,7 @@ def test_roc_queries_scan_once_and_accumulate_scores_within_ranges(plan_of, name
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, name):
     expected = tuples(QUERIES[name](spark, odd_dir))
-    with spark_settings(spark, NOTHING_IS_SMALL):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         result = QUERIES[name](spark, odd_dir)
         assert "Broadcast" not in executed_plan(result)
         assert_rows(result, expected)
@@ -114,7 +115,7 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with spark_settings(spark, NOTHING_IS_SMALL | small_skew):
+    with changed_settings(spark, NOTHING_IS_SMALL | small_skew):
         joined = attach_lookup(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined)
         assert joined.where("key IS NULL AND count = 30000").count() == 30_000

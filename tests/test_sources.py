@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tallyfold.session import changed_settings
 from tallyfold.sources.count_files import STRICT_LINE, read_count_files, write_count_files
 from tallyfold.sources.csv_files import MULTILINE_SETTING, read_csv, read_csv_inferred, write_csv
 from tallyfold.sources.jdbc import embedded_database_url, equals_exactly, read_jdbc, write_jdbc
@@ -16,7 +17,7 @@ from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.sqlite import read_sqlite, write_sqlite
 from tallyfold.storage.folders import materialize, scratch_folder, shared_folder
 from tallyfold.storage.versions import Versions
-from tests.support import assert_rows, data_files, executed_plan, spark_settings
+from tests.support import assert_rows, data_files, executed_plan
 
 COUNTS = "class_level string, keyword string, occurrences bigint"
 
@@ -60,7 +61,7 @@ def test_inferred_csv_types_spare_the_text_columns(spark, tmp_path):
 def test_a_csv_file_without_line_breaks_in_fields_can_be_read_in_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,Name\n" + "".join(f'{n},"a,b"\n' for n in range(1000)))
     splits = {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}
-    with spark_settings(spark, splits):
+    with changed_settings(spark, splits):
         rows = read_csv_inferred(spark, str(tmp_path))
         assert rows.rdd.getNumPartitions() > 3
         assert_rows(rows, [(number, "a,b") for number in range(1000)])
@@ -71,7 +72,7 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
     splits = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
-    with spark_settings(spark, splits):
+    with changed_settings(spark, splits):
         numbered = read_numbered_lines(spark, str(tmp_path))
     assert_rows(numbered, [(name, *line) for name in files for line in enumerate(files[name], 1)])
 
@@ -79,7 +80,7 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 def test_sqlite_files_read_back_exactly_and_in_ranges(spark, tmp_path):
     rows = [(n, [None, "", "é\x00'\"", "x" * 900][n % 4], n / 4) for n in range(-50, 450)]
     schema, folder = "id bigint, `odd name` string, amount double", f"{tmp_path}/with space%20"
-    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         write_sqlite(spark.createDataFrame(rows, schema).coalesce(2), folder, "t", 30_000)
     stored = read_sqlite(spark, folder, "t", schema, bytes_per_task=20_000)
     assert 2 < len(data_files(folder)) < stored.rdd.getNumPartitions()
