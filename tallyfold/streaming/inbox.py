@@ -1,6 +1,7 @@
 """A folder in which input files arrive, and the way streams over it are run."""
 
 import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies its session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -51,8 +54,7 @@ class Inbox:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        # A stream copies its session's settings when it starts.
-        with changed_settings(spark, _stream_settings(spark)):
+        with _STARTING, changed_settings(spark, _stream_settings(spark)):
             return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 

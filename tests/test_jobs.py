@@ -22,6 +22,8 @@ from tallyfold.learning.logistic import NothingToLearn
 from tallyfold.plans.keyword_files_sql import DUMP_KEYWORD_LINES_SQL, KEYWORD_REPORTS_END_TO_END_SQL
 from tallyfold.plans.passenger_files import passenger_csv_rejections, training_file_profile
 from tallyfold.plans.passenger_profile_sql import PASSENGER_NULL_PROFILE_SQL
+from tallyfold.plans.powers import query_class_powers
+from tallyfold.plans.powers_sql import QUERY_CLASS_POWERS_SQL
 from tallyfold.plans.revisions_sql import UPSERT_POWER_REVISIONS_SQL
 from tallyfold.sources.jdbc import embedded_database_url, write_jdbc
 from tallyfold.sources.tables import SCHEMAS, read_table, table_path
@@ -84,6 +86,14 @@ def test_powers_of_a_class_come_from_a_database(spark, tmp_path, capsys):
     assert "Hum" in shown and "Shout" not in shown
 
 
+def test_a_repeated_database_load_doubles_no_power(spark, odd_dir, monkeypatch):
+    def load_twice(rows, url, table):
+        write_jdbc(rows.union(rows), url, table)
+
+    monkeypatch.setattr("tallyfold.plans.powers.write_jdbc", load_twice)
+    assert_rows(query_class_powers(spark, odd_dir), run_sql(QUERY_CLASS_POWERS_SQL, odd_dir)[1])
+
+
 def test_malformed_count_lines_are_quarantined_with_their_place(spark, tmp_path):
     (tmp_path / "a.txt").write_text("'Bard_1','total',2\n'torn\n\n'Bard_3', 'x', 1\n")
     run("load-counts", tmp_path / "a.txt", tmp_path / "table", tmp_path / "quarantine")

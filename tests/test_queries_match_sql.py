@@ -5,6 +5,7 @@ import importlib.util
 
 import pytest
 
+from tallyfold.operators.execution import run_concurrently
 from tallyfold.plans.catalog import named_queries
 from tests.support import assert_rows, run_sql
 
@@ -18,21 +19,24 @@ def sql_of(name):
     return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "degenerate_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    columns, expected = run_sql(sql_of(name), data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
-    assert expected or tables in ("degenerate_dir", "empty_dir")
+def test_query_matches_its_sql(spark, name, sample_dir, odd_dir, degenerate_dir, empty_dir):
+    def compare(data_dir):
+        columns, expected = run_sql(sql_of(name), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert result.columns == columns
+        assert_rows(result, expected)
+        assert expected or data_dir in (degenerate_dir, empty_dir)
+
+    run_concurrently(spark, compare, [sample_dir, odd_dir, degenerate_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
 def test_query_keeps_its_columns_on_any_input(spark, name, odd_dir, degenerate_dir, empty_dir):
-    odd, degenerate, empty = (
-        QUERIES[name](spark, data_dir) for data_dir in (odd_dir, degenerate_dir, empty_dir)
-    )
-    assert odd.dtypes == degenerate.dtypes == empty.dtypes
-    assert len(odd.collect()) >= max(len(degenerate.collect()), len(empty.collect()), 1)
+    def shape(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return tuple(result.dtypes), len(result.collect())
+
+    columns, sizes = zip(*run_concurrently(spark, shape, [odd_dir, degenerate_dir, empty_dir]))
+    assert len(set(columns)) == 1
+    assert sizes[0] == max(sizes) > 0
