@@ -1,15 +1,26 @@
-"""How to read a table of keyword lines, in which each non-empty line stands for one power."""
+"""How to read packed keys, and keyword lines, of which each non-empty one stands for a power."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.keyed_lines import decode_key, line_key, line_keywords
+from tallyfold.functions.keyed_lines import decode_match, line_key, line_keywords, match_key
 from tallyfold.operators.execution import compute_once
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """Skip null and empty lines, and add each line's decoded ``classname`` and its ``words``."""
+def decode_keys(
+    rows: DataFrame, key: Column, names: tuple[str, str] = ("classname", "level")
+) -> DataFrame:
+    """Add the class and the level that each row's packed key decodes to, under ``names``."""
+    decoded = dict(zip(names, decode_match(F.col("_match"))))
+    return compute_once(rows.withColumn("_match", match_key(key)), **decoded).drop("_match")
+
+
+def with_words(lines: DataFrame) -> DataFrame:
+    """Skip null and empty lines, and add the ``words`` that follow each line's key."""
     line = F.col("line_text")
-    classname, _ = decode_key(line_key(line))
-    records = lines.where(line != "").withColumn("classname", classname)
-    return compute_once(records, words=line_keywords(line))
+    return compute_once(lines.where(line != ""), words=line_keywords(line))
+
+
+def with_class_and_words(lines: DataFrame) -> DataFrame:
+    """``with_words``, and the ``classname`` and ``level`` of each line's key."""
+    return decode_keys(with_words(lines), line_key(F.col("line_text")))

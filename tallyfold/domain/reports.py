@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.domain.keyword_lines import decode_keys
 from tallyfold.domain.powers import RANGE_KEYWORDS, is_attack_level
-from tallyfold.functions.keyed_lines import decode_key
 from tallyfold.functions.numbers import percent
 from tallyfold.operators.counting import TOTAL, sum_counts
-from tallyfold.operators.execution import compute_once
 from tallyfold.operators.reshaping import pivot_fill, share_of_group
 
 # The classes that each report covers unless the caller names others.
@@ -23,8 +22,7 @@ REPORT_KEYWORDS = (TOTAL, IMPLEMENT, *RANGE_KEYWORDS)
 
 def with_class_and_level(counts: DataFrame) -> DataFrame:
     """Add the ``classname`` and ``level`` that ``class_level`` decodes to."""
-    classname, level = decode_key(F.col("class_level"))
-    return compute_once(counts, classname=classname, level=level)
+    return decode_keys(counts, F.col("class_level"))
 
 
 def attack_counts(counts: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.text import split_words
 
-# The grammar of a key, and the class and level given to a key that does not follow it.
-# The look-behind never changes the match; it keeps the search linear on long runs of letters.
-KEY_PATTERN = r"(?<![A-Za-z'_-])([A-Za-z'_-]+?)_([0-9]+)"
+# The grammar of a key: a run of name characters that ends in an underscore, then digits. Also
+# the class and level given to a key that does not follow it.
+KEY_PATTERN = r"(?<![A-Za-z'_-])[A-Za-z'_-]{2,}+(?<=_)[0-9]++"
 UNKNOWN_CLASS = "dunno"
 UNKNOWN_LEVEL = -1
 
@@ -21,11 +21,16 @@ def encode_key(classname: Column, level: Column) -> Column:
     return F.concat(F.regexp_replace(classname, r"\s", "_"), F.lit("_"), level.cast("string"))
 
 
-def decode_key(key: Column) -> tuple[Column, Column]:
-    """The class and level of a key's leftmost match, with spaces for underscores."""
-    digits = F.regexp_extract(key, KEY_PATTERN, 2)
-    level = F.nullif(digits, F.lit("")).try_cast("int")
-    name = F.replace(F.regexp_extract(key, KEY_PATTERN, 1), F.lit("_"), F.lit(" "))
+def match_key(key: Column) -> Column:
+    """The leftmost stretch of a key that follows the grammar, or empty text if there is none."""
+    return F.regexp_extract(key, KEY_PATTERN, 0)
+
+
+def decode_match(match: Column) -> tuple[Column, Column]:
+    """The class, with spaces for underscores, and the level of what ``match_key`` has found."""
+    digits = F.substring_index(match, "_", -1)
+    level = F.when(match != "", digits.try_cast("int"))
+    name = F.replace(F.left(match, F.length(match) - F.length(digits) - 1), F.lit("_"), F.lit(" "))
     return (
         F.when(level.isNotNull(), name).otherwise(UNKNOWN_CLASS),
         F.coalesce(level, F.lit(UNKNOWN_LEVEL)),

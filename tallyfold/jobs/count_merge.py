@@ -57,4 +57,5 @@ def merge_dump_folder(
     listed = summary_table(spark, zip(names), "file_name string")
     unseen = listed.join(_merged_files(Versions(spark, store)), "file_name", "left_anti")
     is_new = F.col("file_name").isin([row.file_name for row in unseen.take(len(names))])
-    return merge_dumps(read_lines(spark, dumps_path).where(is_new), store, opening_counts)
+    lines = read_lines(spark, dumps_path).select("_metadata.file_name", "line_text")
+    return merge_dumps(lines.where(is_new), store, opening_counts)

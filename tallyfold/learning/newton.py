@@ -136,6 +136,7 @@ def _one_pass(blocks: DataFrame, fits: Sequence[_Fit]) -> list[np.ndarray]:
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
     cells = blocks.mapInArrow(task_sums, "cell bigint, value double")
+    # The number of cells follows from the width of the models, not from the number of rows.
     totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     return np.split(totals["value"].to_numpy(), bounds[1:-1])
 

@@ -15,17 +15,20 @@ MIN_BYTES_PER_TASK = 400_000
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Put idle cores to work on a table whose rows are costly, but that has only a few splits.
+    """Put idle cores to work on a table whose rows are costly, but lie in only a few splits.
 
-    A table with a split for every core, as any large one has, is not shuffled.
+    A large table has splits enough and is never shuffled.
     """
     spark = table.sparkSession
     cores, splits = spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
-    if splits >= cores:
+    if splits > 2 * cores:
         return table
     size = sum(file_size(spark, uri) for uri in table.inputFiles())
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks >= 2 * splits else table
+    if 2 < tasks <= 2 * splits:
+        # One split reads a whole Parquet row group, which can leave the other splits empty.
+        splits = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(tasks) if tasks > 2 * splits else table
 
 
 def compute_once(rows: DataFrame, /, **values: Column) -> DataFrame:

@@ -14,32 +14,26 @@ RANKING_DECIMALS = 9
 def nearest_anchors(counts: DataFrame, key: str, anchors: DataFrame, places: int) -> DataFrame:
     """For each key that is not an anchor, the most similar anchors that share a keyword with it.
 
-    ``counts`` has one row per ``key`` and ``keyword`` with its ``occurrences``; ``anchors`` is a
-    stored table that lists each anchor key once. Returns ``key``, ``anchor``, ``similarity`` and
+    ``counts`` has one row per ``key`` and ``keyword`` with its ``occurrences``, and ``anchors``
+    one row per anchor key. Returns ``key``, that row as the struct ``anchor``, ``similarity`` and
     ``place``. Vectors meet only through shared keywords, so the work is at most the number of
     count rows times the number of anchors.
     """
-    marks = broadcast_if_small(anchors.select(key, F.lit(True).alias("is_anchor")))
-    weights = counts.select(key, "keyword", F.col("occurrences").cast("double").alias("weight"))
-    vectors = materialize(weights.join(marks, key, "left"), "vectors")
-    others = vectors.where(F.col("is_anchor").isNull()).drop("is_anchor")
-    listed = vectors.where("is_anchor").select(
-        F.col(key).alias("anchor"), "keyword", F.col("weight").alias("anchor_weight")
+    vectors = materialize(counts, "vectors")
+    lengths = vectors.groupBy(key).agg(F.sqrt(F.sum(F.pow("occurrences", 2))).alias("length"))
+    marked = lengths.join(anchors.select(key, F.struct("*").alias("anchor")), key, "left")
+    units = vectors.join(broadcast_if_small(materialize(marked, "vector-lengths")), key).select(
+        key, "anchor", "keyword", (F.col("occurrences") / F.col("length")).alias("weight")
+    )
+    listed = units.where(F.isnotnull("anchor")).select(
+        "anchor", "keyword", F.col("weight").alias("anchor_weight")
     )
-
-    def lengths(side: DataFrame, name: str, weight: str) -> DataFrame:
-        squares = F.sum(F.col(weight) * F.col(weight))
-        return side.groupBy(name).agg(F.sqrt(squares).alias(f"{weight}_length"))
-
-    similarity = F.col("dot") / (F.col("weight_length") * F.col("anchor_weight_length"))
-    anchor_lengths = materialize(lengths(listed, "anchor", "anchor_weight"), "anchor-lengths")
     compared = (
-        others.join(broadcast_if_small(listed), "keyword")
+        units.where(F.isnull("anchor"))
+        .drop("anchor")
+        .join(broadcast_if_small(listed), "keyword")
         .groupBy(key, "anchor")
-        .agg(F.sum(F.col("weight") * F.col("anchor_weight")).alias("dot"))
-        .join(broadcast_if_small(anchor_lengths), "anchor")
-        .join(lengths(others, key, "weight"), key)
-        .select(key, "anchor", similarity.alias("similarity"))
+        .agg(F.sum(F.col("weight") * F.col("anchor_weight")).alias("similarity"))
     )
-    order = [F.round("similarity", RANKING_DECIMALS).desc(), F.col("anchor")]
+    order = [F.round("similarity", RANKING_DECIMALS).desc(), F.col("anchor")[key]]
     return top_per_group(compared, [key], order, places)

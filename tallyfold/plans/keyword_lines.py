@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.domain.keyword_lines import line_records
+from tallyfold.domain.keyword_lines import with_class_and_words, with_words
 from tallyfold.operators.cooccurrence import mine_word_sets, pair_lift
 from tallyfold.operators.counting import keyword_coverage
 from tallyfold.operators.joins import broadcast_if_small
@@ -18,12 +18,16 @@ SUGGESTIONS = 3
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_records(read_table(spark, data_dir, "keyword_lines"))
+    return with_words(read_table(spark, data_dir, "keyword_lines"))
+
+
+def _class_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_class_and_words(read_table(spark, data_dir, "keyword_lines"))
 
 
 def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's number of lines and the estimated size of its vocabulary."""
-    sizes = vocabulary_sizes(_records(spark, data_dir), ["classname"], F.col("words"))
+    sizes = vocabulary_sizes(_class_records(spark, data_dir), ["classname"], F.col("words"))
     return sizes.toDF("classname", "line_count", "distinct_keywords")
 
 
@@ -62,7 +66,7 @@ def keyword_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each power source's lines that carry each keyword."""
     class_sources = broadcast_if_small(read_table(spark, data_dir, "class_sources"))
-    records = _records(spark, data_dir).join(class_sources, "classname", "left")
+    records = _class_records(spark, data_dir).join(class_sources, "classname", "left")
     coverage = keyword_coverage(records, ["power_source"], F.col("words"))
     return coverage.toDF("power_source", "keyword", "line_count", "source_lines", "pct")
 
@@ -71,14 +75,15 @@ def nearest_listed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest power sources for each unlisted class, from the listed classes most like it."""
     class_sources = read_table(spark, data_dir, "class_sources")
     counts = (
-        _records(spark, data_dir)
+        _class_records(spark, data_dir)
         .select("classname", F.explode("words").alias("keyword"))
         .groupBy("classname", "keyword")
         .agg(F.count("*").alias("occurrences"))
     )
-    return (
-        nearest_anchors(counts, "classname", class_sources, SUGGESTIONS)
-        .join(broadcast_if_small(class_sources.withColumnRenamed("classname", "anchor")), "anchor")
-        .withColumnRenamed("anchor", "listed_class")
-        .select("classname", "place", "listed_class", "power_source", "similarity")
+    return nearest_anchors(counts, "classname", class_sources, SUGGESTIONS).select(
+        "classname",
+        "place",
+        F.col("anchor.classname").alias("listed_class"),
+        "anchor.power_source",
+        "similarity",
     )

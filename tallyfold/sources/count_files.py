@@ -61,7 +61,7 @@ def read_count_files(
     grammar: str = LENIENT_LINE,
 ) -> DataFrame:
     """Read ``class_level string, keyword string, occurrences bigint`` from count files."""
-    return parse_count_lines(read_lines(spark, path).select("line_text"), keywords, grammar)
+    return parse_count_lines(read_lines(spark, path), keywords, grammar)
 
 
 def write_count_files(counts: DataFrame, path: str, files: int | None = None) -> None:

@@ -8,18 +8,17 @@ from tallyfold.sources.writing import compact_output
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name`` and ``line_text`` from a file or a folder of files."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+    """Read ``line_text`` from a file or a folder of files."""
+    return spark.read.schema("line_text string").text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` with each line's ``line_no``, from 1. Large files are still read in splits."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value"
-    )
-    return number_runs(lines, ["file_path"], F.col("file_block_start"), "position").select(
-        "file_name", (F.col("position") + 1).alias("line_no"), F.col("value").alias("line_text")
+    """Read ``file_name``, ``line_no`` from 1 and ``line_text``, large files still in splits."""
+    lines = read_lines(spark, path).select(
+        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "line_text"
     )
+    numbered = number_runs(lines, ["file_path"], F.col("file_block_start"), "position")
+    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
 def write_lines(lines: DataFrame, path: str, files: int | None = None) -> None:

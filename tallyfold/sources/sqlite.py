@@ -135,5 +135,6 @@ def write_sqlite(
                 yield pa.record_batch({"draft": [_save_draft(database, folder_uri)]})
 
     file_system, path = fs.FileSystem.from_uri(folder_uri)
+    # Only one name per written file comes back from the tasks.
     for (draft,) in rows.mapInArrow(write_files, "draft string").collect():
         file_system.move(f"{path}/{draft}", f"{path}/{draft.removeprefix(DRAFT_PREFIX)}")

@@ -1,5 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
+import itertools
 import math
 from pathlib import Path
 
@@ -27,6 +28,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def every_text(alphabet, longest):
+    """All texts over an alphabet, up to a length."""
+    lengths = range(longest + 1)
+    return ["".join(text) for n in lengths for text in itertools.product(alphabet, repeat=n)]
+
+
 def load(data_dir, table):
     """An input table as a list of dictionaries."""
     return pq.read_table(table_path(data_dir, table)).to_pylist()

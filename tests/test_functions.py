@@ -6,11 +6,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyfold.functions.keyed_lines import decode_key, line_key, line_keywords
+from tallyfold.domain.keyword_lines import decode_keys
+from tallyfold.functions.keyed_lines import line_key, line_keywords
 from tallyfold.functions.numbers import not_in, parse_integer, percent
 from tallyfold.functions.text import normalize_terms, squeeze_whitespace, strip_inline_markup
 from tallyfold.session import changed_settings
-from tests.support import tuples
+from tests.support import every_text, tuples
 
 TEXT = "text"
 
@@ -19,6 +20,11 @@ def evaluate(spark, texts, *expressions):
     return tuples(spark.createDataFrame(zip(texts), f"{TEXT} string").select(*expressions))
 
 
+def decoded(spark, keys):
+    table = spark.createDataFrame(zip(keys), f"{TEXT} string")
+    return tuples(decode_keys(table, F.col(TEXT)).drop(TEXT))
+
+
 def many_texts(alphabet):
     return st.lists(st.text(alphabet, max_size=14), min_size=100, max_size=100)
 
@@ -41,17 +47,17 @@ def test_keys_decode_by_their_leftmost_match(spark):
         "Rod_2147483648": ("dunno", -1),
         "x" * 200_000: ("dunno", -1),
     }
-    assert evaluate(spark, cases, *decode_key(F.col(TEXT))) == list(cases.values())
+    assert decoded(spark, cases) == list(cases.values())
 
 
-@given(keys=many_texts("aZ'_-__09é,"))
-def test_key_decoding_matches_a_plain_search(spark, keys):
+def test_key_decoding_matches_a_plain_search(spark):
+    keys = every_text("aZ'_-09é,", 4) + every_text("a_1é", 7)
     matches = [re.search(r"([A-Za-z'_-]+?)_([0-9]+)", key) for key in keys]
     expected = [
         (m[1].replace("_", " "), int(m[2])) if m and int(m[2]) < 2**31 else ("dunno", -1)
         for m in matches
     ]
-    assert evaluate(spark, keys, *decode_key(F.col(TEXT))) == expected
+    assert decoded(spark, keys) == expected
 
 
 @given(texts=many_texts("aÉΣİ,;  \t\n\x0b\f\r\xa0\x85"))

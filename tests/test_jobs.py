@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, also after reruns and stops, driven by the command line."""
 
+import gzip
 import logging
 import random
 
@@ -25,7 +26,8 @@ from tallyfold.plans.passenger_profile_sql import PASSENGER_NULL_PROFILE_SQL
 from tallyfold.plans.powers import query_class_powers
 from tallyfold.plans.powers_sql import QUERY_CLASS_POWERS_SQL
 from tallyfold.plans.revisions_sql import UPSERT_POWER_REVISIONS_SQL
-from tallyfold.sources.jdbc import embedded_database_url, write_jdbc
+from tallyfold.sources.embedded_database import store_embedded
+from tallyfold.sources.jdbc import write_jdbc
 from tallyfold.sources.tables import SCHEMAS, read_table, table_path
 from tallyfold.storage.versions import Versions
 from tests.made_up_tables import CSV_LINES, HEADER, ODD
@@ -78,10 +80,9 @@ def test_an_unwritable_dump_fails_clearly(spark, odd_dir, tmp_path):
 
 
 def test_powers_of_a_class_come_from_a_database(spark, tmp_path, capsys):
-    url = embedded_database_url(spark, str(tmp_path))
     rows = [("Bard", "Hum", "1"), ("Bard ", "Shout", "3")]
-    write_jdbc(spark.createDataFrame(rows, ["classname", "name", "level"]), url, "Powers")
-    run("class-powers", url, "Bard")
+    powers = spark.createDataFrame(rows, ["classname", "name", "level"])
+    run("class-powers", store_embedded(powers, str(tmp_path), "Powers"), "Bard")
     shown = capsys.readouterr().out
     assert "Hum" in shown and "Shout" not in shown
 
@@ -90,7 +91,7 @@ def test_a_repeated_database_load_doubles_no_power(spark, odd_dir, monkeypatch):
     def load_twice(rows, url, table):
         write_jdbc(rows.union(rows), url, table)
 
-    monkeypatch.setattr("tallyfold.plans.powers.write_jdbc", load_twice)
+    monkeypatch.setattr("tallyfold.sources.embedded_database.write_jdbc", load_twice)
     assert_rows(query_class_powers(spark, odd_dir), run_sql(QUERY_CLASS_POWERS_SQL, odd_dir)[1])
 
 
@@ -112,6 +113,17 @@ def test_each_dump_file_is_merged_once(spark, tmp_path):
     assert sorted(merged) == ["'Bard_1','it''s',2", "'Bard_1','total',12"]
 
 
+def test_merged_dump_files_are_not_opened_again(spark, tmp_path):
+    dump, store = tmp_path / "dumps/first.txt.gz", tmp_path / "store"
+    dump.parent.mkdir()
+    # The second content is deliberately corrupt, so opening the file again would fail.
+    for content in (gzip.compress(b"Bard_1\n"), b"not gzip"):
+        dump.write_bytes(content)
+        run("merge-counts", dump.parent, store)
+    merged = lines_in(f"{Versions(spark, str(store)).current()}/count_files")
+    assert merged == ["'Bard_1','total',1"]
+
+
 def test_revisions_can_be_applied_in_any_batches(spark, odd_dir, tmp_path):
     for batch in shuffled_revision_batches(tmp_path):
         run("upsert", table_path(odd_dir, "powers"), batch, tmp_path / "powers")

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.operators.execution import spread
 from tallyfold.operators.joins import BROADCAST_LIMIT_SETTING, attach_lookup
 from tallyfold.plans.catalog import named_queries
 from tallyfold.session import changed_settings
+from tallyfold.storage.folders import write_table
 from tests.support import assert_rows, executed_plan, tuples
 
 QUERIES = named_queries()
@@ -74,6 +76,19 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<passenger_id:bigint,full_name:string,embarked:string>" in plan
 
 
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def is_spread(rows, files):
+        texts = spark.range(rows, numPartitions=files).withColumn("text", F.sha2(F.hex("id"), 512))
+        table = write_table(texts, f"{tmp_path}/{rows}-{files}")
+        return spread(table) is not table
+
+    assert is_spread(300_000, files=1) == (cores > 2)
+    assert not is_spread(300_000, files=cores)
+    assert not is_spread(100, files=1)
+
+
 def test_top_keywords_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_keywords_per_class"))
 
@@ -84,7 +99,7 @@ def test_roc_queries_scan_once_and_accumulate_scores_within_ranges(plan_of, name
     over_scores = re.findall(r"windowspecdefinition\(([^()]*)score#\d+ DESC", plan)
     assert over_scores and all("range#" in partition for partition in over_scores)
     assert plan.count("FileScan") == 1
-    assert "SinglePartition" not in shuffles(plan)
+    assert "SinglePartition" not in shuffles(plan) and "Join" not in plan
 
 
 @pytest.mark.parametrize(

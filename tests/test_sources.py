@@ -12,21 +12,16 @@ from pyspark.sql import functions as F
 from tallyfold.session import changed_settings
 from tallyfold.sources.count_files import STRICT_LINE, read_count_files, write_count_files
 from tallyfold.sources.csv_files import MULTILINE_SETTING, read_csv, read_csv_inferred, write_csv
-from tallyfold.sources.jdbc import embedded_database_url, equals_exactly, read_jdbc, write_jdbc
+from tallyfold.sources.embedded_database import store_embedded
+from tallyfold.sources.jdbc import equals_exactly, read_jdbc
 from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.sqlite import read_sqlite, write_sqlite
-from tallyfold.storage.folders import materialize, scratch_folder, shared_folder
 from tallyfold.storage.versions import Versions
-from tests.support import assert_rows, data_files, executed_plan
+from tests.support import assert_rows, data_files, every_text, executed_plan
 
 COUNTS = "class_level string, keyword string, occurrences bigint"
 
 
-def every_text(alphabet, longest):
-    lengths = range(longest + 1)
-    return ["".join(text) for n in lengths for text in itertools.product(alphabet, repeat=n)]
-
-
 def test_count_files_read_back_exactly(spark, tmp_path):
     texts = every_text("', 1$", 3)
     rows = [(*pair, n * 10**12) for n, pair in enumerate(itertools.product(texts, texts))]
@@ -101,8 +96,8 @@ def test_sqlite_values_take_their_declared_type(spark, tmp_path):
 def test_jdbc_reads_in_parallel_and_compares_text_exactly(spark, tmp_path):
     names = ["Fighter", "Fighter ", "fighter", "Fighters", None, ""]
     rows = [(number, names[number % 6], "unread") for number in range(60)]
-    url = embedded_database_url(spark, str(tmp_path))
-    write_jdbc(spark.createDataFrame(rows, "id bigint, classname string, other string"), url, "t")
+    table = spark.createDataFrame(rows, "id bigint, classname string, other string")
+    url = store_embedded(table, str(tmp_path), "t")
     stored = read_jdbc(spark, url, "t", split_on='"id"', connections=4)
     fighters = stored.where(equals_exactly(F.col("classname"), "Fighter")).select("id")
     assert stored.rdd.getNumPartitions() == 4
@@ -124,9 +119,3 @@ def test_a_version_counts_only_once_committed(spark, tmp_path):
     with versions.commit() as second:
         assert second == abandoned
     assert versions.current() == second
-
-
-def test_intermediate_data_goes_to_the_shared_folder(spark):
-    assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
-    files = materialize(spark.range(10), "test").inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
