@@ -1,7 +1,7 @@
 """SQLite files, read and written by executors in parallel.
 
-Files on a mounted file system are read in place, in ranges of ``rowid``. SQLite cannot seek in
-a remote store, so a file there is fetched by one task through Arrow's file systems.
+Files on a mounted file system are read in place, in equally wide ranges of ``rowid``. SQLite
+cannot seek in a remote store, so a file there is fetched by one task through Arrow.
 """
 
 import itertools
@@ -122,7 +122,7 @@ def write_sqlite(
     insert = f"INSERT INTO {_identifier(table)} VALUES ({', '.join('?' * len(fields))})"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for serial, first in enumerate(batches):
+        for first in batches:
             with closing(sqlite3.connect(":memory:")) as database:
                 database.execute(create)
                 size = 0

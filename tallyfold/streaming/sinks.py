@@ -34,7 +34,7 @@ class SnapshotSink:
 
 
 class MergingSink:
-    """A large table to which every batch adds only its own rows.
+    """A table to which every batch adds only its own rows.
 
     ``merge`` reduces rows to one per key, and must give the same result whether it sees them
     all at once or in parts, as summing or keeping the latest do. The table is then the merge of

@@ -15,7 +15,7 @@ from tallyfold.sources.csv_files import MULTILINE_SETTING, read_csv, read_csv_in
 from tallyfold.sources.embedded_database import store_embedded
 from tallyfold.sources.jdbc import equals_exactly, read_jdbc
 from tallyfold.sources.lines import read_numbered_lines
-from tallyfold.sources.sqlite import read_sqlite, write_sqlite
+from tallyfold.sources.sqlite import DRAFT_PREFIX, read_sqlite, write_sqlite
 from tallyfold.storage.versions import Versions
 from tests.support import assert_rows, data_files, every_text, executed_plan
 
@@ -93,6 +93,13 @@ def test_sqlite_values_take_their_declared_type(spark, tmp_path):
         read_sqlite(spark, path, "t", "misspelled string").collect()
 
 
+def test_drafts_of_lost_tasks_are_not_read(spark, tmp_path):
+    write_sqlite(spark.range(5, numPartitions=1), str(tmp_path), "t")
+    [written] = data_files(tmp_path)
+    (tmp_path / f"{DRAFT_PREFIX}lost.db").write_bytes(written.read_bytes())
+    assert_rows(read_sqlite(spark, str(tmp_path), "t", "id bigint"), zip(range(5)))
+
+
 def test_jdbc_reads_in_parallel_and_compares_text_exactly(spark, tmp_path):
     names = ["Fighter", "Fighter ", "fighter", "Fighters", None, ""]
     rows = [(number, names[number % 6], "unread") for number in range(60)]
