@@ -6,6 +6,7 @@ a start tag closes nothing; the end of input closes everything. In an element's
 tags become spaces, other tags vanish and entities are decoded.
 """
 
+import re
 import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -61,7 +62,7 @@ class _Document(HTMLParser):
         self._open_counts = Counter()
         self._awaited = [self.spans[selector] for selector in until]
         with suppress(_ReadEnough):
-            self.feed(html)
+            self.feed(_defused(html))
             self.close()
 
     def text(self, span: _Span) -> str:
@@ -106,6 +107,17 @@ class _Document(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _defused(html: str) -> str:
+    """Respell, with the same meaning, two things that would stall or crash the parser.
+
+    It rescans the rest of the input for each ``<`` that no ``>`` follows, and it raises on a
+    character number of thousands of digits, of which eight are just as invalid.
+    """
+    markup, last_close, rest = html.rpartition(">")
+    escaped = markup + last_close + rest.replace("<", "&lt;")
+    return re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", escaped)
+
+
 def _class_tokens(attrs: list[tuple[str, str | None]]) -> list[str]:
     # Splitting bytes separates on ASCII white space only.
     classes = next((value for name, value in attrs if name == "class"), None) or ""

@@ -1,7 +1,7 @@
 """Turn table columns into a feature vector: one-hot categories, then standardised numerics.
 
-MLlib's indexer, one-hot encoder, imputer and scaler take a pass over the data each and refuse
-a column that is constant or wholly missing. Here every column is read once, and the learned
+MLlib's feature stages take a pass over the data each, and its imputer refuses a column that is
+wholly missing. Here one aggregation learns all categories and one all numerics, and the learned
 encoding is applied as plain column expressions.
 """
 

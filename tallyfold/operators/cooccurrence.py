@@ -65,7 +65,7 @@ def pair_lift(records: DataFrame, words: Column) -> DataFrame:
 def mine_word_sets(records: DataFrame, words: Column, min_share: float) -> FPGrowthModel:
     """Find every set of words that at least ``min_share`` of the records hold, by FP-growth."""
     miner = FPGrowth(
-        # MLlib rounds share times records upwards, and in floating point 0.05 * 60 exceeds 3.
+        # MLlib rounds share times records upwards, and in floating point 0.07 * 100 exceeds 7.
         minSupport=min_share * (1 - 1e-14),
         numPartitions=records.sparkSession.sparkContext.defaultParallelism,
     )

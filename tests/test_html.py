@@ -90,6 +90,8 @@ def test_keywords_of_untidy_descriptions(spark):
         ("<p class>x</p>", None),
         (stat("<b>x</b> " * 50_000), " ".join(["x"] * 50_000)),
         ("<i>" * 50_000 + '<p class="powerstat">deep' + "</u>" * 50_000, "deep"),
+        ('<p class="powerstat">cut' + " <a" * 50_000, "cut" + " <a" * 50_000),
+        (stat(f"&#{'9' * 5000};&#{'0' * 5000}65;"), "\ufffda"),
         (None, None),
     ]
     powers = spark.createDataFrame(cases, "description_raw string, expected string")

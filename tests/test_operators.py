@@ -56,10 +56,12 @@ def test_tiles_count_every_pair_once(spark, block_words):
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
-def test_a_set_held_by_exactly_the_minimum_share_is_frequent(spark):
-    records = [["a", "b", "a"]] * 3 + [["c"]] * 2 + [[]] * 55
+@pytest.mark.parametrize(("holders", "size"), [(3, 60), (7, 100)])
+def test_a_set_held_by_exactly_the_minimum_share_is_frequent(spark, holders, size):
+    records = [["a", "b", "a"]] * holders + [["c"]] * (holders - 1)
+    records += [[]] * (size - len(records))
     table = spark.createDataFrame(zip(records), "words array<string>")
-    found = mine_word_sets(table, F.col("words"), 0.05).freqItemsets
+    found = mine_word_sets(table, F.col("words"), holders / size).freqItemsets
     assert_rows(found.select(F.sort_array("items")), [(["a"],), (["b"],), (["a", "b"],)])
 
 
