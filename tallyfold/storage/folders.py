@@ -43,12 +43,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI, which means the same on every machine."""
+    """Create a folder and return its full path."""
     file_system, hadoop_path = _locate(spark, path)
     if not file_system.mkdirs(hadoop_path):
         raise OSError(f"could not create the folder {path}")
-    return file_system.makeQualified(hadoop_path).toString()
+    return full_path(spark, path)
 
 
 def shared_folder(spark: SparkSession) -> str:
