@@ -97,8 +97,9 @@ def _passages(benchmark: DataFrame, item_id: str, fields: Sequence[str], window:
         F.sequence(F.lit(1), last_start, F.lit(WINDOWS_PER_PASSAGE)),
         lambda start: F.array_join(F.slice("words", start, WINDOWS_PER_PASSAGE + window - 1), " "),
     )
+    item = F.col(item_id).cast("string").alias("item")
     return (
-        benchmark.select(F.col(item_id).cast("string").alias("item"), F.explode(texts).alias("text"))
+        benchmark.select(item, F.explode(texts).alias("text"))
         .select("item", words.alias("words"))
         .select("item", F.explode(passages).alias("passage"))
         .where(F.col("passage") != "")

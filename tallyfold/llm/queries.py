@@ -5,21 +5,39 @@ text), ``embeddings`` (vec_id, embedding), ``conversations`` (conv_id, turn, rol
 ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.bpe import with_token_ids
+from tallyfold.llm.capture_index import capture_histories
+from tallyfold.llm.chat import rotate_perspectives
 from tallyfold.llm.decontamination import with_contamination
+from tallyfold.llm.minhash import MinHash
+from tallyfold.llm.near_duplicates import near_duplicate_groups
+from tallyfold.llm.neighbours import nearest_neighbours
+from tallyfold.llm.path_templates import fit_template_tree
+from tallyfold.llm.pii import with_personal_data
+from tallyfold.llm.pii_patterns import PATTERNS
 from tallyfold.llm.quality import fit_quality_model, is_held_out, with_quality
 from tallyfold.llm.rule_ensemble import RuleEnsemble
 from tallyfold.llm.token_counts import with_token_counts
+from tallyfold.llm.url_filter import ALLOW, BLOCK, UrlRule, is_junk_page, with_url_verdict
 from tallyfold.llm.vocabularies import tokenizer_file
+from tallyfold.llm.warc import read_warc, write_warc
 from tallyfold.operators.execution import spread
 from tallyfold.sources.tables import table_path
+from tallyfold.storage.folders import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 1024
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +49,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _listed(spans: str, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(texts, ",")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 13-word windows of benchmark items, and where."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -42,12 +66,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.array_join(
-            F.transform("spans", lambda span: F.concat_ws(":", span.start, span["end"])), ","
-        ).alias("hit_spans"),
+        _listed("spans", "start", "end").alias("hit_spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, IP addresses, cards and phones, and all personal data found in it."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("personal.certain", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    return with_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(_listed("personal.certain", "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("personal.spans", "kind", "start", "end").alias("spans"),
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents that share 80% of their word pairs are linked."""
+    return near_duplicate_groups(_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the longest prefix that fits a context of 1,024."""
     tokenizer = tokenizer_file(COUNTING_TOKENIZER)
@@ -93,3 +135,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality.score",
         F.col("quality.accepted").cast("int").alias("predicted"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all vectors, for each vector whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as seen by each of its speakers, with the spans to learn from."""
+    examples = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+    return examples.withColumn("mask", _listed("mask", "start", "end"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the listed rules, else by how much junk its template holds."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    tree = fit_template_tree(pages, is_junk_page(F.col("html")))
+    judged = with_url_verdict(pages.select("page_id", "url"), tree, URL_RULES)
+    return judged.select("page_id", "judgement.*")
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, read the archives back, and index them by URL and time."""
+    folder = scratch_folder(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return capture_histories(read_warc(spark, folder, payloads=False)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "ordinal",
+        "capture_no",
+    )
