@@ -33,8 +33,8 @@ def brute_force(rows, per_part=512):
 
 @pytest.mark.parametrize("per_part", [512, 7])
 def test_examples_equal_brute_force_with_a_hot_conversation(spark, per_part):
-    rows = [(1, turn // 20, ("ann", "bo", "cy")[turn % 3], f"line {turn % 7}") for turn in range(60)]
-    rows += [(2, at, ("user", "assistant", None)[at % 3], text) for at, text in enumerate(ODD_TEXTS)]
+    rows = [(1, n // 20, ("ann", "bo", "cy")[n % 3], f"line {n % 7}") for n in range(60)]
+    rows += [(2, n, ("user", "assistant", None)[n % 3], text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(1, None, "system", "Be brief."), (1, 99, "dee", "Bye."), (None, 0, "ann", "Hi.")]
     rows += [(3, 0, "system", "Nobody came.")] * 9 + [(4, None, None, None)]
     messages = summary_table(spark, rows, MESSAGES).selectExpr("*", "1 part", "2 speaker", "3 mask")

@@ -73,7 +73,8 @@ def test_each_stage_catches_its_cases_and_keeps_the_rest(spark, corpus_dir, monk
     def expect(stage, texts):
         assert outputs[stage].dtypes == read_corpus_table(spark, corpus_dir, "documents").dtypes
         sizes = {text: len(text) for _, text in texts if text is not None}
-        assert_rows(outputs[stage], [(key, text, sizes.get(text), *CLASHING) for key, text in texts])
+        expected = [(key, text, sizes.get(text), *CLASHING) for key, text in texts]
+        assert_rows(outputs[stage], expected)
 
     kept = CLEAN | PLANTED | {None: prose("nameless", 70)}
     expect("quality", [*kept.items(), (3, CLEAN[3])])
@@ -83,13 +84,14 @@ def test_each_stage_catches_its_cases_and_keeps_the_rest(spark, corpus_dir, monk
     expect("decontamination", kept.items())
     kept[203] = kept[203].replace("jo@mail.example.com", "[EMAIL]")
     expect("personal_data", kept.items())
-    digests = [(key, hashlib.sha256((text or "").encode()).hexdigest()) for key, text in kept.items()]
+    digests = [(key, hashlib.sha256((kept[key] or "").encode()).hexdigest()) for key in kept]
     assert_rows(encoded.select("doc_id", "decoded_sha256"), digests)
 
 
 def test_empty_tables_pass_through(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(table_path(tmp_path, name))
+        empty = read_corpus_table(spark, corpus_dir, name).limit(0)
+        empty.write.parquet(table_path(tmp_path, name))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
 
 

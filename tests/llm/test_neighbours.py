@@ -34,11 +34,12 @@ def recall(found, vectors, queries):
     assert answers.keys() == set(queries)
     assert all(len(own) == 10 and own == sorted(set(own)) for own in answers.values())
     pairs = {(query, other) for query, own in answers.items() for _, other in own}
-    return np.mean([(query, other) in pairs for query, _, other, _ in brute_force(vectors, queries)])
+    truth = brute_force(vectors, queries)
+    return np.mean([(query, other) in pairs for query, _, other, _ in truth])
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    expected = [[(-1) ** (row & column).bit_count() / 4 for column in range(16)] for row in range(16)]
+    expected = [[(-1) ** (i & j).bit_count() / 4 for j in range(16)] for i in range(16)]
     assert hadamard(np.eye(16)) == pytest.approx(np.array(expected))
 
 

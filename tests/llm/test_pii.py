@@ -119,7 +119,7 @@ def test_texts_are_redacted_and_look_alikes_stay(spark):
         "or jo [at] example [dot] com instead": "or [MAILBOX] instead",
         "call (415) 555-0134 now\n+1 (415) 555-0134": "call [TELEPHONE] now\n[PHONE]",
         "seen 10.20.30.41 4111111111111111 there": "seen [IP] [ACCOUNT] there",
-        'set token = "3fa9c1d27be04f6a8c5d91e2b7a60c4d8e1f2a3b" here': 'set token = "[SECRET]" here',
+        'set token = "3fa9c1d27be04f6a8c5d91e2b7a60c4d8e1f2a3b" now': 'set token = "[SECRET]" now',
         "Dr. Imra Velk lives at 42 Harbor Street today": "Dr. [PERSON] lives at [STREET] today",
         "Version 2.0 of 2024-03-15 had 4111111111111112 rows on 10.2.999.1": None,
     }

@@ -18,7 +18,8 @@ LABELLED = "url string, bad boolean"
 def brute_force(url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    on_host = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}"))
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, rule and rule.host + rule.path, rule.verdict if rule else "allow"
 
@@ -27,7 +28,8 @@ def brute_force(url):
 def tree(spark):
     rows = []
     for n, slug in enumerate(every_text("xyz", 4)[1:61]):
-        rows += [(f"http://a.test/{part}/{slug}", n % 30 == 0) for part in ("news", "sport", "arts")]
+        for part in ("news", "sport", "arts"):
+            rows.append((f"http://a.test/{part}/{slug}", n % 30 == 0))
         rows += [(f"http://a.test/{part}/{n}.html", True) for part in ("ads", "promo")]
         rows += [(f"http://b.test/{slug}/print", True), (f"http://b.test/{slug}/read", False)]
         rows += [(f"http://c.test/{part}/{n}", n % 2 == 0) for part in ("en", "fr")]

@@ -42,7 +42,7 @@ def archive(spark, tmp_path_factory):
     # The record header within a page and the header line within a URL are made up for the test.
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", *["<p>hot"] * 60, *map(str, range(60))]
     urls = ["http://a.test/hot"] * 3 + [None, "http://é.test/ \r\nPage-ID: 7", "http://b.test/?z&a"]
-    rows = [(-at, urls[at % 6], html, NOON.replace(day=at % 5 + 1)) for at, html in enumerate(htmls)]
+    rows = [(-n, urls[n % 6], html, NOON.replace(day=n % 5 + 1)) for n, html in enumerate(htmls)]
     rows += [rows[3], (None, None, "x", None)]
     folder = tmp_path_factory.mktemp("odd place%")
     pages = summary_table(spark, rows, PAGES).selectExpr("*", "1 sha1", "2 original")
@@ -59,16 +59,18 @@ def test_the_loser_tree_merges_any_runs(runs):
 def test_pages_round_trip_and_archives_of_lost_tasks_stay_unread(spark, archive):
     folder, rows = archive
     shutil.copy(next(folder.glob("*.warc.gz")), folder / "part-lost.warc.gz")
-    records = read_warc(spark, str(folder)).withColumn("at", F.unix_seconds("captured_at")).collect()
+    records = read_warc(spark, str(folder))
+    records = records.withColumn("at", F.unix_seconds("captured_at")).collect()
     facts = Counter(tuple(record[name] for name in FACTS) for record in records)
     assert facts == Counter(brute_force((row[0], row[2]) for row in rows))
-    pages = {page_id: (html or "", seen.timestamp() if seen else 0) for page_id, _, html, seen in rows}
+    pages = {key: (html or "", seen.timestamp() if seen else 0) for key, _, html, seen in rows}
     record_ids, references = set(), set()
     for record in records:
         html, seconds = pages[record.page_id]
         assert record.at == seconds
         assert record.payload == (html.encode() if record.refers_to is None else None)
-        data = gzip.decompress((folder / record.file).read_bytes()[record.offset :][: record.length])
+        content = (folder / record.file).read_bytes()
+        data = gzip.decompress(content[record.offset :][: record.length])
         header, _, block = data.partition(b"\r\n\r\n")
         assert header.startswith(b"WARC/1.1\r\n") and block.endswith(b"\r\n\r\n")
         assert header.endswith(b"Content-Length: %d" % (len(block) - 4))
