@@ -2,56 +2,76 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What Hadoop raises for a file that another process is replacing.
+_WHILE_REPLACED = ("ChecksumException", "EOFException", "FileNotFoundException")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's objects for a path's file system and for the path itself."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named by an encoded URI as in ``DataFrame.inputFiles``."""
-    file_system, hadoop_path = _locate(spark, unquote(uri))
+    file_system, hadoop_path = locate(spark, unquote(uri))
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers ignore."""
-    file_system, hadoop_path = _locate(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.create(hadoop_path).close()
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is not there or is just being replaced."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.isDirectory(hadoop_path.getParent()) or not file_system.exists(hadoop_path):
+        return None
+    try:
+        with closing(file_system.open(hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _WHILE_REPLACED:
+            raise
+        return None
 
 
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, which means the same on every machine."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full path."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     if not file_system.mkdirs(hadoop_path):
         raise OSError(f"could not create the folder {path}")
     return full_path(spark, path)
@@ -75,7 +95,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder in the shared one. It lasts until the application ends."""
     folder = make_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    file_system, made_here = _locate(spark, folder)
+    file_system, made_here = locate(spark, folder)
     file_system.deleteOnExit(made_here)
     return folder
 

@@ -1,27 +1,35 @@
 """Outputs that are replaced all at once, by writing each state to a new numbered folder."""
 
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyfold.storage.folders import exists, list_names, touch
+from tallyfold.storage.folders import exists, list_names, locate, read_note, write_note
 
 COMMIT_MARKER = "_COMMITTED"
+LATEST_NOTE = "_LATEST"
+KEPT_VERSIONS_SETTING = "spark.tallyfold.keptVersions"
+DEFAULT_KEPT_VERSIONS = 100
 
 
-@dataclass(frozen=True)
 class Versions:
     """The numbered folders under ``path``, for one writer at a time.
 
     A version counts once its marker is there, which is written last. A job that stops halfway
     therefore leaves the earlier version current, and its rerun writes the same number again.
-    Nothing is renamed, so this also holds on object stores, and old versions are never removed.
+    Nothing is renamed, so this also holds on object stores.
+
+    A writer that runs on, as a stream's does, removes the versions that it made itself once they
+    are more than ``spare`` beyond the number to keep. Those of earlier runs are never removed.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, spare: int = 0):
+        self.spark, self.path = spark, path
+        kept = int(spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
+        self._kept = max(kept, 1) + spare
+        self._made_here: deque[str] = deque()
 
     def folder(self, number: int) -> str:
         """Where a version lies."""
@@ -32,7 +40,14 @@ class Versions:
         return exists(self.spark, f"{self.folder(number)}/{COMMIT_MARKER}")
 
     def latest_number(self) -> int:
-        """The number of the current version, or -1 if there is none."""
+        """The number of the current version, or -1 if there is none.
+
+        A note names each version just before its marker is written. The folder is only listed if
+        that note is missing or torn, or its writer stopped before the marker.
+        """
+        noted, _, end = (read_note(self.spark, f"{self.path}/{LATEST_NOTE}") or "").rpartition("\n")
+        if noted.isdecimal() and not end and self.is_committed(int(noted)):
+            return int(noted)
         numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]
         return next(filter(self.is_committed, sorted(numbers, reverse=True)), -1)
 
@@ -51,6 +66,14 @@ class Versions:
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Give the folder of a new version to write to, and commit it if the block succeeds."""
-        folder = self.folder(self.latest_number() + 1 if number is None else number)
+        number = self.latest_number() + 1 if number is None else number
+        folder = self.folder(number)
+        is_new = not exists(self.spark, folder)
         yield folder
-        touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        write_note(self.spark, f"{self.path}/{LATEST_NOTE}", f"{number}\n")
+        write_note(self.spark, f"{folder}/{COMMIT_MARKER}", "")
+        if is_new:
+            self._made_here.append(folder)
+        while len(self._made_here) > self._kept:
+            file_system, superseded = locate(self.spark, self._made_here.popleft())
+            file_system.delete(superseded, True)

@@ -54,7 +54,7 @@ class MergingSink:
         self._schema = schema
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
-        self._batches = Versions(spark, f"{path}/batches")
+        self._batches = Versions(spark, f"{path}/batches", spare=batches_per_snapshot)
         self._snapshots = Versions(spark, f"{path}/snapshots")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
