@@ -87,4 +87,5 @@ def lines_in(folder):
 def executed_plan(frame):
     """Run a DataFrame and return its final physical plan."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.partition("\n+- == Initial Plan ==")[0]

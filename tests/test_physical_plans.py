@@ -29,7 +29,13 @@ def plan_of(spark, sample_dir):
 
 
 def shuffles(plan):
-    return re.findall(r"- Exchange (\w+)", plan)
+    """The kind of each exchange that ran. A subquery also prints those of its initial plan."""
+    return re.findall(r"ShuffleQueryStage \d+\s[ :]*\+- Exchange (\w+)", plan)
+
+
+def test_every_shuffle_of_a_plan_is_counted(spark):
+    twice = spark.range(99).groupBy(F.col("id") % 7).count().groupBy("count").count()
+    assert shuffles(executed_plan(twice)) == ["hashpartitioning"] * 2
 
 
 @pytest.mark.parametrize(
@@ -51,7 +57,7 @@ def shuffles(plan):
     ],
 )
 def test_number_of_shuffles(plan_of, name, expected):
-    assert len(set(shuffles(plan_of(name)))) == expected
+    assert len(shuffles(plan_of(name))) == expected
 
 
 @pytest.mark.parametrize(
@@ -111,6 +117,8 @@ def test_roc_queries_scan_once_and_accumulate_scores_within_ranges(plan_of, name
         "keyword_pair_lift",
         "keyword_rate_by_source",
         "nearest_listed_classes",
+        "passenger_feature_vectors",
+        "predict_with_saved_model",
         "upsert_power_revisions",
     ],
 )
