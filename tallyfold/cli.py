@@ -7,17 +7,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.domain.passengers import SURVIVAL_FEATURES
-from tallyfold.domain.reports import REPORT_KEYWORDS, all_reports
+from tallyfold.domain.powers import UTILITY_LEVELS
+from tallyfold.domain.reports import ReportSettings, keyword_contrast
 from tallyfold.jobs import count_merge, keyword_files, passenger_files, revisions, survival
+from tallyfold.jobs.catalogue import (
+    CATALOGUE_TABLE,
+    import_catalogue,
+    list_class_powers,
+    read_catalogue,
+)
+from tallyfold.jobs.classifier import train_classifier
+from tallyfold.learning.feature_spec import Category, FeatureSpec, GroupFill
+from tallyfold.learning.logistic import CONVERGED, QUICK
+from tallyfold.learning.penalty import PENALTY_GRID, Penalty
 from tallyfold.learning.term_model import TermModel
 from tallyfold.plans.catalog import named_queries
 from tallyfold.session import build_session
-from tallyfold.sources.count_files import read_count_files
+from tallyfold.sources.count_files import EITHER_LINE, read_count_files
 from tallyfold.sources.jdbc import equals_exactly, read_jdbc
 from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.tables import SCHEMAS
@@ -37,6 +49,21 @@ STREAMS = {
     "daily-accuracy": start_daily_accuracy,
 }
 
+
+def _penalty(text: str) -> Penalty:
+    return Penalty(*map(float, text.split(":")))
+
+
+def _group_fill(text: str) -> GroupFill:
+    column, keys = text.split(":")
+    return GroupFill(column, tuple(keys.split(",")))
+
+
+def _features(categories: Sequence[str], numerics: Sequence[str], fills: Sequence) -> FeatureSpec:
+    learned = (Category(column, keep_other=True) for column in categories)
+    return FeatureSpec(tuple(learned), tuple(numerics), tuple(fills))
+
+
 # How to parse the arguments that are not plain paths.
 ARGUMENTS = {
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "%(choices)s"},
@@ -46,6 +73,14 @@ ARGUMENTS = {
     "opening_counts": {"help": "count files that an empty store starts from"},
     "split_on": {"help": "an indexed integer column whose ranges are read in parallel"},
     "poll": {"help": "keep running and look for new files this often, such as '1 minute'"},
+    "database": {"help": "a JDBC URL, or the path of SQLite files"},
+    "jdbc_class": {"help": "the Java class that serves the JDBC URL, if Java cannot tell"},
+    "multi_line": {"action": "store_true", "help": "let quoted CSV fields hold line breaks"},
+    "roc": {"nargs": "?", "help": "write the validation ROC curve there"},
+    "grid": {"nargs": "+", "type": _penalty, "metavar": "REG[:L1_RATIO]"},
+    "fills": {"nargs": "+", "type": _group_fill, "metavar": "COLUMN:KEY[,KEY]"},
+    "converge": {"action": "store_true", "help": "fit to convergence, not for ten iterations"},
+    "exclude_levels": {"nargs": "*", "type": int},
 }
 
 
@@ -63,20 +98,30 @@ def run_query(spark: SparkSession, query: str, tables: str, save_to: str | None
 
 def class_powers(
     spark: SparkSession,
-    jdbc_url: str,
+    database: str,
     classname: str,
     split_on: str | None = None,
+    jdbc_class: str | None = None,
     save_to: str | None = None,
 ) -> None:
     """List the powers of one class from a catalogue database."""
-    powers = read_jdbc(spark, jdbc_url, keyword_files.CATALOGUE_TABLE, split_on)
-    chosen = powers.where(equals_exactly(F.col("classname"), classname))
-    _deliver(chosen.select("classname", "name", "level"), save_to)
+    if database.startswith("jdbc:"):
+        options = {"driver": jdbc_class} if jdbc_class else {}
+        powers = read_jdbc(spark, database, CATALOGUE_TABLE, split_on, **options)
+        chosen = powers.where(equals_exactly(F.col("classname"), classname))
+        _deliver(chosen.select("classname", "name", "level"), save_to)
+    else:
+        _deliver(list_class_powers(spark, database, classname), save_to)
+
+
+def import_powers(spark: SparkSession, catalogue: str, table: str) -> None:
+    """Copy a SQLite catalogue into a table, and show its schema with figures of the copy."""
+    _deliver(import_catalogue(spark, catalogue, table))
 
 
 def dump(spark: SparkSession, catalogue: str, lines: str, files: int | None = None) -> None:
     """Dump a SQLite catalogue to keyword line files."""
-    keyword_files.dump_lines(keyword_files.read_catalogue(spark, catalogue), lines, files)
+    keyword_files.dump_lines(read_catalogue(spark, catalogue), lines, files)
 
 
 def count(spark: SparkSession, lines: str, counts: str, files: int | None = None) -> None:
@@ -84,16 +129,32 @@ def count(spark: SparkSession, lines: str, counts: str, files: int | None = None
     keyword_files.count_line_files(spark, lines, counts, files)
 
 
-def report(spark: SparkSession, counts: str, sources: str, save_to: str | None = None) -> None:
+def report(
+    spark: SparkSession, counts: str, sources: str, save_to: str | None = None, **settings
+) -> None:
     """Make the three class reports from count files and a table of class sources."""
-    counted = read_count_files(spark, counts, REPORT_KEYWORDS)
-    _deliver(all_reports(counted, spark.read.parquet(sources)), save_to)
+    class_sources, chosen = spark.read.parquet(sources), ReportSettings(**settings)
+    _deliver(keyword_files.report_count_files(counts, class_sources, chosen), save_to)
 
 
-def analyse(spark: SparkSession, catalogue: str, sources: str, output: str) -> None:
+def analyse(spark: SparkSession, catalogue: str, sources: str, output: str, **settings) -> None:
     """Dump a SQLite catalogue, count its keywords and make the reports, into one folder."""
-    powers = keyword_files.read_catalogue(spark, catalogue)
-    _deliver(keyword_files.analyse_keywords(powers, spark.read.parquet(sources), output).reports)
+    inputs = read_catalogue(spark, catalogue), spark.read.parquet(sources)
+    _deliver(keyword_files.analyse_keywords(*inputs, output, ReportSettings(**settings)).reports)
+
+
+def contrast(
+    spark: SparkSession,
+    counts: str,
+    sources: str,
+    classes: Sequence[str] = (),
+    keywords: Sequence[str] = (),
+    exclude_levels: Sequence[int] = UTILITY_LEVELS,
+    save_to: str | None = None,
+) -> None:
+    """Compare the keywords of classes with their power source's; by default all of both."""
+    inputs = read_count_files(spark, counts, grammar=EITHER_LINE), spark.read.parquet(sources)
+    _deliver(keyword_contrast(*inputs, classes or None, keywords or None, exclude_levels), save_to)
 
 
 def load_counts(spark: SparkSession, counts: str, table: str, quarantine: str) -> None:
@@ -130,9 +191,51 @@ def export(spark: SparkSession, table: str, csv: str, files: int | None = None)
     passenger_files.export_passengers(passengers, csv, files)
 
 
-def train(spark: SparkSession, training_csv: str, model: str, roc: str) -> None:
-    """Tune, evaluate and save a survival classifier."""
-    _deliver(survival.train(spark, training_csv, model, roc).report)
+def train(
+    spark: SparkSession,
+    training_csv: str,
+    model: str,
+    roc: str | None = None,
+    categories: Sequence[str] = (),
+    numerics: Sequence[str] = (),
+    fills: Sequence[GroupFill] = (),
+    grid: Sequence[Penalty] = PENALTY_GRID,
+    multi_line: bool = False,
+) -> None:
+    """Tune, evaluate and save a survival classifier, by default on the standard features."""
+    spec = _features(categories, numerics, fills)
+    spec = spec if spec.columns else replace(SURVIVAL_FEATURES, fills=spec.fills)
+    paths = training_csv, model, roc
+    _deliver(survival.train(spark, *paths, spec=spec, grid=grid, multi_line=multi_line).report)
+
+
+def backtest(spark: SparkSession, csv: str, model: str, output: str) -> None:
+    """Score labelled passenger CSV files with a stored model, and grade it per file."""
+    _deliver(survival.backtest(read_numbered_lines(spark, csv), model, output))
+
+
+def train_table(
+    spark: SparkSession,
+    table: str,
+    row_id: str,
+    label: str,
+    model: str,
+    roc: str | None = None,
+    categories: Sequence[str] = (),
+    numerics: Sequence[str] = (),
+    fills: Sequence[GroupFill] = (),
+    grid: Sequence[Penalty] = PENALTY_GRID,
+    converge: bool = False,
+) -> None:
+    """Tune, evaluate and save a classifier for any table with an integer id and a 0/1 label."""
+    what = spark.read.parquet(table), _features(categories, numerics, fills), label, row_id
+    effort = CONVERGED if converge else QUICK
+    _deliver(train_classifier(*what, model, roc, grid=grid, effort=effort).report)
+
+
+def score_table(spark: SparkSession, table: str, model: str, save_to: str | None = None) -> None:
+    """Append a saved classifier's margin, probability and prediction to every row of a table."""
+    _deliver(TermModel.load(spark, model).score(spark.read.parquet(table)), save_to)
 
 
 def run_stream(
@@ -153,10 +256,12 @@ def predict_stream(
 COMMANDS: tuple[Callable, ...] = (
     run_query,
     class_powers,
+    import_powers,
     dump,
     count,
     report,
     analyse,
+    contrast,
     load_counts,
     merge_counts,
     upsert,
@@ -166,13 +271,32 @@ COMMANDS: tuple[Callable, ...] = (
     train,
     survival.predict,
     survival.train_and_predict,
+    backtest,
+    train_table,
+    score_table,
     run_stream,
     predict_stream,
 )
 
 
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    details = ARGUMENTS.get(parameter.name, {})
+    if parameter.kind is parameter.VAR_KEYWORD:
+        for setting in inspect.signature(ReportSettings).parameters.values():
+            _add_parameter(parser, setting)
+    elif parameter.default is parameter.empty or details.get("nargs") == "?":
+        parser.add_argument(parameter.name, **details)
+    else:
+        listed = {"nargs": "+"} if isinstance(parameter.default, tuple) else {}
+        option = "--" + parameter.name.replace("_", "-")
+        parser.add_argument(option, default=parameter.default, **(listed | details))
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function. Its parameters are arguments, or options if they can be None."""
+    """One subcommand per function. Its parameters are arguments, or options if they have defaults.
+
+    A function that takes further keywords is given the report settings.
+    """
     parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -183,9 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         _session, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            option = "--" + parameter.name.replace("_", "-")
-            flag = option if parameter.default is None else parameter.name
-            subparser.add_argument(flag, **ARGUMENTS.get(parameter.name, {}))
+            _add_parameter(subparser, parameter)
     return parser
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import finite, not_in
 from tallyfold.functions.text import trim_whitespace
-from tallyfold.learning.features import Category, FeatureSpec
+from tallyfold.learning.feature_spec import Category, FeatureSpec
 from tallyfold.learning.logistic import NothingToLearn, require_both_labels
 from tallyfold.learning.splits import TRAIN, side_of
 from tallyfold.operators.joins import attach_lookup
@@ -104,3 +104,8 @@ def title_of(full_name: Column) -> Column:
     """The lower-cased title of a name such as ``Surname, Title. Given``, or null."""
     title = F.regexp_extract(full_name, r"\A[^,]*+,([^.]*+)\.", 1)
     return F.nullif(F.lower(trim_whitespace(title)), F.lit(""))
+
+
+def with_title(passengers: DataFrame) -> DataFrame:
+    """Add ``title``, which a model may use as a category."""
+    return passengers.withColumn("title", title_of(F.col("full_name")))

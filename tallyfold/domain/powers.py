@@ -32,9 +32,9 @@ def parsed_level() -> Column:
     return parse_integer(F.col("level_raw"), padded=True)
 
 
-def is_attack_level() -> Column:
+def is_attack_level(exclude_levels: Sequence[int] = UTILITY_LEVELS) -> Column:
     """Whether ``level`` is not one of the utility levels."""
-    return not_in(F.col("level"), UTILITY_LEVELS)
+    return not_in(F.col("level"), exclude_levels)
 
 
 def with_valid_level(powers: DataFrame) -> DataFrame:
@@ -69,15 +69,21 @@ def count_power_keywords(powers: DataFrame, more_keys: Sequence[str] = ()) -> Da
     return keyword_counts(with_keywords(with_valid_level(powers)), keys, keyword_list())
 
 
+def dump_key() -> Column:
+    """The key of a power's keyword line, null if it lacks a class or a valid level."""
+    return encode_key(F.col("classname"), parsed_level())
+
+
 def keyed_lines(powers: DataFrame) -> DataFrame:
-    """Each power's keyword line as ``line_text``, null if it lacks a class or a valid level.
+    """Each power's keyword line as ``line_text``. Without a key it is null, and no HTML is parsed.
 
     The line format drops one leading space of the keyword text and keeps a trailing one.
     """
     terms = F.regexp_replace(normalize_terms(F.col("block")), r"\A ", "")
-    key = encode_key(F.col("classname"), parsed_level())
-    line = format_keyed_line(key, squeeze_whitespace(terms, trim=False))
-    return with_keyword_block(powers).select("power_id", line.alias("line_text"))
+    line = format_keyed_line(F.col("key"), squeeze_whitespace(terms, trim=False))
+    keyed = powers.withColumn("key", dump_key())
+    keyed = keyed.withColumn(DESCRIPTION, F.when(F.isnotnull("key"), F.col(DESCRIPTION)))
+    return with_keyword_block(keyed).select("power_id", line.alias("line_text"))
 
 
 def stat_paragraphs(powers: DataFrame) -> DataFrame:

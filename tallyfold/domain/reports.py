@@ -1,15 +1,18 @@
 """Reports on attack powers from counts (``class_level``, ``keyword``, ``occurrences``)."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.domain.keyword_lines import decode_keys
-from tallyfold.domain.powers import RANGE_KEYWORDS, is_attack_level
+from tallyfold.domain.powers import RANGE_KEYWORDS, UTILITY_LEVELS, is_attack_level
 from tallyfold.functions.numbers import percent
 from tallyfold.operators.counting import TOTAL, sum_counts
+from tallyfold.operators.joins import attach_lookup
 from tallyfold.operators.reshaping import pivot_fill, share_of_group
+from tallyfold.storage.folders import materialize
 
 # The classes that each report covers unless the caller names others.
 CORE_CLASSES = ("Fighter", "Cleric", "Rogue", "Wizard", "Ranger", "Paladin", "Warlock", "Warlord")
@@ -17,7 +20,22 @@ DEFENDER_CLASSES = ("Fighter", "Warden", "Swordmage", "Battlemind", "Paladin")
 IMPLEMENT_CLASSES = ("Swordmage", "Avenger", "Bard", "Paladin", "Druid")
 
 IMPLEMENT = "implement"
-REPORT_KEYWORDS = (TOTAL, IMPLEMENT, *RANGE_KEYWORDS)
+
+
+class ReportSettings(NamedTuple):
+    """The levels that the three reports leave out, and the classes and keywords they cover."""
+
+    exclude_levels: Sequence[int] = UTILITY_LEVELS
+    ranked_classes: Sequence[str] = CORE_CLASSES
+    mix_classes: Sequence[str] = DEFENDER_CLASSES
+    mix_keywords: Sequence[str] = RANGE_KEYWORDS
+    rate_classes: Sequence[str] = IMPLEMENT_CLASSES
+    rate_keyword: str = IMPLEMENT
+
+    @property
+    def keywords(self) -> list[str]:
+        """Every keyword that some report needs."""
+        return [TOTAL, self.rate_keyword, *self.mix_keywords]
 
 
 def with_class_and_level(counts: DataFrame) -> DataFrame:
@@ -25,24 +43,27 @@ def with_class_and_level(counts: DataFrame) -> DataFrame:
     return decode_keys(counts, F.col("class_level"))
 
 
-def attack_counts(counts: DataFrame) -> DataFrame:
+def attack_counts(counts: DataFrame, exclude_levels: Sequence[int] = UTILITY_LEVELS) -> DataFrame:
     """Decode the keys and drop the utility levels."""
-    return with_class_and_level(counts).where(is_attack_level())
+    return with_class_and_level(counts).where(is_attack_level(exclude_levels))
 
 
-def attack_totals(counts: DataFrame) -> DataFrame:
+def attack_totals(counts: DataFrame, exclude_levels: Sequence[int] = UTILITY_LEVELS) -> DataFrame:
     """Sum each class's keyword counts over the attack levels."""
-    return sum_counts(attack_counts(counts), ["classname", "keyword"])
+    return sum_counts(attack_counts(counts, exclude_levels), ["classname", "keyword"])
 
 
 def class_ranking(
-    counts: DataFrame, class_sources: DataFrame, classes: Sequence[str] = CORE_CLASSES
+    counts: DataFrame,
+    class_sources: DataFrame,
+    classes: Sequence[str] = CORE_CLASSES,
+    exclude_levels: Sequence[int] = UTILITY_LEVELS,
 ) -> DataFrame:
     """The classes in order of their number of attack powers, each with its power source."""
     order = [F.desc("attack_powers"), F.asc("classname")]
     chosen = F.col("classname").isin(*classes)
     return (
-        attack_totals(counts)
+        attack_totals(counts, exclude_levels)
         .where(chosen & (F.col("keyword") == TOTAL))
         .join(class_sources.where(chosen), "classname", "left")
         .select("classname", "power_source", F.col("occurrences").alias("attack_powers"))
@@ -58,17 +79,22 @@ def keyword_mix(
     counts: DataFrame,
     classes: Sequence[str] = DEFENDER_CLASSES,
     keywords: Sequence[str] = RANGE_KEYWORDS,
+    exclude_levels: Sequence[int] = UTILITY_LEVELS,
 ) -> DataFrame:
     """Each keyword's percentage of a class's attack occurrences of the chosen keywords."""
     chosen = F.col("classname").isin(*classes) & F.col("keyword").isin(*keywords)
-    return share_of_group(attack_totals(counts).where(chosen), ["classname"], F.col("occurrences"))
+    totals = attack_totals(counts, exclude_levels).where(chosen)
+    return share_of_group(totals, ["classname"], F.col("occurrences"))
 
 
 def keyword_rate_by_level(
-    counts: DataFrame, classes: Sequence[str] = IMPLEMENT_CLASSES, keyword: str = IMPLEMENT
+    counts: DataFrame,
+    classes: Sequence[str] = IMPLEMENT_CLASSES,
+    keyword: str = IMPLEMENT,
+    exclude_levels: Sequence[int] = UTILITY_LEVELS,
 ) -> DataFrame:
     """A keyword's occurrences per hundred powers, for each class in order of attack level."""
-    chosen = attack_counts(counts).where(F.col("classname").isin(*classes))
+    chosen = attack_counts(counts, exclude_levels).where(F.col("classname").isin(*classes))
     index = ["classname", "level"]
     hits, total = f"{keyword}_count", f"{TOTAL}_count"
     return (
@@ -79,7 +105,46 @@ def keyword_rate_by_level(
     )
 
 
-def all_reports(counts: DataFrame, class_sources: DataFrame) -> DataFrame:
+def keyword_contrast(
+    counts: DataFrame,
+    class_sources: DataFrame,
+    classes: Sequence[str] | None = None,
+    keywords: Sequence[str] | None = None,
+    exclude_levels: Sequence[int] = UTILITY_LEVELS,
+) -> DataFrame:
+    """How much more or less each class uses a keyword than its power source's classes do.
+
+    ``expected`` is the class's part, by its number of powers, of all their occurrences. Classes
+    without powers or a source are left out, and so are those not in ``classes``, also as peers.
+    """
+    if classes is not None:
+        class_sources = class_sources.where(F.col("classname").isin(*classes))
+    totals = attack_totals(counts, exclude_levels).join(class_sources, "classname")
+    totals = materialize(totals.where(F.col("occurrences") > 0), "class-totals")
+    keyword = F.col("keyword")
+    chosen = totals.where(~keyword.isin(TOTAL, "") if keywords is None else keyword.isin(*keywords))
+    part = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("power_source"))
+    parts = totals.where(keyword == TOTAL).select("classname", "power_source", part.alias("part"))
+    chosen = chosen.join(parts, "classname", "semi")
+    pooled = chosen.groupBy("power_source", "keyword").agg(F.sum("occurrences").alias("pooled"))
+    own, expected = F.coalesce("occurrences", F.lit(0)), F.col("pooled") * F.col("part")
+    keys = ["classname", "keyword", "power_source"]
+    return (
+        attach_lookup(pooled, parts, ["power_source"], "inner")
+        .join(chosen, keys, "left")
+        .select(
+            *keys,
+            own.alias("occurrences"),
+            (F.col("pooled") - own).alias("peer_occurrences"),
+            expected.alias("expected"),
+            (own / expected).alias("ratio"),
+        )
+    )
+
+
+def all_reports(
+    counts: DataFrame, class_sources: DataFrame, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """The three standard reports stacked as ``report``, ``classname``, ``detail``, ``amount``."""
 
     def stackable(name: str, report: DataFrame, detail: str, amount: str, pct: Column) -> DataFrame:
@@ -91,10 +156,16 @@ def all_reports(counts: DataFrame, class_sources: DataFrame) -> DataFrame:
             pct.cast("double").alias("pct"),
         )
 
-    ranking = class_ranking(counts, class_sources)
-    rate = keyword_rate_by_level(counts)
+    levels, ranked, mixed, mix_keywords, rated, rate_keyword = settings
+    # The counts are reduced to what the reports cover once, before the three branch off.
+    covered = attack_counts(counts, levels).where(F.col("classname").isin(*ranked, *mixed, *rated))
+    counts = materialize(sum_counts(covered, ["class_level", "keyword"]), "report-counts")
+    ranking = class_ranking(counts, class_sources, ranked, levels)
+    mix = keyword_mix(counts, mixed, mix_keywords, levels)
+    rate = keyword_rate_by_level(counts, rated, rate_keyword, levels)
+    pct = F.col("pct")
     return (
         stackable("ranking", ranking, "power_source", "attack_powers", F.lit(None))
-        .union(stackable("range_mix", keyword_mix(counts), "keyword", "occurrences", F.col("pct")))
-        .union(stackable("implement_rate", rate, "level", "implement_count", F.col("pct")))
+        .union(stackable("range_mix", mix, "keyword", "occurrences", pct))
+        .union(stackable(f"{rate_keyword}_rate", rate, "level", f"`{rate_keyword}_count`", pct))
     )

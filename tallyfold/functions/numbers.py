@@ -19,6 +19,11 @@ def parse_integer(text: Column, data_type: str = "int", padded: bool = False) ->
     return F.when(text.rlike(rf"\A{padding}{INTEGER}{padding}\z"), text.try_cast(data_type))
 
 
+def parse_whole_number(text: Column, data_type: str = "int") -> Column:
+    """A padded integer that may have a fraction of zeros, as ``3.0`` does but ``2.9`` does not."""
+    return parse_integer(F.regexp_replace(text, r"\.0*+\s*+\z", ""), data_type, padded=True)
+
+
 def is_decimal(text: Column) -> Column:
     """Whether text is an integer with optional fraction and exponent; ``NaN`` or ``1d`` is not."""
     return text.rlike(rf"\A{DECIMAL}\z")

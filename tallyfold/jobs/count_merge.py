@@ -4,6 +4,8 @@ A version of the store holds the consolidated count files and the names of all d
 are in them. The two are committed together, so neither a rerun nor a stop can add a file twice.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.sources.count_files import write_count_files
 from tallyfold.sources.lines import read_lines
 from tallyfold.sources.tables import summary_table
-from tallyfold.storage.folders import list_names, write_table
+from tallyfold.storage.folders import materialize, write_table
 from tallyfold.storage.versions import Versions
 
 KEYS = ("class_level", "keyword")
+FILES_PER_VERSION = 50_000
 
 
 def _merged_files(versions: Versions) -> DataFrame:
@@ -50,12 +53,24 @@ def merge_dumps(lines: DataFrame, store: str, opening_counts: DataFrame | None =
 
 
 def merge_dump_folder(
-    spark: SparkSession, dumps_path: str, store: str, opening_counts: DataFrame | None = None
+    spark: SparkSession,
+    dumps_path: str,
+    store: str,
+    opening_counts: DataFrame | None = None,
+    files_per_version: int = FILES_PER_VERSION,
 ) -> DataFrame:
-    """``merge_dumps`` over a growing folder of dump files, opening only the new ones."""
-    names = list_names(spark, dumps_path)
-    listed = summary_table(spark, zip(names), "file_name string")
+    """``merge_dumps`` over a growing folder of dump files, opening only the new ones.
+
+    A long backlog is merged in several versions, of which the last is returned.
+    """
+    listed = spark.read.format("binaryFile").load(dumps_path).select("_metadata.file_name", "path")
     unseen = listed.join(_merged_files(Versions(spark, store)), "file_name", "left_anti")
-    is_new = F.col("file_name").isin([row.file_name for row in unseen.take(len(names))])
-    lines = read_lines(spark, dumps_path).select("_metadata.file_name", "line_text")
-    return merge_dumps(lines.where(is_new), store, opening_counts)
+    # Readers take paths for patterns, so the characters that have a meaning there are escaped.
+    literal = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
+    backlog = materialize(unseen.select(literal), "new-dumps")
+    rounds = max(math.ceil(backlog.count() / files_per_version), 1)
+    for number in range(rounds):
+        share = backlog.where(F.pmod(F.xxhash64("path"), F.lit(rounds)) == number)
+        lines = read_lines(spark, [row.path for row in share.collect()])
+        merged = merge_dumps(lines.select("_metadata.file_name", "*"), store, opening_counts)
+    return merged

@@ -9,13 +9,14 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.domain.powers import DESCRIPTION, keyed_lines
-from tallyfold.domain.reports import REPORT_KEYWORDS, all_reports, with_class_and_level
+from tallyfold.domain.powers import dump_key, keyed_lines
+from tallyfold.domain.reports import ReportSettings, all_reports, with_class_and_level
 from tallyfold.operators.counting import count_keyed_lines
 from tallyfold.sources.count_files import (
+    EITHER_LINE,
     STRICT_LINE,
     is_count_line,
     parse_count_lines,
@@ -23,62 +24,53 @@ from tallyfold.sources.count_files import (
     write_count_files,
 )
 from tallyfold.sources.lines import read_lines, write_lines
-from tallyfold.sources.sqlite import read_sqlite, write_sqlite
 from tallyfold.sources.writing import set_aside
 from tallyfold.storage.folders import materialize, write_table
 
 log = logging.getLogger(__name__)
 
-# The catalogue database's table of powers, and our names for the columns that the dump reads.
-CATALOGUE_TABLE = "Powers"
-CATALOGUE_SCHEMA = "id bigint, classname string, level string, descriptionRaw string"
-CATALOGUE_NAMES = {
-    "id": "power_id",
-    "classname": "classname",
-    "level": "level_raw",
-    "descriptionRaw": DESCRIPTION,
-}
+
+class Tally(NamedTuple):
+    """What became of the powers in a dump."""
+
+    read: int
+    skipped: int
+    kept: int
 
 
 class Dump(NamedTuple):
     """The dumped ``power_id`` and ``line_text``, and what became of the powers."""
 
     lines: DataFrame
-    read: int
-    skipped: int
-    kept: int
+    tally: Tally
 
 
 class Analysis(NamedTuple):
-    """The stored reports, and the dump that they stem from."""
+    """The stored reports, and what became of the powers that they stem from."""
 
     reports: DataFrame
-    dump: Dump
+    tally: Tally
 
 
-def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """Read powers from a SQLite catalogue file, or from a folder of them."""
-    stored = read_sqlite(spark, path, CATALOGUE_TABLE, CATALOGUE_SCHEMA)
-    return stored.withColumnsRenamed(CATALOGUE_NAMES)
+def _write_dump(extracted: DataFrame, lines_path: str, files: int | None = None) -> None:
+    try:
+        write_lines(extracted, lines_path, files)
+    except (Py4JJavaError, PySparkException) as error:
+        raise OSError(f"could not write the keyword lines to {lines_path}") from error
 
 
-def write_catalogue(powers: DataFrame, folder: str) -> None:
-    """Write powers as SQLite catalogue files into an empty folder."""
-    columns = [F.col(ours).alias(theirs) for theirs, ours in CATALOGUE_NAMES.items()]
-    write_sqlite(powers.select(columns), folder, CATALOGUE_TABLE)
+def _tally(powers: DataFrame, null_if_skipped: Column) -> Tally:
+    read, kept = powers.agg(F.count("*"), F.count(null_if_skipped)).first()
+    log.info("powers: %d read, %d skipped, %d kept", read, read - kept, kept)
+    return Tally(read, read - kept, kept)
 
 
 def dump_lines(powers: DataFrame, lines_path: str, files: int | None = None) -> Dump:
     """Write one keyword line per power, skipping powers without a class or a valid level."""
     extracted = materialize(keyed_lines(powers), "keyword-lines")
     lines = extracted.where(F.isnotnull("line_text"))
-    try:
-        write_lines(lines, lines_path, files)
-    except (Py4JJavaError, PySparkException) as error:
-        raise OSError(f"could not write the keyword lines to {lines_path}") from error
-    read, kept = extracted.agg(F.count("*"), F.count("line_text")).first()
-    log.info("powers: %d read, %d skipped, %d kept", read, read - kept, kept)
-    return Dump(lines, read, read - kept, kept)
+    _write_dump(lines, lines_path, files)
+    return Dump(lines, _tally(extracted, F.col("line_text")))
 
 
 def count_line_files(
@@ -97,11 +89,25 @@ def load_counts(lines: DataFrame, quarantine_path: str) -> DataFrame:
     )
 
 
-def analyse_keywords(powers: DataFrame, class_sources: DataFrame, output: str) -> Analysis:
+def report_count_files(
+    counts_path: str, class_sources: DataFrame, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
+    """The three reports from count files, whether this library or another tool wrote them."""
+    spark = class_sources.sparkSession
+    counts = read_count_files(spark, counts_path, settings.keywords, EITHER_LINE)
+    return all_reports(counts, class_sources, settings)
+
+
+def analyse_keywords(
+    powers: DataFrame,
+    class_sources: DataFrame,
+    output: str,
+    settings: ReportSettings = ReportSettings(),
+) -> Analysis:
     """Run all three stages into the folders ``lines``, ``counts`` and ``reports`` of ``output``."""
-    spark = powers.sparkSession
     lines_path, counts_path = f"{output}/lines", f"{output}/counts"
-    dump = dump_lines(powers, lines_path)
-    count_line_files(spark, lines_path, counts_path)
-    counts = read_count_files(spark, counts_path, REPORT_KEYWORDS, STRICT_LINE)
-    return Analysis(write_table(all_reports(counts, class_sources), f"{output}/reports"), dump)
+    _write_dump(keyed_lines(powers.where(dump_key().isNotNull())), lines_path)
+    tally = _tally(powers, dump_key())
+    count_line_files(powers.sparkSession, lines_path, counts_path)
+    reports = report_count_files(counts_path, class_sources, settings)
+    return Analysis(write_table(reports, f"{output}/reports"), tally)

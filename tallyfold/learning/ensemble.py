@@ -7,7 +7,8 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tallyfold.learning.features import FeatureEncoder, FeatureEncoderModel, FeatureSpec
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.features import Encoding, learn_encoding
 from tallyfold.learning.logistic import fit_classifier, logistic_regression, require_both_labels
 from tallyfold.learning.penalty import Penalty
 from tallyfold.learning.term_model import TermModel
@@ -19,9 +20,9 @@ BLEND_PENALTY = Penalty(reg=0.001)
 
 
 def _member_probabilities(
-    rows: DataFrame, encoder: FeatureEncoderModel, members: dict[str, Model]
+    rows: DataFrame, encoding: Encoding, members: dict[str, Model]
 ) -> DataFrame:
-    scored = encoder.transform(rows)
+    scored = encoding.vectors(rows)
     for name, member in members.items():
         chance = vector_to_array("probability")[1].alias(name)
         scored = member.transform(scored).select(*scored.columns, chance)
@@ -32,13 +33,14 @@ def _member_probabilities(
 class Ensemble:
     """Fitted members that share one feature encoding, and the regression that blends them."""
 
-    encoder: FeatureEncoderModel
+    encoding: Encoding
     members: dict[str, Model]
     blend: TermModel
 
     def score(self, rows: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Append each member's probability under its name, then the blend's scores."""
-        return self.blend.score(_member_probabilities(rows, self.encoder, self.members), prediction)
+        chances = _member_probabilities(rows, self.encoding, self.members)
+        return self.blend.score(chances, prediction)
 
 
 def fit_ensemble(
@@ -56,13 +58,13 @@ def fit_ensemble(
         "forest": RandomForestClassifier(labelCol=label, numTrees=20, maxDepth=6, seed=SEED),
         "boosted": GBTClassifier(labelCol=label, maxIter=8, maxDepth=3, stepSize=0.3, seed=SEED),
     }
-    encoder = FeatureEncoder(spec).fit(train)
-    with cached(encoder.transform(train).select("features", label)) as examples:
+    encoding = learn_encoding(train, spec)
+    with cached(encoding.vectors(train, label)) as examples:
         fitted = run_concurrently(
             train.sparkSession, lambda estimator: estimator.fit(examples), estimators.values()
         )
     members = dict(zip(estimators, fitted))
-    chances = _member_probabilities(validation, encoder, members).select(*members, label)
+    chances = _member_probabilities(validation, encoding, members).select(*members, label)
     with cached(chances):
         blend = fit_classifier(chances, FeatureSpec(numerics=tuple(members)), label, BLEND_PENALTY)
-    return Ensemble(encoder, members, TermModel.from_pipeline(blend))
+    return Ensemble(encoding, members, TermModel.from_pipeline(blend))

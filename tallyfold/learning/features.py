@@ -1,66 +1,35 @@
-"""Turn table columns into a feature vector: one-hot categories, then standardised numerics.
+"""Turn table columns into a sparse feature vector: one-hot categories, then standardised numerics.
 
-MLlib's feature stages take a pass over the data each, and its imputer refuses a column that is
-wholly missing. Here one aggregation learns all categories and one all numerics, and the learned
-encoding is applied as plain column expressions.
+The slots of learned categories are a table that is joined to the rows, so a column may have any
+number of values and the plan does not grow with them. One aggregation learns all categories and
+one all numerics, for any number of overlapping samples at once.
 """
 
-import json
 import math
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import finite
-from tallyfold.operators.profiling import sample_sd, value_counts
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.vectors import FEATURES, sparse_vector, store_vectors
+from tallyfold.operators.joins import broadcast_if_small, look_up, row_bytes
+from tallyfold.operators.profiling import sample_sd
+from tallyfold.sources.tables import summary_table
+from tallyfold.storage.folders import materialize
 
-MAX_LEARNED_SLOTS = 1_000
 # Standardised values closer to 0 than this are rounding noise.
 ZERO_BELOW = 1e-9
+SAMPLE = "_sample"
+SLOTS_SCHEMA = "term string, slot int"
+MEANS_SCHEMA = "term string, center double"
 
 
-@dataclass(frozen=True)
-class Category:
-    """A column with one slot per value, compared as text.
-
-    ``values`` fixes the slots; left at None, they are learned, most frequent first and ties by
-    code point. ``keep_other`` adds a last slot for null and unlisted values.
-    """
-
-    column: str
-    values: tuple[str, ...] | None = None
-    keep_other: bool = False
-
-    def text(self) -> Column:
-        """The column as the text that is compared with the values."""
-        return F.col(self.column).cast("string")
-
-    def is_listed(self) -> Column:
-        """Whether a row's value has a slot of its own."""
-        return F.coalesce(self.text().isin(*self.values), F.lit(False))
-
-    def term(self, value: str | None) -> str:
-        """The name of a value's slot or, for None, of the slot for other values."""
-        return f"{self.column}_other" if value is None else f"{self.column}={value}"
-
-    def terms(self) -> list[str]:
-        """The names of the slots, in order."""
-        other = [None] if self.keep_other else []
-        return [self.term(value) for value in [*self.values, *other]]
-
-    def slots(self) -> list[Column]:
-        """The value of each slot, 0 or 1."""
-        other = [~self.is_listed()] if self.keep_other else []
-        return [test.cast("double") for test in [*map(self.text().eqNullSafe, self.values), *other]]
-
-
-@dataclass(frozen=True)
-class Scale:
+class Scale(NamedTuple):
     """A numeric column's mean, and its sample standard deviation once gaps hold that mean."""
 
     column: str
@@ -76,108 +45,156 @@ class Scale:
 
 
 @dataclass(frozen=True)
-class FeatureSpec:
-    """Which columns make up the feature vector, in order."""
-
-    categories: tuple[Category, ...] = ()
-    numerics: tuple[str, ...] = ()
+class Encoding:
+    """A feature specification together with everything learned for it from ``rows`` rows.
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of all input columns."""
-        return [*(category.column for category in self.categories), *self.numerics]
+    ``starts`` holds the first slot of each category and then that of the numerics. ``slots`` has
+    the ``term`` and ``slot`` of each learned value, and ``means`` the ``term`` and ``center`` of
+    each group that fills gaps.
+    """
 
+    spec: FeatureSpec
+    rows: int
+    starts: Sequence[int]
+    scales: Sequence[Scale]
+    slots: DataFrame
+    means: DataFrame
 
-@dataclass(frozen=True)
-class Encoding:
-    """A feature specification together with everything learned for it."""
-
-    categories: tuple[Category, ...]
-    scales: tuple[Scale, ...]
-
-    def terms(self) -> list[str]:
-        """The name of every slot, in vector order."""
-        indicators = [term for category in self.categories for term in category.terms()]
-        return [*indicators, *(scale.column for scale in self.scales)]
-
-    def array(self) -> Column:
-        """The feature vector as an array of doubles."""
-        indicators = [slot for category in self.categories for slot in category.slots()]
-        return F.array(*indicators, *(scale.standardized() for scale in self.scales))
-
-    def covers(self) -> Column:
-        """Whether each of a row's categories has a slot to set."""
-        covered = F.lit(True)
-        for category in self.categories:
-            if not category.keep_other:
-                covered &= category.is_listed()
-        return covered
-
-
-def _learn_categories(rows: DataFrame, categories: tuple[Category, ...]) -> tuple[Category, ...]:
-    open_columns = [category.column for category in categories if category.values is None]
-    if not open_columns:
-        return categories
-    counts = value_counts(rows, open_columns).where(F.col("category").isNotNull())
-    ranked = counts.orderBy(F.desc("frequency"), "category").take(MAX_LEARNED_SLOTS + 1)
-    if len(ranked) > MAX_LEARNED_SLOTS:
-        raise ValueError(f"{open_columns} have over {MAX_LEARNED_SLOTS} values to one-hot encode")
-    learned = {
-        column: tuple(row.category for row in ranked if row.column_name == column)
-        for column in open_columns
-    }
-    return tuple(replace(each, values=learned.get(each.column, each.values)) for each in categories)
-
-
-def _learn_scales(rows: DataFrame, columns: tuple[str, ...]) -> tuple[Scale, ...]:
-    if not columns:
-        return ()
+    @property
+    def width(self) -> int:
+        """The number of slots."""
+        return self.starts[-1] + len(self.scales)
+
+    def terms(self) -> DataFrame:
+        """Every slot's ``term`` and ``slot``, and the ``center`` and ``spread`` of its input."""
+        numerics = enumerate(self.scales, self.starts[-1])
+        listed = [(column, slot, mean, sd) for slot, (column, mean, sd) in numerics]
+        for category, start, end in zip(self.spec.categories, self.starts, self.starts[1:]):
+            for slot, value in enumerate(category.values or (), start):
+                listed.append((category.term(value), slot, 0.0, 1.0))
+            if category.keep_other:
+                listed.append((category.term(None), end - 1, 0.0, 1.0))
+        schema = f"{SLOTS_SCHEMA}, center double, spread double"
+        learned = self.slots.select("*", F.lit(0.0), F.lit(1.0))
+        return summary_table(self.slots.sparkSession, listed, schema).union(learned)
+
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as a struct with the ``indices`` and ``values`` of a row's set slots.
+
+        A category without a slot for the row's value sets none. Filled columns are replaced.
+        """
+        encoded = rows
+        for fill in self.spec.fills:
+            overall = self.means.where(F.col("term") == fill.overall_term).agg(F.max("center"))
+            encoded = fill.apply(encoded, fill.own_term(), self.means, overall.scalar())
+        slots = []
+        for category, start, end in zip(self.spec.categories, self.starts, self.starts[1:]):
+            if category.values is None:
+                encoded = look_up(encoded, category.own_term(), self.slots, f"_slot{len(slots)}")
+                own = F.col(f"_slot{len(slots)}")
+            else:
+                values = F.lit(list(category.values)).cast("array<string>")
+                own = F.nullif(F.array_position(values, category.text()), F.lit(0)) + start - 1
+            slots.append(F.coalesce(own, F.lit(end - 1)) if category.keep_other else own)
+        indices = F.array_compact(F.array(*slots, *map(F.lit, range(self.starts[-1], self.width))))
+        ones = F.array_repeat(F.lit(1.0), F.size("_indices") - len(self.scales))
+        values = F.concat(ones, F.array(*(scale.standardized() for scale in self.scales)))
+        vector = sparse_vector(self.width, F.col("_indices"), values).alias(FEATURES)
+        return encoded.withColumn("_indices", indices).select(*rows.columns, vector)
+
+    def vectors(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """A stored table of some columns, or else all, and ``features`` as an MLlib vector."""
+        return store_vectors(self.with_entries(rows).select(*(kept or rows.columns), FEATURES))
+
+
+def _fill_by_groups(sampled: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows with their gaps filled from their own sample, and each sample's means."""
+    means = summary_table(sampled.sparkSession, [], f"{SAMPLE} int, {MEANS_SCHEMA}")
+    for fill in spec.fills:
+        term = F.explode(F.array(fill.own_term(), F.lit(fill.overall_term))).alias("term")
+        groups = sampled.select(SAMPLE, fill.column, term).groupBy(SAMPLE, "term")
+        center = F.avg(finite(F.col(fill.column))).alias("center")
+        own = materialize(groups.agg(center).dropna(), "group-means")
+        overall = own.where(F.col("term") == fill.overall_term).select(SAMPLE, "center")
+        overall = overall.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+        keyed = broadcast_if_small(own.select(F.concat_ws(" ", SAMPLE, "term"), "center"))
+        key = F.concat_ws(" ", SAMPLE, fill.own_term())
+        sampled = fill.apply(sampled, key, keyed, overall[F.col(SAMPLE)])
+        means = means.union(own)
+    return sampled, broadcast_if_small(means) if spec.fills else means
+
+
+def _learn_scales(sampled: DataFrame, columns: Sequence[str], samples: int) -> list[tuple]:
+    """Each sample's number of rows and its scales."""
     values = [finite(F.col(column)) for column in columns]
     moments = (F.struct(F.count(value), F.avg(value), sample_sd(value)) for value in values)
-    all_rows, *per_column = rows.agg(F.count("*"), *moments).first()
-    scales = []
-    for column, (present, mean, sd) in zip(columns, per_column):
-        # Filling gaps with the mean adds rows but no squared deviation.
-        filled_sd = sd * math.sqrt((present - 1) / (all_rows - 1)) if sd else 0.0
-        scales.append(Scale(column, mean or 0.0, filled_sd))
-    return tuple(scales)
+    learned = [(0, [Scale(column, 0.0, 0.0) for column in columns])] * samples
+    for sample, rows, *per_column in sampled.groupBy(SAMPLE).agg(F.count("*"), *moments).collect():
+        scales = []
+        for column, (present, mean, sd) in zip(columns, per_column):
+            # Filling gaps with the mean adds rows but no squared deviation.
+            filled_sd = sd * math.sqrt((present - 1) / (rows - 1)) if sd else 0.0
+            scales.append(Scale(column, mean or 0.0, filled_sd))
+        learned[sample] = rows, scales
+    return learned
+
+
+def _rank_values(sampled: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Store the values to be learned in slot order, numbered by ``serial`` within each ``run``."""
+    terms = [F.lit(None) if c.values is not None else c.own_term() for c in spec.categories]
+    values = sampled.select(SAMPLE, F.posexplode(F.array(*terms)).alias("category", "term"))
+    counts = values.dropna().groupBy(*values.columns).count()
+    ordered = counts.orderBy(SAMPLE, "category", F.desc("count"), "term").drop("count")
+    stamps = {"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(stamps), "categories")
+
+
+def _learn_slots(sampled: DataFrame, spec: FeatureSpec, samples: int) -> list[tuple]:
+    """Each sample's first slots per category, and its table of learned slots.
+
+    Only the length of each sorted run comes back from the tasks, never the values.
+    """
+    spark, keys = sampled.sparkSession, [SAMPLE, "category", "run"]
+    runs = []
+    if any(category.values is None for category in spec.categories):
+        ranked = _rank_values(sampled, spec)
+        extent = F.count("*"), F.min("serial"), F.sum(row_bytes("term", "serial"))
+        runs = sorted(ranked.groupBy(*keys).agg(*extent).collect())
+    learned = []
+    for sample in range(samples):
+        own = [run[1:] for run in runs if run[0] == sample]
+        widths = [len(category.values or ()) + category.keep_other for category in spec.categories]
+        for category, _, length, *_ in own:
+            widths[category] += length
+        starts = list(accumulate(widths, initial=0))
+        shifts, following = [], starts.copy()
+        for category, run, length, first_serial, _ in own:
+            shifts.append((sample, category, run, following[category] - first_serial))
+            following[category] += length
+        slots = summary_table(spark, [], SLOTS_SCHEMA)
+        if shifts:
+            schema = f"{SAMPLE} int, category int, run int, shift long"
+            shifted = ranked.join(summary_table(spark, shifts, schema), keys)
+            slots = shifted.selectExpr("term", "int(serial + shift) slot")
+        learned.append((starts, broadcast_if_small(slots, sum(run[-1] for run in own))))
+    return learned
+
+
+def learn_encodings(
+    rows: DataFrame, spec: FeatureSpec, samples: Sequence[Column]
+) -> list[Encoding]:
+    """Learn one encoding per condition, each from just the rows that meet it, in shared passes."""
+    memberships = F.array(*(F.when(test, number) for number, test in enumerate(samples)))
+    sampled = rows.withColumn(SAMPLE, F.explode(memberships)).where(F.isnotnull(SAMPLE))
+    sampled, means = _fill_by_groups(sampled, spec)
+    numerics = _learn_scales(sampled, spec.numerics, len(samples))
+    categories = _learn_slots(sampled, spec, len(samples))
+    return [
+        Encoding(spec, size, starts, scales, slots, means.where(F.col(SAMPLE) == at).drop(SAMPLE))
+        for at, ((size, scales), (starts, slots)) in enumerate(zip(numerics, categories))
+    ]
 
 
 def learn_encoding(rows: DataFrame, spec: FeatureSpec) -> Encoding:
     """Learn category slots, means and standard deviations from the given rows alone."""
-    return Encoding(_learn_categories(rows, spec.categories), _learn_scales(rows, spec.numerics))
-
-
-class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """An MLlib stage that appends ``features`` and is saved and loaded like any other."""
-
-    def __init__(self, encoding: Encoding | None = None):
-        super().__init__()
-        self.statistics = Param(self, "statistics", "the learned encoding as JSON")
-        if encoding is not None:
-            self.set(self.statistics, json.dumps(asdict(encoding)))
-
-    def encoding(self) -> Encoding:
-        """What this stage has learned."""
-        saved = json.loads(self.getOrDefault(self.statistics))
-        return Encoding(
-            tuple(
-                Category(each["column"], tuple(each["values"]), each["keep_other"])
-                for each in saved["categories"]
-            ),
-            tuple(Scale(**each) for each in saved["scales"]),
-        )
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.encoding().array()))
-
-
-class FeatureEncoder(Estimator):
-    """``learn_encoding`` as the first stage of an MLlib pipeline."""
-
-    def __init__(self, spec: FeatureSpec):
-        super().__init__()
-        self.spec = spec
-
-    def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        return FeatureEncoderModel(learn_encoding(dataset, self.spec))
+    return learn_encodings(rows, spec, [F.lit(True)])[0]

@@ -1,18 +1,30 @@
-"""Binary logistic regression over encoded features."""
+"""Binary logistic regression by MLlib, over encoded features."""
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.features import FeatureEncoder, FeatureSpec, learn_encoding
-from tallyfold.learning.newton import Examples, fit_together
+from tallyfold.learning.encoder_stage import FeatureEncoder
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.features import learn_encoding
+from tallyfold.learning.last_digits import settle
 from tallyfold.learning.penalty import NO_PENALTY, Penalty
 from tallyfold.learning.term_model import TermModel
 
-QUICK_ITERATIONS = 10
-CONVERGENCE_ITERATIONS = 50
-CONVERGENCE_TOLERANCE = 1e-6
+
+class Effort(NamedTuple):
+    """The solver stops after so many iterations, or once its progress is below the tolerance."""
+
+    iterations: int
+    tolerance: float = 1e-6
+
+
+QUICK = Effort(10)
+CONVERGED = Effort(1_000, 1e-12)
 
 
 class NothingToLearn(ValueError):
@@ -26,13 +38,14 @@ def require_both_labels(rows: DataFrame, label: str) -> None:
 
 
 def logistic_regression(
-    label: str, penalty: Penalty = NO_PENALTY, iterations: int = QUICK_ITERATIONS
+    label: str, penalty: Penalty = NO_PENALTY, effort: Effort = QUICK
 ) -> LogisticRegression:
     """An MLlib estimator over the column ``features``."""
     return LogisticRegression(
         family="binomial",
         labelCol=label,
-        maxIter=iterations,
+        maxIter=effort.iterations,
+        tol=effort.tolerance,
         regParam=penalty.reg,
         elasticNetParam=penalty.l1_ratio,
     )
@@ -42,7 +55,9 @@ def fit_classifier(
     rows: DataFrame, spec: FeatureSpec, label: str, penalty: Penalty = NO_PENALTY
 ) -> PipelineModel:
     """Learn the features, and a regression of at most ten iterations, as one MLlib pipeline."""
-    return Pipeline(stages=[FeatureEncoder(spec), logistic_regression(label, penalty)]).fit(rows)
+    inputs = {label, *spec.columns, *(key for fill in spec.fills for key in fill.keys)}
+    stages = [FeatureEncoder(spec), logistic_regression(label, penalty)]
+    return Pipeline(stages=stages).fit(rows.select(*sorted(inputs)))
 
 
 def loss_history(pipeline: PipelineModel) -> list[float]:
@@ -55,6 +70,9 @@ def fit_to_convergence(
 ) -> TermModel:
     """Learn the features and the model that minimises the penalised mean log loss."""
     require_both_labels(rows, label)
-    examples = Examples(rows, learn_encoding(rows, spec), label)
-    [[weights]] = fit_together([examples], [penalty], CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE)
-    return TermModel.from_weights(examples.encoding, weights[0], weights[1:])
+    encoding = learn_encoding(rows, spec)
+    examples = encoding.vectors(rows, label)
+    fitted = logistic_regression(label, penalty, CONVERGED).fit(examples)
+    weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    weights = settle(examples, label, penalty, weights)
+    return TermModel.from_weights(encoding, weights[-1], weights[:-1])

@@ -1,8 +1,8 @@
 """Choose a penalty by cross-validation.
 
 MLlib's ``CrossValidator`` learns the features, fits a model and sorts the held-out scores once
-per setting and fold, and only reports averages. Here features are learned once per fold, all
-models share their passes over the data, and one job evaluates them all.
+per setting and fold, and only reports averages. Here two passes learn the features of every fold,
+each fold's vectors are stored once, the fits run concurrently, and one job evaluates them all.
 """
 
 import functools
@@ -14,16 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.features import FeatureSpec, learn_encoding
-from tallyfold.learning.logistic import QUICK_ITERATIONS
-from tallyfold.learning.newton import Examples, fit_together, margins
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.features import Encoding, learn_encodings
+from tallyfold.learning.logistic import QUICK, Effort, logistic_regression
 from tallyfold.learning.penalty import NO_PENALTY, PENALTY_GRID, Penalty
 from tallyfold.learning.roc import roc_auc
 from tallyfold.learning.splits import FOLDS, fold_of
-from tallyfold.operators.execution import cached, run_concurrently
-
-# Weights this close to their optimum rank passengers as the optimum does.
-TOLERANCE = 0.01
+from tallyfold.learning.term_model import TermModel
+from tallyfold.learning.vectors import dot
+from tallyfold.operators.execution import run_concurrently
 
 
 class FoldResult(NamedTuple):
@@ -35,27 +34,53 @@ class FoldResult(NamedTuple):
     auc: float | None
 
 
+class Tuning(NamedTuple):
+    """Each penalty's mean held-out ROC area, the first with the highest, and its refitted model."""
+
+    mean_areas: dict[Penalty, float | None]
+    best: Penalty
+    model: TermModel
+
+
 def _effective(penalty: Penalty) -> Penalty:
     """At strength 0 the mix makes no difference, so such settings share their fits."""
     return penalty if penalty.reg else NO_PENALTY
 
 
-def _held_out_areas(
-    dealt: DataFrame, spec: FeatureSpec, label: str, folds: list[int], penalties: list[Penalty]
-) -> dict[tuple[int, Penalty], float | None]:
-    def all_but(fold: int) -> Examples:
-        rows = dealt.where(F.col("fold") != fold)
-        return Examples(rows, learn_encoding(rows, spec), label)
+def _deal(
+    rows: DataFrame, spec: FeatureSpec, row_id: str, folds: int
+) -> tuple[DataFrame, list[Encoding]]:
+    """The rows with their ``fold``; an encoding without each fold, and last one of all rows."""
+    dealt = rows.withColumn("fold", fold_of(F.col(row_id), folds))
+    return dealt, learn_encodings(dealt, spec, [F.col("fold") != at for at in range(folds + 1)])
 
-    training = run_concurrently(dealt.sparkSession, all_but, folds)
-    fitted = fit_together(training, penalties, QUICK_ITERATIONS, TOLERANCE)
-    per_fold = []
-    for fold, seen, weights in zip(folds, training, fitted):
-        unseen = Examples(dealt.where(F.col("fold") == fold), seen.encoding, label)
-        per_fold.append(margins(unseen, weights).withColumn("fold", F.lit(fold)))
-    with cached(functools.reduce(DataFrame.union, per_fold)) as scored:
-        areas = roc_auc(scored, ["fold", "model"]).take(len(folds) * len(penalties))
-    return {(row.fold, penalties[row.model]): row.auc for row in areas}
+
+def _fold_results(
+    dealt: DataFrame, encodings: list[Encoding], label: str, grid: Sequence[Penalty], effort: Effort
+) -> list[FoldResult]:
+    spark, penalties = dealt.sparkSession, sorted(set(map(_effective, grid)))
+    sizes = [encodings[-1].rows - encoding.rows for encoding in encodings[:-1]]
+
+    def held_out_scores(fold: int) -> DataFrame:
+        examples = encodings[fold].vectors(dealt, "fold", label)
+        seen, unseen = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
+        models = run_concurrently(
+            spark, lambda penalty: logistic_regression(label, penalty, effort).fit(seen), penalties
+        )
+        scores = F.posexplode(F.array(*(dot(model.coefficients.toArray()) for model in models)))
+        return unseen.select("fold", F.col(label).alias("label"), scores.alias("model", "score"))
+
+    areas = {}
+    if testable := [fold for fold, size in enumerate(sizes) if size and encodings[fold].rows]:
+        per_fold = run_concurrently(spark, held_out_scores, testable)
+        scored = functools.reduce(DataFrame.union, per_fold)
+        for row in roc_auc(scored, ["fold", "model"]).collect():
+            areas[row.fold, penalties[row.model]] = row.auc
+    return [
+        FoldResult(penalty, fold, size, areas.get((fold, _effective(penalty))))
+        for penalty in grid
+        for fold, size in enumerate(sizes)
+    ]
 
 
 def cross_validate(
@@ -64,29 +89,30 @@ def cross_validate(
     label: str,
     row_id: str,
     grid: Sequence[Penalty] = PENALTY_GRID,
+    effort: Effort = QUICK,
     folds: int = FOLDS,
 ) -> list[FoldResult]:
     """The held-out ROC area of every penalty on every fold, in the order of the grid."""
-    dealt = rows.withColumn("fold", fold_of(F.col(row_id), folds))
-    sizes = dict(dealt.groupBy("fold").count().take(folds))
-    penalties = sorted(set(map(_effective, grid)))
-    areas = _held_out_areas(dealt, spec, label, sorted(sizes), penalties) if len(sizes) > 1 else {}
-    return [
-        FoldResult(penalty, fold, sizes.get(fold, 0), areas.get((fold, _effective(penalty))))
-        for penalty in grid
-        for fold in range(folds)
-    ]
+    return _fold_results(*_deal(rows, spec, row_id, folds), label, grid, effort)
 
 
-def mean_areas(results: Sequence[FoldResult]) -> dict[Penalty, float | None]:
-    """Each penalty's ROC area averaged over the folds that have one."""
+def tune(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    label: str,
+    row_id: str,
+    grid: Sequence[Penalty] = PENALTY_GRID,
+    effort: Effort = QUICK,
+    folds: int = FOLDS,
+) -> Tuning:
+    """Cross-validate a grid, and fit its best penalty to all rows with the same estimator."""
+    dealt, encodings = _deal(rows, spec, row_id, folds)
+    results = _fold_results(dealt, encodings, label, grid, effort)
     means = {}
-    for penalty, folds in itertools.groupby(results, lambda result: result.penalty):
-        areas = [result.auc for result in folds if result.auc is not None]
+    for penalty, own in itertools.groupby(results, lambda result: result.penalty):
+        areas = [result.auc for result in own if result.auc is not None]
         means[penalty] = fmean(areas) if areas else None
-    return means
-
-
-def best_penalty(means: dict[Penalty, float | None]) -> Penalty:
-    """The first penalty with the highest mean area."""
-    return max(means, key=lambda penalty: means[penalty] or 0.0)
+    best = max(means, key=lambda penalty: means[penalty] or 0.0)
+    fitted = logistic_regression(label, best, effort).fit(encodings[-1].vectors(dealt, label))
+    model = TermModel.from_weights(encodings[-1], fitted.intercept, fitted.coefficients.toArray())
+    return Tuning(means, best, model)

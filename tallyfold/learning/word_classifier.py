@@ -1,29 +1,52 @@
-"""A binary classifier that sees only which words a record has."""
+"""A binary classifier that sees only which words a record has. Every word has its own weight."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.logistic import logistic_regression
+from tallyfold.functions.numbers import sigmoid
+from tallyfold.learning.logistic import Effort, logistic_regression
 from tallyfold.learning.penalty import Penalty
+from tallyfold.learning.vectors import FEATURES, sparse_vector, store_vectors
+from tallyfold.operators.categories import learn_category_indices
+from tallyfold.operators.joins import attach_lookup, broadcast_if_small, look_up
 from tallyfold.storage.folders import materialize
 
-# Hashing fixes the size of the model, however long the tail of rare words grows.
-HASHED_FEATURES = 1 << 15
-ITERATIONS = 20
+EFFORT = Effort(iterations=20)
 
 
-def _fit(examples: DataFrame, words: str, label: str, records: int) -> PipelineModel:
+def _word_set(words: str) -> Column:
+    return F.sort_array(F.array_distinct(words))
+
+
+def _set_key(words: str) -> Column:
+    """A digest that stands for a set of words in shuffles."""
+    return F.unhex(F.md5(F.to_json(_word_set(words)))).alias("_set")
+
+
+def _looked_up(sets: DataFrame, table: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``found``, the sorted values that a table has for them."""
+    keys = sets.drop("words").columns
+    members = sets.select(*keys, F.explode_outer("words").alias("word"))
+    found = look_up(members, F.col("word"), broadcast_if_small(table), "found")
+    return found.groupBy(*keys).agg(F.sort_array(F.collect_list("found")).alias("found"))
+
+
+def _fit(sets: DataFrame, records: int) -> tuple[float, DataFrame]:
+    """The intercept, and a table of each word and its weight."""
+    indices = learn_category_indices(sets.select(F.explode("words").alias("word")), ["word"])
+    indices = indices.select("category", "index")
+    ones = F.array_repeat(F.lit(1.0), F.size("found"))
+    vector = sparse_vector(max(indices.count(), 1), F.col("found"), ones).alias(FEATURES)
+    examples = store_vectors(_looked_up(sets, indices).select("label", "copies", vector))
     # Unscaled ridge of 1/records is a unit prior on each weight: rare words stay near 0, while
     # common ones are hardly shrunk.
-    regression = logistic_regression(label, Penalty(reg=1 / records), ITERATIONS)
-    stages = [
-        HashingTF(inputCol=words, outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        regression.setStandardization(False).setWeightCol("copies"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    regression = logistic_regression("label", Penalty(reg=1 / records), EFFORT)
+    fitted = regression.setStandardization(False).setWeightCol("copies").fit(examples)
+    coefficients = fitted.coefficients.toArray()
+    weights = pa.table({"index": range(len(coefficients)), "weight": coefficients})
+    by_word = indices.join(sets.sparkSession.createDataFrame(weights), "index").drop("index")
+    return fitted.intercept, materialize(by_word, "word-weights")
 
 
 def classify_by_words(train: DataFrame, rows: DataFrame, words: str, label: str) -> DataFrame:
@@ -31,13 +54,15 @@ def classify_by_words(train: DataFrame, rows: DataFrame, words: str, label: str)
 
     Unless both labels occur in training, every row gets the same, smoothed, base rate.
     """
-    word_set = F.sort_array(F.array_distinct(words)).alias(words)
-    merged = train.groupBy(word_set, label).agg(F.count("*").alias("copies"))
-    examples = materialize(merged, "word-sets")
-    by_label = dict(examples.groupBy(label).sum("copies").take(2))
+    as_set = [_set_key(words), _word_set(words).alias("words")]
+    merged = train.groupBy(*as_set, F.col(label).alias("label")).agg(F.count("*").alias("copies"))
+    sets = materialize(merged, "word-sets")
+    by_label = dict(sets.groupBy("label").sum("copies").take(2))
     records = sum(by_label.values())
     if len(by_label) < 2:
         return rows.withColumn("probability", F.lit((by_label.get(1, 0) + 1) / (records + 2)))
-    model = _fit(examples, words, label, records)
-    chance = vector_to_array("probability")[1].alias("probability")
-    return model.transform(rows).select(*rows.columns, chance)
+    intercept, weights = _fit(sets, records)
+    margin = F.aggregate("found", F.lit(intercept), lambda total, weight: total + weight)
+    chances = _looked_up(rows.select(*as_set).distinct(), weights)
+    chances = chances.select("_set", sigmoid(margin).alias("probability"))
+    return attach_lookup(rows.select("*", _set_key(words)), chances, ["_set"]).drop("_set")

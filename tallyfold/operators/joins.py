@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.storage.folders import materialize
@@ -11,17 +11,29 @@ BROADCAST_LIMIT_SETTING = "spark.tallyfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def row_bytes(*columns: str) -> Column:
+    """About the uncompressed size of a row, or of some of its columns."""
+    return F.octet_length(F.to_json(F.struct(*(columns or ["*"]))))
+
+
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     """Mark a stored table for broadcast if its uncompressed rows fit the limit.
 
-    A larger table is returned as it is. It then joins through a shuffle of both sides, in which
-    adaptive execution splits the partitions of hot keys.
+    They are measured here unless the caller has summed their ``row_bytes``. A larger table is
+    returned as it is. It then joins through a shuffle of both sides, in which adaptive execution
+    splits the partitions of hot keys.
     """
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size is None:
+        size = table.agg(F.sum(row_bytes())).first()[0] or 0
     return F.broadcast(table) if size <= int(limit) else table
 
 
+def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add the value that a table of unique keys and values has for each row's key, or null."""
+    return rows.join(table.toDF("_key", name), key == F.col("_key"), "left").drop("_key")
+
+
 def join_on_groups(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,10 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfold.functions.numbers import ratio
+from tallyfold.sources.tables import summary_table
+
+
+def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
+    """One row per column with its position, type and whether it may hold nulls."""
+    rows = [(f.name, at, f.dataType.simpleString(), f.nullable) for at, f in enumerate(schema, 1)]
+    columns = "column_name string, column_no int, data_type string, is_nullable boolean"
+    return summary_table(spark, rows, columns)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

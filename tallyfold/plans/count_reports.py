@@ -11,6 +11,7 @@ from tallyfold.domain.reports import (
     attack_counts,
     attack_totals,
     class_ranking,
+    keyword_contrast,
     keyword_mix,
     keyword_rate_by_level,
     with_class_and_level,
@@ -35,7 +36,9 @@ def _counts(spark: SparkSession, data_dir: str, keywords: Sequence[str] | None =
     return parse_count_lines(read_table(spark, data_dir, "count_lines"), keywords)
 
 
-def _counts_from_files(spark: SparkSession, data_dir: str, keywords: Sequence[str]) -> DataFrame:
+def _counts_from_files(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] | None = None
+) -> DataFrame:
     path = f"{scratch_folder(spark, 'report')}/counts"
     write_lines(read_table(spark, data_dir, "count_lines"), path)
     return read_count_files(spark, path, keywords)
@@ -78,6 +81,12 @@ def implement_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_rate_by_level(_counts_from_files(spark, data_dir, [IMPLEMENT, TOTAL]))
 
 
+def class_keyword_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords each main class has more or less often than others of its power source."""
+    class_sources = read_table(spark, data_dir, "class_sources")
+    return keyword_contrast(_counts_from_files(spark, data_dir), class_sources)
+
+
 def attack_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class's keyword counts, summed over the attack levels."""
     return attack_totals(_counts(spark, data_dir))

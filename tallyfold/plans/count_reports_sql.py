@@ -75,3 +75,23 @@ FROM ({ATTACK_KEYWORD_TOTALS_SQL})
 WHERE keyword NOT IN ('total', '')
 QUALIFY place <= 10
 """
+
+CLASS_KEYWORD_CONTRAST_SQL = f"""
+WITH totals AS (
+    SELECT classname, power_source, keyword, sum(occurrences)::BIGINT AS amount
+    FROM ({PARSED_COUNTS}) JOIN class_sources USING (classname) WHERE {IS_ATTACK} GROUP BY ALL
+), sizes AS (
+    SELECT classname, power_source, amount / sum(amount) OVER (PARTITION BY power_source) AS part
+    FROM totals WHERE keyword = 'total' AND amount > 0
+)
+SELECT *, occurrences / expected AS ratio
+FROM (
+    SELECT s.classname, keyword, power_source,
+        sum(if(t.classname = s.classname, amount, 0))::BIGINT AS occurrences,
+        sum(if(t.classname = s.classname, 0, amount))::BIGINT AS peer_occurrences,
+        sum(amount) * any_value(part) AS expected
+    FROM sizes s JOIN totals t USING (power_source)
+    WHERE keyword NOT IN ('total', '') AND t.classname IN (SELECT classname FROM sizes)
+    GROUP BY ALL HAVING sum(amount) > 0
+)
+"""

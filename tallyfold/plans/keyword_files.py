@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.jobs.catalogue import import_catalogue, read_catalogue, write_catalogue
 from tallyfold.jobs.count_merge import merge_dumps
-from tallyfold.jobs.keyword_files import (
-    analyse_keywords,
-    count_line_files,
-    dump_lines,
-    read_catalogue,
-    write_catalogue,
-)
+from tallyfold.jobs.keyword_files import analyse_keywords, count_line_files, dump_lines
 from tallyfold.operators.execution import spread
 from tallyfold.sources.count_files import parse_count_lines
 from tallyfold.sources.lines import write_lines
+from tallyfold.sources.sqlite import write_sqlite
 from tallyfold.sources.tables import read_table
 from tallyfold.storage.folders import scratch_folder
 
@@ -24,6 +20,13 @@ def dump_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_lines(read_catalogue(spark, f"{folder}/catalogue"), f"{folder}/lines").lines
 
 
+def import_catalogue_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the powers as SQLite files, import those, and describe each column of the copy."""
+    folder, powers = scratch_folder(spark, "import"), spread(read_table(spark, data_dir, "powers"))
+    write_sqlite(powers, f"{folder}/catalogue", "powers", required=["power_id"])
+    return import_catalogue(spark, f"{folder}/catalogue", f"{folder}/powers")
+
+
 def count_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count keywords and powers per key, from keyword line files into count files."""
     folder = scratch_folder(spark, "count")

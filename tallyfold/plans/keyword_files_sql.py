@@ -38,3 +38,18 @@ FROM (
     FULL JOIN ({LINE_COUNTS}) AS added USING (class_level, keyword)
 )
 """
+
+IMPORT_CATALOGUE_DATABASE_SQL = """
+SELECT 'power_id' AS column_name, 1 AS column_no, 'bigint' AS data_type, false AS is_nullable,
+    count(*) AS total_rows, count(*) - count(power_id) AS null_rows,
+    count(DISTINCT power_id) AS distinct_values, NULL::BIGINT AS text_bytes
+FROM powers
+""" + "".join(
+    f"""
+    UNION ALL
+    SELECT '{name}', {number}, 'string', true, count(*), count(*) - count({name}),
+        count(DISTINCT {name}), coalesce(sum(strlen({name})), 0)::BIGINT
+    FROM powers
+    """
+    for number, name in enumerate(("classname", "power_name", "level_raw", "description_raw"), 2)
+)

@@ -11,15 +11,12 @@ from tallyfold.domain.passengers import (
     is_usable,
     title_of,
 )
-from tallyfold.learning.features import (
-    Encoding,
-    FeatureEncoder,
-    FeatureEncoderModel,
-    FeatureSpec,
-    learn_encoding,
-)
+from tallyfold.learning.encoder_stage import FeatureEncoder, FeatureEncoderModel
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.features import Encoding, learn_encoding
 from tallyfold.learning.splits import TRAIN, fold_of, side_of
 from tallyfold.operators.categories import index_category, learn_category_indices
+from tallyfold.operators.execution import compute_once
 from tallyfold.operators.imputing import impute_group_mean, impute_mean
 from tallyfold.operators.joins import attach_lookup
 from tallyfold.sources.tables import read_table
@@ -28,8 +25,13 @@ from tallyfold.storage.folders import scratch_folder
 
 
 def _slot_rows(passengers: DataFrame, encoding: Encoding) -> DataFrame:
-    slots = F.posexplode(encoding.array()).alias("slot", "slot_value")
-    return passengers.select(PASSENGER_ID, slots)
+    """Every slot, zeros included, of the passengers that have a slot in each category."""
+    encoded = encoding.with_entries(passengers).select(PASSENGER_ID, "features.*")
+    entries = compute_once(encoded, indices=F.col("indices"), values=F.col("values"))
+    complete = entries.where(F.size("indices") == len(encoding.spec.columns))
+    slots = complete.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    value = F.get("values", F.array_position("indices", F.col("slot")).cast("int") - 1)
+    return slots.select(PASSENGER_ID, "slot", F.coalesce(value, F.lit(0.0)).alias("slot_value"))
 
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +60,14 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every one-hot slot of each usable passenger's sex, ticket class and port."""
     usable = read_table(spark, data_dir, "passengers").where(is_usable())
-    categories = learn_encoding(usable, FeatureSpec(SURVIVAL_FEATURES.categories)).categories
-    slots = [
-        F.struct(
-            F.lit(category.column).alias("column_name"),
-            F.lit(slot).alias("slot"),
-            value.cast("int").alias("slot_value"),
-        )
-        for category in categories
-        for slot, value in enumerate(category.slots())
-    ]
-    return usable.select(PASSENGER_ID, F.inline(F.array(slots)))
+    encoding = learn_encoding(usable, FeatureSpec(SURVIVAL_FEATURES.categories))
+    block = sum((F.col("slot") >= start).cast("int") for start in encoding.starts[1:])
+    return _slot_rows(usable, encoding).select(
+        PASSENGER_ID,
+        F.get(F.lit(encoding.spec.columns), block).alias("column_name"),
+        (F.col("slot") - F.get(F.lit(encoding.starts), block)).alias("slot"),
+        F.col("slot_value").cast("int"),
+    )
 
 
 def impute_age_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def reloaded_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'features')}/encoder"
     usable = read_table(spark, data_dir, "passengers").where(is_usable())
     FeatureEncoder(SURVIVAL_FEATURES).fit(usable).write().overwrite().save(path)
-    encoding = FeatureEncoderModel.load(path).encoding()
+    encoding = FeatureEncoderModel.load(path).encoding
     new_passengers = read_table(spark, data_dir, "new_passengers")
     return _slot_rows(new_passengers.where(is_scorable() & encoding.covers()), encoding)
 

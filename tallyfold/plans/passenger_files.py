@@ -48,7 +48,7 @@ def training_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers as CSV inference sees them: each column's type and its missing values."""
     path = f"{scratch_folder(spark, 'profile')}/passengers"
     write_passenger_csv(read_table(spark, data_dir, "passengers"), path)
-    return null_profile(read_csv_inferred(spark, path))
+    return null_profile(read_csv_inferred(spark, path, multi_line=True))
 
 
 def export_passengers_csv(spark: SparkSession, data_dir: str) -> DataFrame:

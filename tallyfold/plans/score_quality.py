@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.domain.passengers import LABEL, PASSENGER_ID, has_label
 from tallyfold.domain.scores import MODEL, has_valid_score, labelled_scores
-from tallyfold.learning.features import FeatureSpec
+from tallyfold.learning.comparison import compare_pairs
+from tallyfold.learning.feature_spec import FeatureSpec
 from tallyfold.learning.logistic import fit_to_convergence
 from tallyfold.learning.metrics import calibration, confusion_matrix, probability_losses
 from tallyfold.learning.roc import (
@@ -47,6 +48,11 @@ def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_threshold(_scores(spark, data_dir), [MODEL], record=PASSENGER_ID)
 
 
+def compare_classifier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one classifier ranks the passengers it shares with another better than by chance."""
+    return compare_pairs(_scores(spark, data_dir), MODEL, PASSENGER_ID)
+
+
 def average_precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each classifier's precision-recall curve."""
     return average_precision(_scores(spark, data_dir), [MODEL], record=PASSENGER_ID)

@@ -78,3 +78,34 @@ SELECT model_name, least(floor(score * 10), 9)::INTEGER AS band, count(*) AS pas
     avg(score) AS mean_score, avg(survived) AS survival_rate
 FROM ({LABELLED_SCORES}) GROUP BY ALL
 """
+
+# A record's mid-rank among all less that among its own label counts the other label's below it.
+COMPARE_CLASSIFIER_PAIRS_SQL = f"""
+WITH scores AS ({LABELLED_SCORES}), sides AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, passenger_id, survived,
+        unnest([1, -1]) AS side, unnest([a.score, b.score]) AS score
+    FROM scores a JOIN scores b USING (passenger_id, survived) WHERE a.model_name < b.model_name
+), placed AS (
+    SELECT *, (rank() OVER whole + count(*) OVER whole - rank() OVER own - count(*) OVER own) / 2
+        AS below
+    FROM sides
+    WINDOW whole AS (PARTITION BY model_a, model_b, side ORDER BY score),
+        own AS (PARTITION BY model_a, model_b, side, survived ORDER BY score)
+), records AS (
+    SELECT model_a, model_b, passenger_id, survived, sum(side * below) AS gap,
+        sum(below) FILTER (side = 1) AS below_a, sum(below) FILTER (side = -1) AS below_b
+    FROM placed GROUP BY ALL
+)
+SELECT *, (auc_a - auc_b) / nullif(std_error, 0) AS z
+FROM (
+    SELECT model_a, model_b,
+        count(*) FILTER (survived = 1) AS positives, count(*) FILTER (survived = 0) AS negatives,
+        avg(below_a) FILTER (survived = 1) / nullif(negatives, 0) AS auc_a,
+        avg(below_b) FILTER (survived = 1) / nullif(negatives, 0) AS auc_b,
+        sqrt(
+            var_samp(gap) FILTER (survived = 1) / positives / negatives ** 2
+            + var_samp(gap) FILTER (survived = 0) / negatives / positives ** 2
+        ) AS std_error
+    FROM records GROUP BY model_a, model_b
+)
+"""

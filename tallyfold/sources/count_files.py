@@ -12,6 +12,8 @@ from tallyfold.sources.lines import read_lines, write_lines
 LENIENT_LINE = r"(?s)\A'(.*?)', *'(.*)', *([0-9]{1,12})\z"
 # This module doubles every apostrophe, so that any key and keyword read back exactly.
 STRICT_LINE = r"\A'((?:[^']++|'')*+)','((?:[^']++|'')*+)',([0-9]{1,18})\z"
+# For files that may stem from either: the strict reading wherever there is one.
+EITHER_LINE = f"{STRICT_LINE}|{LENIENT_LINE}"
 
 
 def _could_hold(line: Column, keywords: Sequence[str]) -> Column:
@@ -32,7 +34,8 @@ def parse_count_lines(
     line = F.col("line_text")
     candidates = lines.where(_could_hold(line, keywords)) if keywords else lines
     # A line cannot hold a line feed, so one match can hand over all three fields between them.
-    separated = F.regexp_replace(line, grammar, "$1\n$2\n$3")
+    groups = "$1$4\n$2$5\n$3$6" if grammar == EITHER_LINE else "$1\n$2\n$3"
+    separated = F.regexp_replace(line, grammar, groups)
     fields = F.split(F.replace(separated, F.lit("''"), F.lit("'")), "\n")
     counts = (
         compute_once(candidates, _fields=fields)

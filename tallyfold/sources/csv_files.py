@@ -1,11 +1,22 @@
-"""CSV files with a header, written so that every value reads back unchanged."""
+"""CSV files with a header, written so that every value reads back unchanged.
 
-from collections.abc import Collection
+Files are read line by line, so a large one is read by many tasks and an unclosed quote spoils only
+its own line. With ``multi_line``, quoted fields may hold line breaks; one task then reads each
+file, whose quotes must be sound.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyfold.functions.csv_fields import exact_text, raw_fields
+from tallyfold.operators.execution import compute_once
+from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.sources.lines import read_numbered_lines
 from tallyfold.sources.writing import compact_output
+from tallyfold.storage.folders import materialize
 
 # Inner quotes are doubled and nothing is trimmed, as in RFC 4180.
 DIALECT = {
@@ -20,12 +31,10 @@ DIALECT = {
 NULL_STAND_IN = "\uffff"
 # A file whose fields may span lines is read by a single task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
-# Set this to false to read large files from elsewhere in splits, if no field has a line break.
-MULTILINE_SETTING = "spark.tallyfold.csv.multiLine"
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=spark.conf.get(MULTILINE_SETTING, "true"))
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
@@ -34,22 +43,49 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None) -> None:
     writer.option("maxRecordsPerFile", ROWS_PER_FILE if files is None else 0).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files by position into declared columns, or as text under the header's names."""
-    return _reader(spark).csv(path, schema, nullValue=NULL_STAND_IN)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files into declared columns, or as text. A file with another header fails."""
+    return _reader(spark, multi_line).csv(path, schema, nullValue=NULL_STAND_IN)
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, text_columns: Collection[str] = ()
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
     """Read CSV files with the header's names and inferred types.
 
     ``text_columns`` stay text even where all values look like numbers, which keeps the leading
     zeros of codes.
     """
-    inferred = _reader(spark).csv(path, inferSchema=True).schema
+    inferred = _reader(spark, multi_line).csv(path, inferSchema=True).schema
     fields = [
         StructField(field.name, StringType()) if field.name in text_columns else field
         for field in inferred
     ]
-    return read_csv(spark, path, StructType(fields))
+    return read_csv(spark, path, StructType(fields), multi_line)
+
+
+def read_csv_strictly(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """One row per line but the headers: file_path, line_no, ``columns`` as text, and line_text.
+
+    Each file's columns are found by its own header, in any order or case, and a file that lacks one
+    raises an error. A line with a stray quote or the wrong number of fields has only nulls in them.
+    """
+    lines = read_numbered_lines(spark, path, "file_path")
+    split = compute_once(lines, _fields=raw_fields(F.col("line_text")))
+    names = F.transform("_fields", lambda field: F.lower(exact_text(field)))
+    places = F.array(*(F.array_position(names, name.lower()).cast("int") - 1 for name in columns))
+    layouts = split.where(F.col("line_no") == 1).select(
+        "file_path", F.size("_fields").alias("_width"), places.alias("_places")
+    )
+    layouts = materialize(layouts, "csv-headers")
+    if misfit := layouts.where("(array_min(_places) >= 0) IS NOT TRUE").first():
+        raise ValueError(f"the header of {misfit.file_path} lacks some of {', '.join(columns)}")
+    fits = F.size("_fields") == F.col("_width")
+    values = (
+        F.when(fits, exact_text(F.get("_fields", F.get("_places", at)))).alias(name)
+        for at, name in enumerate(columns)
+    )
+    records = split.where(F.col("line_no") > 1).join(broadcast_if_small(layouts), "file_path")
+    return records.select("file_path", "line_no", *values, "line_text")

@@ -6,21 +6,38 @@ from pyspark.sql import functions as F
 from tallyfold.operators.ranking import number_runs
 from tallyfold.sources.writing import compact_output
 
+BYTE_ORDER_MARK = "\ufeff"
+# Spark's increasing row ids leave each task this much room.
+_ROWS_PER_TASK = 1 << 33
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``line_text`` from a file or a folder of files."""
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read ``line_text`` from a file, a folder of files or a list of either."""
     return spark.read.schema("line_text string").text(path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name``, ``line_no`` from 1 and ``line_text``, large files still in splits."""
+def read_numbered_lines(spark: SparkSession, path: str, file: str = "file_name") -> DataFrame:
+    """Read ``line_no`` from 1 and ``line_text``, large files still in splits.
+
+    They follow the column ``file``, which is ``file_name`` or ``file_path``.
+    """
     lines = read_lines(spark, path).select(
         "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "line_text"
     )
     numbered = number_runs(lines, ["file_path"], F.col("file_block_start"), "position")
-    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
-
-
-def write_lines(lines: DataFrame, path: str, files: int | None = None) -> None:
-    """Write ``line_text``, replacing earlier output. Null is written as an empty line."""
-    compact_output(lines.select("line_text"), files).write.mode("overwrite").text(path)
+    return numbered.select(file, (F.col("position") + 1).alias("line_no"), "line_text")
+
+
+def write_lines(
+    lines: DataFrame, path: str, files: int | None = None, lines_per_file: int = _ROWS_PER_TASK
+) -> None:
+    """Write ``line_text``, replacing earlier output. Null is written as an empty line.
+
+    Readers drop a byte-order mark that opens a file, so a first line that has one is given another.
+    """
+    rows = compact_output(lines.select("line_text"), files)
+    rows = rows.withColumn("position", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    line = F.col("line_text")
+    at_risk = (F.col("position") % lines_per_file == 0) & line.startswith(BYTE_ORDER_MARK)
+    guarded = rows.select(F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line))
+    guarded.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).text(path)

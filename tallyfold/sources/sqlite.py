@@ -1,15 +1,18 @@
 """SQLite files, read and written by executors in parallel.
 
 Files on a mounted file system are read in place, in equally wide ranges of ``rowid``. SQLite
-cannot seek in a remote store, so a file there is fetched by one task through Arrow.
+cannot seek in a remote store, so one task streams such a file to a private copy, which lasts only
+while that task reads it.
 """
 
 import itertools
+import shutil
 import sqlite3
 import sys
+import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,16 +21,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tallyfold.storage.folders import list_names, make_folder
+from tallyfold.sources.tables import summary_table
+from tallyfold.storage.folders import exists
+from tallyfold.storage.task_files import empty_task_folder, open_store, task_uri
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_TASK = 64 << 20
+COPY_BYTES = 8 << 20
 ROWS_PER_BATCH = 5_000
-DRAFT_PREFIX = "_draft-"
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "name string, length bigint"
 
 
 def _identifier(name: str) -> str:
@@ -45,96 +52,139 @@ def _storage_class(data_type: pa.DataType) -> str:
     raise ValueError(f"SQLite has no storage class for {data_type}")
 
 
-def _open_read_only(uri: str) -> sqlite3.Connection:
-    file_system, path = fs.FileSystem.from_uri(uri)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
-    database = sqlite3.connect(":memory:")
-    with file_system.open_input_stream(path) as content:
-        database.deserialize(content.read())
-    return database
-
-
-def _save_draft(database: sqlite3.Connection, folder_uri: str) -> str:
-    """Save a database under a unique name that readers ignore, and return that name."""
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
-    name = f"{DRAFT_PREFIX}part-{uuid.uuid4().hex}.db"
-    with file_system.open_output_stream(f"{folder}/{name}") as content:
-        content.write(database.serialize())
-    return name
+@contextmanager
+def open_read_only(uri: str) -> Iterator[sqlite3.Connection]:
+    """Connect to a database file in any store that tasks can reach."""
+    file_system, path = open_store(uri)
+    with ExitStack() as stack:
+        if not isinstance(file_system, fs.LocalFileSystem):
+            copy = stack.enter_context(tempfile.NamedTemporaryFile(suffix=".db"))
+            with file_system.open_input_stream(path) as content:
+                shutil.copyfileobj(content, copy, COPY_BYTES)
+            copy.flush()
+            path = copy.name
+        yield stack.enter_context(closing(sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)))
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` and ``length`` of the files in a path's manifest or, without one, of all."""
+    folder_uri = task_uri(spark, path)
+    if exists(spark, f"{path}/{MANIFEST}"):
+        listed = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/{MANIFEST}/*.parquet")
+        return listed.select(F.concat(F.lit(f"{folder_uri}/"), "name").alias("uri"), "length")
+    found = spark.read.format("binaryFile").load(path)
+    return found.select(F.col("_metadata.file_path").alias("uri"), "length")
+
+
+def _query_each(tasks: DataFrame, query: Callable, schema: StructType) -> DataFrame:
+    """The rows that ``query`` gives for each task's open ``uri`` and its other columns."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            with open_read_only(task.pop("uri")) as database:
+                for rows in itertools.batched(query(database, **task), ROWS_PER_BATCH):
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return tasks.repartitionByRange(max(tasks.count(), 1), *tasks.columns).mapInArrow(run, schema)
+
+
+def declared_schema(spark: SparkSession, path: str, table: str) -> StructType:
+    """A table's columns and their nullability, as the first file under a path declares them."""
+    select = "SELECT name, upper(type), `notnull` FROM pragma_table_info(?) ORDER BY cid"
+    first = _files(spark, path).select("uri").orderBy("uri").limit(1)
+    declarations = StructType.fromDDL("name string, type string, required int")
+    columns = _query_each(first, lambda database: database.execute(select, [table]), declarations)
+    fields = []
+    for name, declared, required in columns.collect():
+        is_real = any(mark in declared for mark in ("REAL", "FLOA", "DOUB"))
+        data_type = LongType() if "INT" in declared else DoubleType() if is_real else StringType()
+        fields.append(StructField(name, data_type, not required))
+    if not fields:
+        raise ValueError(f"there is no table {table} in {path}")
+    return StructType(fields)
+
+
+def count_sqlite(spark: SparkSession, path: str, table: str) -> int:
+    """The rows of a table in all files under a path, as SQLite itself counts them."""
+    select = f"SELECT count(*) FROM {_identifier(table)}"
+    files, schema = _files(spark, path).select("uri"), StructType.fromDDL("rows bigint")
+    counts = _query_each(files, lambda database: database.execute(select), schema)
+    return counts.agg(F.sum("rows")).first()[0] or 0
 
 
 def read_sqlite(
-    spark: SparkSession, path: str, table: str, schema: str, bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: StructType | str,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """Read the columns of ``schema`` from one table of a SQLite file, or of a folder of them.
 
     SQLite columns can mix types, so each value is converted to its declared one.
     """
-    spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
-    source = _identifier(table)
-    casts = (f"CAST({_identifier(f.name)} AS {_storage_class(f.type)})" for f in arrow_schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    source, fields = _identifier(table), to_arrow_schema(schema)
+    casts = (f"CAST({_identifier(f.name)} AS {_storage_class(f.type)})" for f in fields)
     select_range = f"SELECT {', '.join(casts)} FROM {source} WHERE rowid BETWEEN ? AND ?"
     select_bounds = f"SELECT (SELECT min(rowid) FROM {source}), (SELECT max(rowid) FROM {source})"
 
-    def read_range(uri: str, part: int, parts: int) -> Iterator[pa.RecordBatch]:
-        with closing(_open_read_only(uri)) as database:
-            low, high = database.execute(select_bounds).fetchone()
-            if low is None:
-                return
-            start, stop = (low + (high - low + 1) * at // parts for at in (part, part + 1))
-            cursor = database.execute(select_range, (start, stop - 1))
-            while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch.to_pylist():
-                yield from read_range(**task)
-
-    uri = F.col("_metadata.file_path")
-    parts = F.when(uri.startswith("file:"), F.ceil(F.col("length") / bytes_per_task)).otherwise(1)
-    ranges = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(uri.alias("uri"), parts.alias("parts"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    tasks = ranges.repartitionByRange(max(ranges.count(), 1), "uri", "part")
-    return tasks.mapInArrow(read_ranges, spark_schema)
+    def read_range(database: sqlite3.Connection, part: int, parts: int) -> Iterable[tuple]:
+        low, high = database.execute(select_bounds).fetchone()
+        if low is None:
+            return []
+        start, stop = (low + (high - low + 1) * at // parts for at in (part, part + 1))
+        return database.execute(select_range, (start, stop - 1))
+
+    in_place = F.col("uri").startswith("file:")
+    parts = F.when(in_place, F.ceil(F.col("length") / bytes_per_task)).otherwise(1)
+    ranges = _files(spark, path).select("uri", parts.alias("parts"))
+    ranges = ranges.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return _query_each(ranges, read_range, schema)
 
 
 def write_sqlite(
-    rows: DataFrame, folder: str, table: str, bytes_per_file: int = BYTES_PER_TASK
+    rows: DataFrame,
+    folder: str,
+    table: str,
+    bytes_per_file: int = BYTES_PER_TASK,
+    required: Collection[str] = (),
 ) -> None:
-    """Write rows as one table across SQLite files in an empty folder.
+    """Write rows as one table across SQLite files in an empty folder, at least one.
 
-    Tasks write drafts, and only those of attempts that succeeded are given visible names. A
-    repeated or speculative task therefore cannot double a row.
+    ``required`` columns are declared never null. Spark commits the names of the files that
+    successful tasks wrote as a manifest, so a repeated or speculative task cannot double a row.
     """
-    if list_names(rows.sparkSession, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    folder_uri = quote(make_folder(rows.sparkSession, folder), safe=":/@")
-    fields = to_arrow_schema(rows.schema)
-    columns = ", ".join(f"{_identifier(f.name)} {_storage_class(f.type)}" for f in fields)
-    create = f"CREATE TABLE {_identifier(table)} ({columns})"
+    spark, fields = rows.sparkSession, to_arrow_schema(rows.schema)
+    folder_uri = empty_task_folder(spark, folder)
+    columns = (
+        f"{_identifier(f.name)} {_storage_class(f.type)}{' NOT NULL' * (f.name in required)}"
+        for f in fields
+    )
+    create = f"CREATE TABLE {_identifier(table)} ({', '.join(columns)})"
     insert = f"INSERT INTO {_identifier(table)} VALUES ({', '.join('?' * len(fields))})"
 
+    def write_file(batches: Iterable[pa.RecordBatch]) -> tuple[str, int]:
+        file_system, path = open_store(folder_uri)
+        name, size = f"part-{uuid.uuid4().hex}.db", 0
+        with closing(sqlite3.connect(":memory:")) as database:
+            database.execute(create)
+            for batch in batches:
+                database.executemany(insert, zip(*batch.to_pydict().values()))
+                size += batch.nbytes
+                if size >= bytes_per_file:
+                    break
+            database.commit()
+            with file_system.open_output_stream(f"{path}/{name}") as content:
+                return name, content.write(database.serialize())
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            with closing(sqlite3.connect(":memory:")) as database:
-                database.execute(create)
-                size = 0
-                for batch in itertools.chain([first], batches):
-                    database.executemany(insert, zip(*batch.to_pydict().values()))
-                    size += batch.nbytes
-                    if size >= bytes_per_file:
-                        break
-                database.commit()
-                yield pa.record_batch({"draft": [_save_draft(database, folder_uri)]})
-
-    file_system, path = fs.FileSystem.from_uri(folder_uri)
-    # Only one name per written file comes back from the tasks.
-    for (draft,) in rows.mapInArrow(write_files, "draft string").collect():
-        file_system.move(f"{path}/{draft}", f"{path}/{draft.removeprefix(DRAFT_PREFIX)}")
+            name, length = write_file(itertools.chain([first], batches))
+            yield pa.record_batch({"name": [name], "length": [length]})
+
+    manifest = f"{folder}/{MANIFEST}"
+    rows.mapInArrow(write_files, MANIFEST_SCHEMA).write.parquet(manifest)
+    if _files(spark, folder).isEmpty():
+        summary_table(spark, [write_file([])], MANIFEST_SCHEMA).write.parquet(manifest, "append")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfold.session import changed_settings, is_local
+from tallyfold.sources.lines import write_lines
 from tallyfold.storage.folders import list_names
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -63,6 +64,11 @@ def replay(rows: DataFrame, file_format: str, path: str, batches: int = 3) -> In
 
     This backfills a stream from stored history.
     """
+    if list_names(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not empty")
     rows_per_file = max(math.ceil(rows.count() / batches), 1)
-    rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(path)
+    if file_format == "text":
+        write_lines(rows, path, lines_per_file=rows_per_file)
+    else:
+        rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(path)
     return Inbox(path, math.ceil(len(list_names(rows.sparkSession, path)) / batches))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.domain.passengers import LABEL, PASSENGER_ID, is_scorable
+from tallyfold.domain.passengers import LABEL, PASSENGER_ID, is_scorable, with_title
 from tallyfold.domain.scores import MODEL, labelled_scores
 from tallyfold.functions.dates import utc_date
 from tallyfold.learning.metrics import predicted_class
@@ -30,7 +30,7 @@ def start_predictions(
     """
     passengers = inbox.read(spark, "parquet", SCHEMAS["new_passengers"])
     scorable = is_scorable()
-    outcomes = model.score(passengers, LABEL).select(
+    outcomes = model.snapshot().score(with_title(passengers), LABEL).select(
         PASSENGER_ID,
         *(F.when(scorable, F.col(name)).alias(name) for name in ("probability", LABEL)),
         F.when(~scorable, F.struct(*passengers.columns)).alias("passenger"),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyfold.cli import main
 from tallyfold.domain.powers import count_power_keywords
 from tallyfold.jobs import survival
-from tallyfold.jobs.keyword_files import dump_lines, write_catalogue
-from tallyfold.jobs.passenger_files import write_passenger_csv
+from tallyfold.jobs.catalogue import write_catalogue
+from tallyfold.jobs.count_merge import merge_dump_folder
+from tallyfold.jobs.keyword_files import dump_lines
+from tallyfold.jobs.passenger_files import read_passenger_csv, write_passenger_csv
 from tallyfold.jobs.revisions import (
     read_merged_powers,
     read_stored_counts,
@@ -26,6 +28,7 @@ from tallyfold.plans.passenger_profile_sql import PASSENGER_NULL_PROFILE_SQL
 from tallyfold.plans.powers import query_class_powers
 from tallyfold.plans.powers_sql import QUERY_CLASS_POWERS_SQL
 from tallyfold.plans.revisions_sql import UPSERT_POWER_REVISIONS_SQL
+from tallyfold.session import changed_settings
 from tallyfold.sources.embedded_database import store_embedded
 from tallyfold.sources.jdbc import write_jdbc
 from tallyfold.sources.tables import SCHEMAS, read_table, table_path
@@ -87,8 +90,37 @@ def test_powers_of_a_class_come_from_a_database(spark, tmp_path, capsys):
     assert "Hum" in shown and "Shout" not in shown
 
 
+def test_a_sqlite_catalogue_is_listed_and_imported(spark, odd_dir, tmp_path, monkeypatch):
+    catalogue = tmp_path / "catalogue"
+    write_catalogue(read_table(spark, odd_dir, "powers"), str(catalogue))
+    run("class-powers", catalogue, "Fighter", "--save-to", tmp_path / "listed")
+    assert_rows(stored(spark, tmp_path / "listed"), run_sql(QUERY_CLASS_POWERS_SQL, odd_dir)[1])
+    run("import-powers", catalogue, tmp_path / "listed")
+    assert_rows(stored(spark, tmp_path / "listed"), ODD["powers"])
+    monkeypatch.setattr("tallyfold.jobs.catalogue.count_sqlite", lambda *_: 1)
+    with pytest.raises(ValueError, match="605 rows"):
+        run("import-powers", catalogue, tmp_path / "listed")
+
+
+def test_reports_follow_the_callers_levels_classes_and_keywords(spark, odd_dir, tmp_path):
+    counts, output = tmp_path / "counts", tmp_path / "output"
+    sources = table_path(odd_dir, "class_sources")
+    lines = ["'Bard_2'',''x','total',4000000000000", "'Bard_2','hum',1000000000000"]
+    lines += ["'Bard_3','total',9", "'Fighter_2','total',3", "'Paladin_2','total',1"]
+    counts.write_text("\n".join([*lines, "'Paladin_2','hum',8", "'Paladin_2','x',1"]))
+    options = ["--exclude-levels", 3, "--save-to", output]
+    chosen = [f"--{report}-classes=Bard" for report in ("ranked", "mix", "rate")]
+    run("report", counts, sources, *options, *chosen, "--mix-keywords=hum", "--rate-keyword=hum")
+    expected = [("ranking", "Bard", "", 4 * 10**12, None), ("hum_rate", "Bard", "2", 10**12, 25.0)]
+    assert_rows(stored(spark, output), [*expected, ("range_mix", "Bard", "hum", 10**12, 100.0)])
+    run("contrast", counts, sources, *options, "--keywords=hum", "--classes", "Fighter", "Paladin")
+    expected = [("Fighter", "hum", 0, 8, 6.0, 0.0), ("Paladin", "hum", 8, 0, 2.0, 4.0)]
+    assert_rows(stored(spark, output).drop("power_source"), expected)
+
+
 def test_a_repeated_database_load_doubles_no_power(spark, odd_dir, monkeypatch):
     def load_twice(rows, url, table):
+        assert len(rows.columns) == 5
         write_jdbc(rows.union(rows), url, table)
 
     monkeypatch.setattr("tallyfold.sources.embedded_database.write_jdbc", load_twice)
@@ -113,6 +145,16 @@ def test_each_dump_file_is_merged_once(spark, tmp_path):
     assert sorted(merged) == ["'Bard_1','it''s',2", "'Bard_1','total',12"]
 
 
+def test_a_backlog_of_oddly_named_dumps_is_merged_in_several_versions(spark, tmp_path):
+    dumps, store = tmp_path / "dumps", str(tmp_path / "store")
+    dumps.mkdir()
+    for name in ("a", "b c", "[a]", "*", "{a,b}%20"):
+        (dumps / name).write_text("Bard_1\n")
+    merged = merge_dump_folder(spark, str(dumps), store, files_per_version=3)
+    assert_rows(merged.select("occurrences"), [(5,)])
+    assert Versions(spark, store).latest_number() == 1
+
+
 def test_merged_dump_files_are_not_opened_again(spark, tmp_path):
     dump, store = tmp_path / "dumps/first.txt.gz", tmp_path / "store"
     dump.parent.mkdir()
@@ -191,12 +233,12 @@ def test_training_saves_what_a_later_prediction_needs(spark, odd_dir, tmp_path,
         spark.range(3).write.csv(earlier_output)
 
     with caplog.at_level(logging.INFO, "tallyfold"):
-        run("train-and-predict", training, new, model, roc, first, "--files", 1)
+        run("train-and-predict", training, new, model, roc, first, "--files", 1, "--multi-line")
     assert "PassengerId:int" in caplog.text and "fare is missing in" in caplog.text
     assert lines_in(roc)[:2] == ["FPR,TPR", "0.0,0.0"] and lines_in(roc)[-2:] == ["1.0,1.0"] * 2
     assert not stored(spark, f"{model}-unusable").isEmpty()
 
-    scored, unscorable = survival.predict(spark, new, model, later, files=1)
+    scored, unscorable = survival.predict(spark, new, model, later, files=1, multi_line=True)
     header, *records = lines_in(first)
     assert header == "PassengerId,Survived" and sorted(lines_in(later)) == sorted(lines_in(first))
     assert sorted(records) == sorted(f"{r.passenger_id},{r.survived}" for r in scored.collect())
@@ -215,6 +257,44 @@ def test_prediction_reads_by_header_and_needs_an_id_and_a_real_model(spark, odd_
         run("predict", new, table_path(odd_dir, "class_sources"), output)
 
 
+def test_every_line_of_damaged_and_reordered_files_is_accounted_for(spark, odd_dir, tmp_path):
+    # The passengers, and the unclosed quote of the tenth, are made up for the test.
+    records = [f'{n},1,1,"Doe, Ms. J",female,20,0,0,t,500,,S' for n in range(999)]
+    records[9] = records[9].replace('J"', "J")
+    fractions = ["1000,0.7,2.9,,male,20,1.5,0,,500,,", '1001,1.0,2.0,"",male,20,0,0,,500,,']
+    swapped = HEADER.replace("Age", "fare").replace("Fare", "AGE") + "\n999,0,3,,male,500,0,0,,20,,"
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "a.csv").write_text("\n".join([HEADER, *records, "", *fractions]))
+    (files / "b.csv").write_text(swapped)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "12000"}):
+        read = read_passenger_csv(spark, str(files), labelled=True)
+    assert len(read.inputFiles()) > 3
+    assert_rows(read.groupBy("age", "fare").count(), [(20.0, 500.0, 1001), (None, None, 2)])
+    whole = read.where("passenger_id >= 1000").select("survived", "pclass", "sibsp", "full_name")
+    assert_rows(whole, [(None, None, None, None), (1, 2, 0, "")])
+
+    run("predict", files, table_path(odd_dir, "saved_model"), tmp_path / "out", "--files", 1)
+    assert len(lines_in(tmp_path / "out")) == 1 + 1000
+    aside = stored(spark, tmp_path / "out-unscorable").select("line_no", "line_text")
+    assert_rows(aside, [(11, records[9]), (1001, ""), (1002, fractions[0])])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_passenger_csv(spark, str(files), labelled=True, multi_line=True)
+    (files / "c.csv").write_text("PassengerId\n1")
+    with pytest.raises(ValueError, match="c.csv lacks"):
+        read_passenger_csv(spark, str(files), labelled=False)
+
+
+def test_a_backtest_stores_every_line_once(spark, odd_dir, tmp_path):
+    # The records are made up for the test.
+    lines = [HEADER, "1,1,1,,female,,0,0,,,,", '2,1,1,"open', "3,1,9,,female,,0,0,,,,"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    run("backtest", tmp_path / "a.csv", table_path(odd_dir, "saved_model"), tmp_path)
+    assert_rows(stored(spark, tmp_path / "predictions"), [("a.csv", 2, 1, 1)])
+    expected = [("a.csv", 3, lines[2], "malformed"), ("a.csv", 4, lines[3], "unscorable")]
+    assert_rows(stored(spark, tmp_path / "quarantine"), expected)
+
+
 def test_training_without_both_labels_fails_and_saves_no_model(spark, tmp_path):
     write_passenger_csv(spark.createDataFrame([], SCHEMAS["passengers"]), f"{tmp_path}/training")
     with pytest.raises(NothingToLearn):

@@ -6,19 +6,28 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tallyfold.domain.passengers import LABEL, NUMERICS, SURVIVAL_FEATURES, is_usable
 from tallyfold.domain.powers import RANGE_KEYWORDS
 from tallyfold.learning.clustering import cluster
-from tallyfold.learning.features import Category, FeatureEncoder, FeatureSpec, learn_encoding
-from tallyfold.learning.logistic import fit_classifier, fit_to_convergence, logistic_regression
+from tallyfold.learning.encoder_stage import FeatureEncoder
+from tallyfold.learning.feature_spec import FeatureSpec
+from tallyfold.learning.logistic import (
+    CONVERGED,
+    Effort,
+    fit_classifier,
+    fit_to_convergence,
+    logistic_regression,
+)
 from tallyfold.learning.penalty import Penalty
 from tallyfold.learning.splits import fold_of, side_of
 from tallyfold.learning.term_model import TermModel
+from tallyfold.learning.tuning import cross_validate
 from tallyfold.plans import score_quality, survival_models
 from tallyfold.plans.count_reports import cluster_classes
 from tallyfold.plans.passenger_features import split_train_validation
@@ -111,11 +120,6 @@ def test_split_depends_on_the_id_alone(spark):
     assert_rows(drawn(narrow), tuples(drawn(spark.range(500, numPartitions=1))))
 
 
-def test_too_many_categories_are_refused(spark):
-    with pytest.raises(ValueError, match="one-hot"):
-        learn_encoding(spark.range(5000), FeatureSpec((Category("id"),)))
-
-
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_ridge_and_lasso_reach_the_optimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -136,10 +140,10 @@ def test_ridge_reports_occurring_terms_and_gives_constants_no_weight(spark, tmp_
 def test_an_elastic_net_fit_agrees_with_mllib(spark, sample_dir):
     rows = read_table(spark, sample_dir, "passengers").where(is_usable())
     penalty = Penalty(0.02, 0.5)
-    encoded = FeatureEncoder(SURVIVAL_FEATURES).fit(rows).transform(rows)
-    expected = logistic_regression(LABEL, penalty, 200).setTol(1e-12).fit(encoded)
-    terms = fit_to_convergence(rows, SURVIVAL_FEATURES, LABEL, penalty).terms.values()
-    weights = [term.weight for term in terms]
+    encoder = FeatureEncoder(SURVIVAL_FEATURES).fit(rows)
+    expected = logistic_regression(LABEL, penalty, Effort(200, 1e-12)).fit(encoder.transform(rows))
+    terms = by_id(fit_to_convergence(rows, SURVIVAL_FEATURES, LABEL, penalty).table, "term")
+    weights = list(terms.weight[["intercept", *by_id(encoder.encoding.terms(), "slot").term]])
     assert weights == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-5)
 
 
@@ -153,7 +157,7 @@ def test_saved_models_score_like_the_fitted_pipeline(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "passengers").where(is_usable())
     pipeline = fit_classifier(rows, SURVIVAL_FEATURES, LABEL)
     pipeline.save(f"{tmp_path}/pipeline")
-    TermModel.from_pipeline(pipeline).save(spark, f"{tmp_path}/terms")
+    TermModel.from_pipeline(pipeline).save(f"{tmp_path}/terms")
 
     new = read_table(spark, odd_dir, "new_passengers")
     chance = vector_to_array("probability")[1]
@@ -171,12 +175,22 @@ def test_cross_validation_matches_a_loop_over_the_folds(spark, sample_dir, sampl
     result = survival_models.cross_validation_folds(spark, sample_dir).collect()
     grid = enumerate(itertools.product((0.0, 0.01, 0.1), (0.0, 1.0)), 1)
     assert [row[:4] for row in result] == [(n, fold, *s) for n, s in grid for fold in range(3)]
-    for row in result:
+    rows = passengers.where(is_usable())
+    converged = cross_validate(rows, SURVIVAL_FEATURES, LABEL, "passenger_id", effort=CONVERGED)
+    for row, settled in zip(result, converged, strict=True):
         seen, unseen = sample[folds != row.fold], sample[folds == row.fold]
         weights = brute_force_fit(design(seen, seen), seen.survived, row.reg, row.l1_ratio)
         scores = (design(unseen, seen) @ weights).round(10)
         assert (row.usable_rows, row.test_rows) == (len(sample), len(unseen))
-        assert row.auc == pytest.approx(area(scores, unseen.survived), abs=1e-4)
+        assert settled.auc == pytest.approx(area(scores, unseen.survived), abs=1e-4)
+
+        # The query stops after ten iterations, and must then equal a plain dense fit of as many.
+        dense = pd.DataFrame({"x": design(seen, seen).values[:, 1:].tolist(), "y": seen.survived})
+        examples = spark.createDataFrame(pa.table(dense)).coalesce(1)
+        examples = examples.withColumn("features", array_to_vector("x"))
+        quick = logistic_regression("y", settled.penalty).fit(examples)
+        scores = (design(unseen, seen).values[:, 1:] @ quick.coefficients.toArray()).round(10)
+        assert row.auc == pytest.approx(area(scores, unseen.survived), abs=1e-9)
 
 
 def test_training_reports_the_first_best_setting(spark, sample_dir, sample):

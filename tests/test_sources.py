@@ -4,19 +4,23 @@ import itertools
 import math
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyfold.session import changed_settings
 from tallyfold.sources.count_files import STRICT_LINE, read_count_files, write_count_files
-from tallyfold.sources.csv_files import MULTILINE_SETTING, read_csv, read_csv_inferred, write_csv
+from tallyfold.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyfold.sources.embedded_database import store_embedded
 from tallyfold.sources.jdbc import equals_exactly, read_jdbc
-from tallyfold.sources.lines import read_numbered_lines
-from tallyfold.sources.sqlite import DRAFT_PREFIX, read_sqlite, write_sqlite
-from tallyfold.storage.versions import Versions
+from tallyfold.sources.lines import read_lines, read_numbered_lines, write_lines
+from tallyfold.sources.sqlite import open_read_only, read_sqlite, write_sqlite
+from tallyfold.storage.task_files import arrow_uri
+from tallyfold.storage.versions import KEPT_VERSIONS_SETTING, Versions
+from tallyfold.streaming.inbox import replay
 from tests.support import assert_rows, data_files, every_text, executed_plan
 
 COUNTS = "class_level string, keyword string, occurrences bigint"
@@ -42,7 +46,7 @@ def test_csv_files_read_back_exactly(spark, tmp_path):
     rows = list(zip(itertools.count(2**62), texts, amounts, reversed(texts)))
     schema = "id bigint, name string, amount double, note string"
     write_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/rows")
-    assert_rows(read_csv(spark, f"{tmp_path}/rows", schema), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/rows", schema, multi_line=True), rows)
 
 
 def test_inferred_csv_types_spare_the_text_columns(spark, tmp_path):
@@ -55,7 +59,7 @@ def test_inferred_csv_types_spare_the_text_columns(spark, tmp_path):
 
 def test_a_csv_file_without_line_breaks_in_fields_can_be_read_in_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,Name\n" + "".join(f'{n},"a,b"\n' for n in range(1000)))
-    splits = {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}
+    splits = {"spark.sql.files.maxPartitionBytes": "2000"}
     with changed_settings(spark, splits):
         rows = read_csv_inferred(spark, str(tmp_path))
         assert rows.rdd.getNumPartitions() > 3
@@ -93,13 +97,42 @@ def test_sqlite_values_take_their_declared_type(spark, tmp_path):
         read_sqlite(spark, path, "t", "misspelled string").collect()
 
 
-def test_drafts_of_lost_tasks_are_not_read(spark, tmp_path):
+def test_files_of_lost_tasks_are_not_read(spark, tmp_path):
     write_sqlite(spark.range(5, numPartitions=1), str(tmp_path), "t")
     [written] = data_files(tmp_path)
-    (tmp_path / f"{DRAFT_PREFIX}lost.db").write_bytes(written.read_bytes())
+    (tmp_path / "part-lost.db").write_bytes(written.read_bytes())
     assert_rows(read_sqlite(spark, str(tmp_path), "t", "id bigint"), zip(range(5)))
 
 
+def test_a_remote_database_is_read_from_a_passing_copy_on_disk(spark, tmp_path, monkeypatch):
+    write_sqlite(spark.range(5, numPartitions=1), str(tmp_path), "t")
+    [written] = data_files(tmp_path)
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr("tallyfold.sources.sqlite.open_store", lambda _: (remote, written.name))
+    with open_read_only("s3a://made-up/part.db") as database:
+        assert database.execute("SELECT sum(id) FROM t").fetchone() == (10,)
+        copy = Path(database.execute("PRAGMA database_list").fetchone()[2])
+        assert copy.is_file() and copy != written
+    assert not copy.exists()
+
+
+def test_hadoop_uris_are_mapped_or_refused():
+    assert arrow_uri("s3a://made-up/a%20b") == "s3://made-up/a%20b"
+    with pytest.raises(ValueError, match="cannot open"):
+        arrow_uri("ftp://made-up/a")
+
+
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    rows = [("\ufeffBard_1",)] * 7 + [("\ufeff",), ("plain",)]
+    lines = spark.createDataFrame(rows, "line_text string").coalesce(2)
+    write_lines(lines, f"{tmp_path}/batch")
+    assert_rows(read_lines(spark, f"{tmp_path}/batch"), rows)
+    inbox = replay(lines, "text", f"{tmp_path}/inbox")
+    writer = inbox.read(spark, "text", "line_text string").writeStream.format("memory")
+    inbox.start(spark, writer.queryName("marked"), str(tmp_path)).awaitTermination()
+    assert_rows(spark.table("marked"), rows)
+
+
 def test_jdbc_reads_in_parallel_and_compares_text_exactly(spark, tmp_path):
     names = ["Fighter", "Fighter ", "fighter", "Fighters", None, ""]
     rows = [(number, names[number % 6], "unread") for number in range(60)]
@@ -126,3 +159,16 @@ def test_a_version_counts_only_once_committed(spark, tmp_path):
     with versions.commit() as second:
         assert second == abandoned
     assert versions.current() == second
+
+
+def test_a_writer_removes_only_its_own_old_versions_and_lists_none(spark, tmp_path, monkeypatch):
+    with Versions(spark, str(tmp_path)).commit():
+        pass
+    monkeypatch.setattr("tallyfold.storage.versions.list_names", None)
+    with changed_settings(spark, {KEPT_VERSIONS_SETTING: "2"}):
+        versions = Versions(spark, str(tmp_path))
+    for _ in range(5):
+        with versions.commit():
+            pass
+    assert [int(path.name) for path in data_files(tmp_path)] == [0, 4, 5]
+    assert Versions(spark, str(tmp_path)).latest_number() == 5
