@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyfold.llm.__main__ import main
 from tallyfold.llm.queries import COUNTING_TOKENIZER, read_corpus_table
 from tallyfold.llm.token_counts import with_token_counts
 from tallyfold.llm.vocabularies import tokenizer_file
@@ -110,6 +111,11 @@ def test_a_result_replaces_its_namesake_and_broken_utf8_is_read(spark):
     assert_rows(with_token_counts(docs.limit(0), tokenizer_file(COUNTING_TOKENIZER)), [])
 
 
+def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["benchmark-contamination", corpus_dir, str(tmp_path)])
+    assert_rows(spark.read.parquet(str(tmp_path)).where("contaminated").select("doc_id"), [(202,)])
+
+
 def test_executors_do_not_need_the_package(tmp_path):
     root, data_dir = Path(corpus_pipeline.__file__).parent, f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     command = [sys.executable, "-c", WITHOUT_PACKAGE, str(root), data_dir]
