@@ -5,6 +5,8 @@ but the last return those documents' own columns, whatever they are. An empty ta
 every stage, and a null text counts as empty but stays null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tallyfold.llm.pii import with_personal_data
 from tallyfold.llm.quality import with_quality
 from tallyfold.llm.queries import encode_documents, read_corpus_table, train_quality_model
 from tallyfold.operators.execution import spread
-from tallyfold.storage.folders import materialize
+from tallyfold.session import build_session
+from tallyfold.storage.folders import materialize, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
+    """Apply the stages to ``documents``. Each reads its predecessor's result as stored Parquet."""
     docs = spread(read_corpus_table(spark, sf_dir, "documents"))
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="where the token ids go, replacing earlier ones")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.tables), arguments.output)
