@@ -105,7 +105,7 @@ def reloaded_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     FeatureEncoder(SURVIVAL_FEATURES).fit(usable).write().overwrite().save(path)
     encoding = FeatureEncoderModel.load(path).encoding
     new_passengers = read_table(spark, data_dir, "new_passengers")
-    return _slot_rows(new_passengers.where(is_scorable() & encoding.covers()), encoding)
+    return _slot_rows(new_passengers.where(is_scorable()), encoding)
 
 
 def extract_passenger_titles(spark: SparkSession, data_dir: str) -> DataFrame:
