@@ -75,6 +75,8 @@ def train_classifier(
     ``<model_path>-unusable``. Those, the model and, if it has a path, the validation ROC curve each
     replace earlier output.
     """
+    if not spec.columns or {"side", "fold"} & {label, row_id, *spec.columns}:
+        raise ValueError("a classifier needs features, and no input may be named side or fold")
     spark, aside_path = rows.sparkSession, f"{model_path.rstrip('/')}-unusable"
     labelled = F.isnotnull(row_id) & F.col(label).isin(0, 1)
     is_usable = labelled if usable is None else labelled & usable

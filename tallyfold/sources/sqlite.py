@@ -70,7 +70,9 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     """The ``uri`` and ``length`` of the files in a path's manifest or, without one, of all."""
     folder_uri = task_uri(spark, path)
     if exists(spark, f"{path}/{MANIFEST}"):
-        listed = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/{MANIFEST}/*.parquet")
+        listed = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/{MANIFEST}/files")
+        if not listed.inputFiles():
+            raise FileNotFoundError(f"the job that wrote {path} did not finish")
         return listed.select(F.concat(F.lit(f"{folder_uri}/"), "name").alias("uri"), "length")
     found = spark.read.format("binaryFile").load(path)
     return found.select(F.col("_metadata.file_path").alias("uri"), "length")
@@ -184,7 +186,7 @@ def write_sqlite(
             name, length = write_file(itertools.chain([first], batches))
             yield pa.record_batch({"name": [name], "length": [length]})
 
-    manifest = f"{folder}/{MANIFEST}"
+    manifest = f"{folder}/{MANIFEST}/files"
     rows.mapInArrow(write_files, MANIFEST_SCHEMA).write.parquet(manifest)
     if _files(spark, folder).isEmpty():
         summary_table(spark, [write_file([])], MANIFEST_SCHEMA).write.parquet(manifest, "append")
