@@ -7,9 +7,12 @@ answers any question about truncation or budgets.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from array import array
+from collections.abc import Callable, Sequence
+from functools import cached_property, lru_cache
+from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -21,6 +24,7 @@ from tallyfold.llm.tasks import Memo, map_texts, share
 from tallyfold.llm.vocabularies import SPLIT_PATTERN, read_merges
 
 MEMO_BYTES = 96 << 20
+REMEMBERED_PAIRS = 1 << 18
 
 WORDS = regex.compile(SPLIT_PATTERN)
 # A prefix is split as the whole text is, except that it keeps a final run of white space in one
@@ -48,7 +52,6 @@ class PrefixCounter:
         for rank, (left, right) in enumerate(merges):
             if left in self.origin and right in self.origin and self._stay_apart(left, right, rank):
                 self.origin.setdefault(left + right, (rank, left, right))
-        self.longest_ending_in = {token[-2:]: len(token) for token in sorted(self.origin, key=len)}
         longest_first = sorted(specials, key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
 
@@ -69,23 +72,34 @@ class PrefixCounter:
                 return True
         return False
 
+    @cached_property
+    def _can_follow(self) -> Callable[[bytes, bytes], bool]:
+        return lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+
+    @cached_property
+    def _token_finder(self) -> ahocorasick.Automaton:
+        """Lists the tokens that end at each position of a word, position by position."""
+        automaton = ahocorasick.Automaton()
+        for token in self.origin:
+            automaton.add_word(token.decode("latin-1"), token)
+        automaton.make_automaton()
+        return automaton
+
     def _word_steps(self, word: str) -> bytes:
         """By how much each character of a word changes its count, as 16-bit integers."""
-        data = word.encode()
-        last, counts = [b"", data[:1]], [0, 1]
-        for end in range(2, len(data) + 1):
-            longest = self.longest_ending_in.get(data[end - 2 : end], 1)
-            for start in range(max(0, end - longest), end):
-                token = data[start:end]
-                if token in self.origin and (not start or self._stay_apart(last[start], token)):
-                    break
-            last.append(token)
-            counts.append(counts[start] + 1)
+        data, can_follow = word.encode(), self._can_follow
+        last, counts = [b""], [0]
+        for at, token in self._token_finder.iter(data.decode("latin-1")):
+            if at + 1 == len(last):
+                start = at + 1 - len(token)
+                if not start or can_follow(last[start], token):
+                    last.append(token)
+                    counts.append(counts[start] + 1)
         if word in LONG_CONTRACTIONS:
             counts[2] = 2
         if len(data) > len(word):
             counts = [count for count, byte in zip(counts, data + b" ") if byte & 0xC0 != 0x80]
-        return np.array([b - a for a, b in zip(counts, counts[1:])], np.int16).tobytes()
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     @cached_property
     def _steps(self) -> Memo:
