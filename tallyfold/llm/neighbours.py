@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 ROWS_PER_BUCKET = 32
 ROWS_PER_STEP = 512
+# Unless the caller says otherwise, one side of a tile holds vectors of this many components in all.
+TILE_COMPONENTS = 1 << 20
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -166,7 +168,7 @@ def nearest_neighbours(
     recall: float = 0.97,
     tables: int = 4,
     sample_rows: int = 100,
-    tile_rows: int = 16_384,
+    tile_rows: int | None = None,
     seed: int = 13,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: query_id, rank from 1, vec_id and score, the distance.
@@ -194,6 +196,7 @@ def nearest_neighbours(
     typical = _matrix(_sample(index, sample_rows)["vector"])
     hashing = CrossPolytopeHash(typical, count / ROWS_PER_BUCKET, tables, seed)
     probes = _probes_for_recall(index, sample, hashing, k, recall)
+    tile_rows = tile_rows or math.ceil(TILE_COMPONENTS / length)
     while True:
         found = _search(index, asking, hashing, probes, k, tile_rows)
         complete = found.where(F.col("rank") == k).select("query_id")
