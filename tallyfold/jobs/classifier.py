@@ -16,7 +16,7 @@ from tallyfold.learning.roc import roc_auc
 from tallyfold.learning.splits import TRAIN, VALIDATION, side_of
 from tallyfold.learning.term_model import TermModel
 from tallyfold.learning.tuning import tune
-from tallyfold.operators.execution import run_concurrently
+from tallyfold.operators.execution import run_together
 from tallyfold.sources.tables import summary_table
 from tallyfold.storage.folders import materialize, write_table
 
@@ -94,7 +94,7 @@ def train_classifier(
     ]
     if roc_path:
         steps.append(lambda: write_roc_file(scored, VALIDATION, roc_path))
-    areas, *_ = run_concurrently(spark, lambda step: step(), steps)
+    areas, *_ = run_together(spark, *steps)
     log.info("mean ROC areas are %s; chose %s, which reaches %s", means, best, areas)
 
     report = []

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.numbers import finite
 from tallyfold.learning.feature_spec import FeatureSpec
 from tallyfold.learning.vectors import FEATURES, sparse_vector, store_vectors
+from tallyfold.operators.execution import run_together
 from tallyfold.operators.joins import broadcast_if_small, look_up, row_bytes
 from tallyfold.operators.profiling import sample_sd
 from tallyfold.sources.tables import summary_table
@@ -187,8 +188,11 @@ def learn_encodings(
     memberships = F.array(*(F.when(test, number) for number, test in enumerate(samples)))
     sampled = rows.withColumn(SAMPLE, F.explode(memberships)).where(F.isnotnull(SAMPLE))
     sampled, means = _fill_by_groups(sampled, spec)
-    numerics = _learn_scales(sampled, spec.numerics, len(samples))
-    categories = _learn_slots(sampled, spec, len(samples))
+    numerics, categories = run_together(
+        rows.sparkSession,
+        lambda: _learn_scales(sampled, spec.numerics, len(samples)),
+        lambda: _learn_slots(sampled, spec, len(samples)),
+    )
     return [
         Encoding(spec, size, starts, scales, slots, means.where(F.col(SAMPLE) == at).drop(SAMPLE))
         for at, ((size, scales), (starts, slots)) in enumerate(zip(numerics, categories))

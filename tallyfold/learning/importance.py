@@ -38,7 +38,7 @@ def leave_one_out(rows: DataFrame, spec: FeatureSpec, label: str, penalty: Penal
         )
         examples = store_vectors(entries.withColumn(FEATURES, vector.withField("values", blanked)))
         fitted = logistic_regression("label", penalty, CONVERGED).fit(examples)
-        margin = dot(fitted.coefficients.toArray()) + fitted.intercept
+        margin = dot(fitted.coefficients.toArray(), len(spec.columns)) + fitted.intercept
         return examples.select(F.lit(name).alias("left_out"), "label", margin.alias("score"))
 
     refits = run_concurrently(rows.sparkSession, scores_without, blocks)

@@ -5,6 +5,8 @@ to the order of the rows. Extrapolating from the gradients at a few nearby point
 removes that remainder. Each is one aggregation, whose cost is linear in rows and in slots.
 """
 
+import sys
+
 import numpy as np
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -18,27 +20,31 @@ MAX_PASSES = 24
 SETTLED = 1e-12
 
 
-def _summed_gradient(examples: DataFrame, label: str, weights: np.ndarray) -> np.ndarray:
+def _summed_gradient(rows: DataFrame, label: str, weights: np.ndarray, inputs: int) -> np.ndarray:
     """The gradient of the summed log loss. The last weight is the intercept."""
-    error = (sigmoid(dot(weights) + float(weights[-1])) - F.col(label)).alias("error")
-    errors = examples.select(error, F.unwrap_udt(FEATURES).alias("x"))
-    entries = F.map_from_arrays(
-        F.array_append("x.indices", len(weights) - 1), F.array_append("x.values", 1.0)
-    )
-    by_slot = errors.select("error", F.explode(entries).alias("slot", "input")).groupBy("slot")
-    slots, sums = by_slot.agg(F.expr("sum(error * input)")).toArrow().columns
-    return np.bincount(slots, sums, len(weights))
-
-
-def settle(examples: DataFrame, label: str, penalty: Penalty, weights: np.ndarray) -> np.ndarray:
-    """Weights at least as near the optimum as those given, which end with the intercept."""
+    error = sigmoid(dot(weights, inputs) + float(weights[-1])) - F.col(label)
+    # MLlib sums vectors only under positive weights, so each label's errors are summed apart.
+    size = F.greatest(F.abs(error), F.lit(sys.float_info.min)).alias("size")
+    sums = Summarizer.sum(F.col(FEATURES), F.col("size")), F.sum("size")
+    by_label = rows.select(label, FEATURES, size).groupBy(label).agg(*sums).collect()
+    return sum((1 - 2 * y) * np.append(vector.toArray(), total) for y, vector, total in by_label)
+
+
+def settle(
+    examples: DataFrame, label: str, inputs: int, penalty: Penalty, weights: np.ndarray
+) -> np.ndarray:
+    """Weights at least as near the optimum as those given, which end with the intercept.
+
+    The examples' vectors have one entry at most for each of so many ``inputs``.
+    """
     count, spread = examples.agg(F.count("*"), Summarizer.std(F.col(FEATURES))).first()
     sd = np.append(spread.toArray(), 0.0)
     rates = np.append(np.divide(1, sd**2, np.zeros_like(sd), where=sd > 0)[:-1], 1.0)
     ridge, lasso = penalty.reg * (1 - penalty.l1_ratio) * sd**2, penalty.reg * penalty.l1_ratio * sd
 
     def pull(point: np.ndarray) -> np.ndarray:
-        moved = point - rates * (_summed_gradient(examples, label, point) / count + ridge * point)
+        gradient = _summed_gradient(examples, label, point, inputs) / count + ridge * point
+        moved = point - rates * gradient
         return np.sign(moved) * np.maximum(np.abs(moved) - rates * lasso, 0) - point
 
     points, pulls = [weights], [pull(weights)]

@@ -74,5 +74,5 @@ def fit_to_convergence(
     examples = encoding.vectors(rows, label)
     fitted = logistic_regression(label, penalty, CONVERGED).fit(examples)
     weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
-    weights = settle(examples, label, penalty, weights)
+    weights = settle(examples, label, len(spec.columns), penalty, weights)
     return TermModel.from_weights(encoding, weights[-1], weights[:-1])

@@ -22,7 +22,7 @@ from tallyfold.learning.roc import roc_auc
 from tallyfold.learning.splits import FOLDS, fold_of
 from tallyfold.learning.term_model import TermModel
 from tallyfold.learning.vectors import dot
-from tallyfold.operators.execution import run_concurrently
+from tallyfold.operators.execution import run_concurrently, run_together
 
 
 class FoldResult(NamedTuple):
@@ -67,7 +67,8 @@ def _fold_results(
         models = run_concurrently(
             spark, lambda penalty: logistic_regression(label, penalty, effort).fit(seen), penalties
         )
-        scores = F.posexplode(F.array(*(dot(model.coefficients.toArray()) for model in models)))
+        entries = len(encodings[fold].spec.columns)
+        scores = F.posexplode(F.array(*(dot(m.coefficients.toArray(), entries) for m in models)))
         return unseen.select("fold", F.col(label).alias("label"), scores.alias("model", "score"))
 
     areas = {}
@@ -107,12 +108,16 @@ def tune(
 ) -> Tuning:
     """Cross-validate a grid, and fit its best penalty to all rows with the same estimator."""
     dealt, encodings = _deal(rows, spec, row_id, folds)
-    results = _fold_results(dealt, encodings, label, grid, effort)
+    results, examples = run_together(
+        rows.sparkSession,
+        lambda: _fold_results(dealt, encodings, label, grid, effort),
+        lambda: encodings[-1].vectors(dealt, label),
+    )
     means = {}
     for penalty, own in itertools.groupby(results, lambda result: result.penalty):
         areas = [result.auc for result in own if result.auc is not None]
         means[penalty] = fmean(areas) if areas else None
     best = max(means, key=lambda penalty: means[penalty] or 0.0)
-    fitted = logistic_regression(label, best, effort).fit(encodings[-1].vectors(dealt, label))
+    fitted = logistic_regression(label, best, effort).fit(examples)
     model = TermModel.from_weights(encodings[-1], fitted.intercept, fitted.coefficients.toArray())
     return Tuning(means, best, model)

@@ -29,9 +29,13 @@ def store_vectors(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
-def dot(weights: np.ndarray) -> Column:
-    """The product of stored ``features`` with weights, which travel as one constant."""
+def dot(weights: np.ndarray, entries: int) -> Column:
+    """The product of weights with stored ``features`` of at most so many entries.
+
+    The weights travel as one constant. The sum is written out, so that Spark can compile it.
+    """
     vector = F.unwrap_udt(FEATURES)
+    slots, values = vector.indices, vector.values
     listed = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
-    products = F.zip_with(vector.indices, vector.values, lambda slot, value: listed[slot] * value)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    products = (F.get(listed, F.get(slots, at)) * F.get(values, at) for at in range(entries))
+    return sum((F.coalesce(product, F.lit(0.0)) for product in products), F.lit(0.0))

@@ -55,3 +55,8 @@ def run_concurrently(spark: SparkSession, work: Callable, items: Collection) ->
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable) -> list:
+    """Run a few independent steps that start Spark jobs at once, and give their results."""
+    return run_concurrently(spark, lambda step: step(), steps)
