@@ -29,6 +29,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The same plans recur from test to test, so their compiled code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Far from UTC, to expose any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
