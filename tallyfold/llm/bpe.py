@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import with_costly_column
+from tallyfold.llm.splitting import pattern_words
 from tallyfold.llm.tasks import SLICE_BYTES, Memo, map_texts, share, slices
 from tallyfold.llm.vocabularies import SPLIT_PATTERN, read_ranks
 from tallyfold.llm.words import byte_strings, raw_bytes, running_total
@@ -98,7 +99,7 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The ids of each text."""
-        split = [self.pattern.findall(text, concurrent=False) for text in texts]
+        split = [pattern_words(self.pattern, text) for text in texts]
         self._learn(chain.from_iterable(split))
         packed = [b"".join(map(self.lexicon.__getitem__, words)) for words in split]
         offsets = running_total(np.array([len(ids) // 4 for ids in packed], np.int64))

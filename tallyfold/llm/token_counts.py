@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import with_costly_column
+from tallyfold.llm.splitting import pattern_words
 from tallyfold.llm.tasks import Memo, map_texts, share
 from tallyfold.llm.vocabularies import SPLIT_PATTERN, read_merges
 
@@ -106,7 +107,7 @@ class PrefixCounter:
         return Memo(self._word_steps, MEMO_BYTES)
 
     def _ordinary_counts(self, text: str) -> np.ndarray:
-        steps = b"".join(map(self._steps.__getitem__, WORDS.findall(text, concurrent=False)))
+        steps = b"".join(map(self._steps.__getitem__, pattern_words(WORDS, text)))
         counts = np.zeros(len(text) + 1, np.int32)
         np.cumsum(np.frombuffer(steps, np.int16), out=counts[1:])
         for run in WHITE_RUN.finditer(text):

@@ -3,13 +3,16 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyfold.llm import bpe, queries
+from tallyfold.llm.splitting import pattern_words
 from tallyfold.llm.tasks import Memo
 from tallyfold.llm.token_counts import (
     PrefixCounter,
@@ -49,6 +52,24 @@ def test_every_prefix_counts_as_a_text_of_its_own():
         assert counter.prefix_counts(text).tolist() == expected, text
 
 
+@pytest.mark.parametrize("members", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_does(members):
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("own", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+    expected = set(bytes(matcher.encode_ordinary(every)).decode())
+    assert not expected.symmetric_difference(pattern_words(regex.compile(members), every))
+
+
+def test_recent_letters_and_digits_split_as_in_the_libraries():
+    counter, ranks = PrefixCounter(*read_merges(MERGES)), read_ranks(RANKS)
+    texts = [f"a{new}'s 1{new}'re {new}..." for new in "\u088f\ua7ce\U00011de0\U000323b0"]
+    assert bpe.Codec(ranks).encode(texts).to_pylist() == list(map(encoder(ranks), texts))
+    for text in texts:
+        expected = [count(text[:end]) for end in range(len(text) + 1)]
+        assert counter.prefix_counts(text).tolist() == expected
+
+
 def test_odd_texts_are_counted_whole(spark):
     counted = by_id(with_token_counts(documents(spark, ODD_TEXTS), MERGES), "tokens")
     expected = [(len((text or "").encode()), count(text), [], None) for text in ODD_TEXTS]
