@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import lower_ascii, text_or_empty, unused_name, with_costly_column
 from tallyfold.llm.tasks import map_texts, share
+from tallyfold.llm.window_screen import WindowScreen, fit_window_screen
 from tallyfold.llm.words import raw_bytes, running_total, split_words
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.storage.folders import materialize
@@ -126,24 +127,42 @@ def _merge_spans(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
 
 
-def _add_findings(
-    docs: DataFrame, scanned: DataFrame, text: Column, out: str, parts: list[DataFrame], window: int
-) -> DataFrame:
-    """Scan for further parts of a benchmark, one at a time, and add their hits to ``out``."""
-    key, more = unused_name(scanned, "digest"), unused_name(scanned, "more")
-    digest = F.sha2(text_or_empty(text), 256)
+def _digest(text: Column) -> Column:
+    return F.sha2(text_or_empty(text), 256)
+
+
+def _suspects(docs: DataFrame, text: Column, screen: WindowScreen) -> DataFrame:
+    """Store the distinct texts that may hold one of a screen's windows."""
+    shared = share(docs.sparkSession, screen)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        return shared.value.suspects(split_words(texts, SEPARATORS))
+
+    texts = docs.select(text.alias("text"))
+    judged = with_costly_column(texts, "suspect", map_texts(F.col("text"), judge, pa.bool_()))
+    return materialize(judged.where("suspect").select("text").distinct(), "suspects")
+
+
+def _hits_by_text(suspects: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Scan for parts of a benchmark, one at a time. Gives each hit text's digest and findings."""
     passes = []
     for part in parts:
-        found = F.explode(F.array(_scan(text, part, window)))
-        hits = docs.select(digest.alias(key), found.alias("found")).where("size(found.spans) > 0")
-        passes.append(materialize(hits.distinct(), "benchmark-hits"))
+        found = F.explode(F.array(_scan(F.col("text"), part, window))).alias("found")
+        hits = suspects.select(_digest(F.col("text")).alias("digest"), found)
+        passes.append(materialize(hits.where("size(found.spans) > 0"), "benchmark-hits"))
     lists = (F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in FINDINGS.names[1:])
-    by_text = reduce(DataFrame.union, passes).groupBy(key).agg(F.struct(*lists).alias(more))
-    by_text = broadcast_if_small(materialize(by_text, "benchmark-hits"))
+    by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.struct(*lists).alias("found"))
+    return materialize(by_text, "benchmark-hits")
+
+
+def _add_findings(scanned: DataFrame, text: Column, out: str, hits: DataFrame) -> DataFrame:
+    """Add the hits of further parts of a benchmark to those in ``out``."""
+    key, more = unused_name(scanned, "digest"), unused_name(scanned, "more")
+    by_text = broadcast_if_small(hits.toDF(key, more))
     own, other = F.col(out), F.col(more)
     merged = own.withField("spans", _merge_spans(F.concat(own.spans, other.spans)))
     merged = merged.withField("item_ids", F.sort_array(F.array_union(own.item_ids, other.item_ids)))
-    joined = scanned.join(by_text, digest == F.col(key), "left")
+    joined = scanned.join(by_text, _digest(text) == F.col(key), "left")
     return joined.withColumn(out, F.when(other.isNull(), own).otherwise(merged)).drop(key, more)
 
 
@@ -168,8 +187,9 @@ def with_contamination(
     document is contaminated if some words, and at least ``min_percent`` of them, are hit.
 
     The normalised benchmark is measured before it is broadcast. Beyond ``automaton_bytes``, of
-    which a worker needs some 150 times as much memory, it is dealt over several automata that take
-    a pass each and give the same result.
+    which a worker needs some 150 times as much memory, it is dealt over several automata that give
+    the same result. However many there are, the documents are then read twice: by the first
+    automaton, and by a Bloom filter that picks out the texts which the others need to scan.
 
     A null or empty text has no words and is clean, as is every text under an empty benchmark.
     Texts of any length are scanned whole, and repeated documents each keep their row. Repeated
@@ -183,7 +203,9 @@ def with_contamination(
 
     scanned = with_costly_column(docs, out, _scan(F.col(text), first, window))
     if others:
-        scanned = _add_findings(docs, scanned, F.col(text), out, others, window)
+        screen = fit_window_screen(passages.where(part > 0), window, size)
+        hits = _hits_by_text(_suspects(docs, F.col(text), screen), others, window)
+        scanned = _add_findings(scanned, F.col(text), out, hits)
     found = F.col(out)
     n_hit = F.aggregate(
         found.spans, F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word

@@ -2,13 +2,12 @@
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallyfold.llm.words import split_words
+from tallyfold.llm.shingles import mix, shingle_sets
 
 SHINGLES_PER_STEP = 256
 # A true link is missed only if its estimate falls this many standard deviations short.
@@ -24,13 +23,6 @@ SKETCH = pa.struct(
 )
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, with the constants of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
 @dataclass(frozen=True)
 class MinHash:
     """When two texts are linked, and the sketches that find such texts.
@@ -54,26 +46,12 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A shorter text is one shingle."""
-        words = split_words(texts)
-        coded = words.values.dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        hashed = hashed[coded.indices.to_numpy()]
-        remaining = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(hashed))
-        shingles = hashed
-        for ahead in range(1, self.shingle_words):
-            longer = _mix(shingles) + np.roll(hashed, -ahead)
-            shingles = np.where(remaining > ahead, longer, shingles)
-        sets = []
-        for start, end in pairwise(words.bounds.tolist()):
-            own = np.sort(shingles[start : min(end, max(start + 1, end - self.shingle_words + 1))])
-            sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-        return sets
+        return shingle_sets(texts, self.shingle_words)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each set's 128-bit fingerprint, size, packed signature and bucket in every band."""
         sets = self.shingle_sets(texts)
-        salts = _mix(np.arange(self.hashes, dtype=np.uint64) + np.uint64((self.seed << 32) + 1))
+        salts = mix(np.arange(self.hashes, dtype=np.uint64) + np.uint64((self.seed << 32) + 1))
         multipliers = salts.astype(np.uint32) | 1
         minima = np.full((len(sets), self.hashes), 0xFFFFFFFF, np.uint32)
         for lowest, shingles in zip(minima, sets):
@@ -82,7 +60,7 @@ class MinHash:
                 permuted = odd[at : at + SHINGLES_PER_STEP] * multipliers
                 np.minimum(lowest, permuted.min(axis=0), out=lowest)
         # Scrambled, or the low bits of unequal minima would agree in all permutations or none.
-        minima = _mix(minima + salts)
+        minima = mix(minima + salts)
         planes = np.stack([minima.astype(np.uint8) >> bit & 1 for bit in range(self.bits)], axis=1)
         signatures = np.packbits(np.pad(planes, [(0, 0), (0, 0), (0, -self.hashes % 64)]), axis=2)
         buckets = minima.reshape(len(sets), self.bands, self.band_rows).sum(axis=2).view(np.int64)

@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tallyfold.llm.decontamination import WORD, with_contamination
 from tallyfold.llm.queries import benchmark_contamination
+from tallyfold.llm.window_screen import fit_window_screen
+from tallyfold.llm.words import split_words
 from tallyfold.sources.tables import summary_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
 
@@ -56,6 +59,33 @@ def test_hits_equal_brute_force_however_many_automata(spark, automaton_bytes):
         assert all(one.end_word < other.first_word for one, other in zip(got.spans, got.spans[1:]))
 
 
+def test_a_large_benchmark_reads_the_documents_only_twice(spark):
+    items = [(item, prose(item, 40)) for item in range(20)]
+    texts = [*(text for _, text in items), *(prose(seed, 40) for seed in range(100, 130))]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    found = with_contamination(docs, summary_table(spark, items, ITEMS), automaton_bytes=1_200)
+    expected = [item_ids for _, _, item_ids in brute_force(texts, items)]
+    assert by_id(found, "contamination.item_ids") == expected
+    assert reads.value == 2 * len(texts)
+
+
+@pytest.mark.parametrize(("size", "wrongly_suspected"), [(50_000, 0), (1, 200)])
+def test_the_screen_clears_only_clean_texts_however_full(spark, size, wrongly_suspected):
+    passages = [prose(seed, 3 + seed) for seed in range(100)]
+    screen = fit_window_screen(summary_table(spark, zip(passages), "passage string"), 13, size)
+    quoting = [f"so {' '.join(passage.split()[-13:])} ends" for passage in passages]
+    clean = ["", *(prose(seed, 200) for seed in range(1_000, 1_200))]
+    assert all(screen.suspects(split_words(pa.array(quoting))).to_pylist())
+    assert sum(screen.suspects(split_words(pa.array(clean))).to_pylist()) == wrongly_suspected
+
+
 def test_spans_are_code_points_of_the_original_and_fields_stay_apart(spark):
     schema = "item_id long, question string, answer string"
     benchmark = summary_table(spark, [(1, "What is éa?", "Forty two")], schema)
