@@ -49,6 +49,23 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.select(F.col(key).cast("long").alias("id"), values.alias("vector"))
 
 
+def _without_spare_copies(index: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Leave out the rows that can never be an answer, and say about how many those are.
+
+    Ties go to the smaller key and a query passes over only its own, so of equal vectors the
+    ``k + 1`` smallest keys stand for all.
+    """
+    copies = index.groupBy(F.xxhash64("vector").alias("digest")).count()
+    crowded = materialize(copies.where(F.col("count") > k + 1), "copies")
+    spare = crowded.agg(F.sum(F.col("count") - k - 1)).first()[0]
+    if not spare:
+        return index, 0
+    crowded, is_crowded = broadcast_if_small(crowded), F.xxhash64("vector") == F.col("digest")
+    few, many = (index.join(crowded, is_crowded, how) for how in ("anti", "semi"))
+    firsts = top_per_group(many.distinct(), ["vector"], [F.col("id")], k + 1).drop("place")
+    return few.union(materialize(firsts, "first-copies")), spare
+
+
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id"), "vector").limit(size).toArrow()
 
@@ -176,7 +193,8 @@ def nearest_neighbours(
     Every vector is indexed. Only the index's centre and scale are fitted on ``sample_rows``
     vectors, and its number of probes on as many queries: they are answered by brute force over all
     vectors, and probing widens until it reaches ``recall`` of those answers. A query that finds
-    fewer than ``k`` probes on until it has them or has seen every bucket.
+    fewer than ``k`` probes on until it has them or has seen every bucket. A vector with many
+    copies is indexed under just the keys that can win a tie, so they add no work to a search.
 
     A query never finds its own key, and ties go to the smaller key. Rows without a key, and vectors
     that are null, zero, not finite throughout or not of the commonest length, take no part. A
@@ -193,8 +211,9 @@ def nearest_neighbours(
     sample = _sample(asking, sample_rows)
     if not len(sample):
         return results
+    index, spare = _without_spare_copies(index, k)
     typical = _matrix(_sample(index, sample_rows)["vector"])
-    hashing = CrossPolytopeHash(typical, count / ROWS_PER_BUCKET, tables, seed)
+    hashing = CrossPolytopeHash(typical, (count - spare) / ROWS_PER_BUCKET, tables, seed)
     probes = _probes_for_recall(index, sample, hashing, k, recall)
     tile_rows = tile_rows or math.ceil(TILE_COMPONENTS / length)
     while True:

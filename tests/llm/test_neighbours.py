@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tallyfold.llm import neighbours
 from tallyfold.llm.cross_polytope import CrossPolytopeHash, hadamard
 from tallyfold.llm.neighbours import nearest_neighbours
 from tallyfold.llm.queries import embedding_neighbours
@@ -64,6 +65,22 @@ def test_recall_holds_beyond_the_sample_with_uneven_lengths_and_a_hot_vector(spa
     assert_rows(found.where("query_id = 955"), brute_force(vectors, [955]))
 
 
+def test_copies_of_a_vector_add_no_candidates_and_change_no_answer(spark, monkeypatch):
+    vectors = {key: [1.0 + key % 2, 2.0] for key in range(4_000)} | {4_000: [1.25, 2.0]}
+    rows = summary_table(spark, [*vectors.items(), *[(0, vectors[0])] * 20], VECTORS)
+    search, searched = neighbours._search, []
+
+    def measured(index, *others):
+        searched.append(index.count())
+        return search(index, *others)
+
+    monkeypatch.setattr(neighbours, "_search", measured)
+    asked = [0, 1, 20, 22, 3_999, 4_000]
+    found = nearest_neighbours(rows, rows.where(rows.vec_id.isin(asked)))
+    assert_rows(found, brute_force(vectors, asked))
+    assert searched == [2 * 11 + 1]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [1.0, 0.0], 5: [-3e30, 1e-30]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
