@@ -94,30 +94,46 @@ def write_warc(
     manifest.write.parquet(f"{folder}/{MANIFEST}")
 
 
+def _read_splits(splits: DataFrame, prefix: str, payloads: bool) -> DataFrame:
+    """The captures in splits of the archives at ``prefix`` plus ``file``. A task reads a split."""
+    schema = StructType.fromDDL(f"{RECORDS}, payload binary" if payloads else RECORDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def captures(file: str, start: int, end: int) -> Iterator[dict]:
+        store, path = open_store(prefix + file)
+        with store.open_input_file(path) as archive:
+            stored = pa.BufferedInputStream(archive.get_stream(start, end - start), BUFFER_BYTES)
+            for offset, length, data in gzip_members(stored, start, end):
+                if record := parse_record(data):
+                    yield record | {"file": file, "offset": offset, "length": length}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for step in batched(captures(**split), RECORDS_PER_STEP):
+                yield pa.RecordBatch.from_pylist(list(step), arrow_schema)
+
+    tasks = splits.repartitionByRange(max(splits.count(), 1), "file", "start")
+    return tasks.mapInArrow(read, schema)
+
+
 def read_warc(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
     """One row per record that ``write_warc`` committed, with where it lies. A task reads a split.
 
     Every response is checked against its digest. ``payload`` is null for a revisit, whose size and
     digest are still those of the full payload, and is left out unless ``payloads`` is set.
     """
-    folder_uri = task_uri(spark, folder)
-    schema = StructType.fromDDL(f"{RECORDS}, payload binary" if payloads else RECORDS)
-    arrow_schema = to_arrow_schema(schema)
+    splits = spark.read.schema(SPLITS).parquet(f"{folder}/{MANIFEST}")
+    return _read_splits(splits, f"{task_uri(spark, folder)}/", payloads)
 
-    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = open_store(folder_uri)
-        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with store.open_input_file(f"{path}/{split['file']}") as archive:
-                stored = pa.BufferedInputStream(
-                    archive.get_stream(split["start"], split["end"] - split["start"]), BUFFER_BYTES
-                )
-                records = (
-                    parse_record(data) | {"file": split["file"], "offset": offset, "length": length}
-                    for offset, length, data in gzip_members(stored, split["start"], split["end"])
-                )
-                for step in batched(records, RECORDS_PER_STEP):
-                    yield pa.RecordBatch.from_pylist(list(step), arrow_schema)
 
-    splits = spark.read.schema(SPLITS).parquet(f"{folder}/{MANIFEST}")
-    tasks = splits.repartitionByRange(max(splits.count(), 1), "file", "start")
-    return tasks.mapInArrow(read_splits, schema)
+def read_crawl(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
+    """As ``read_warc``, for the ``*.warc.gz`` files of any crawler at or below a path.
+
+    A task streams one file, and ``file`` is its URI. Only responses and revisits give rows, so
+    empty files and folders give none. A missing page id is null, as are a revisit's size and
+    digest where it does not state them. A file that is compressed as a whole is refused.
+    """
+    listing = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listing.format("binaryFile").load(path)
+    splits = files.selectExpr("_metadata.file_path AS file", "0L AS start", "length AS end")
+    return _read_splits(materialize(splits, "archives"), "", payloads)

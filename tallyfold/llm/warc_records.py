@@ -1,7 +1,8 @@
-"""Single WARC 1.1 records of HTML responses, each compressed as a gzip member of its own."""
+"""Single WARC records, each compressed as a gzip member of its own. Version 1.1 is written."""
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -83,22 +84,46 @@ def gzip_members(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, in
         start += length - len(pending)
 
 
-def parse_record(data: bytes) -> dict:
-    """The fields of a record. Raises if a response's payload does not match its digest."""
+def _checked_digest(fields: dict[str, str], http: dict[str, str], payload: bytes) -> str | None:
+    """A record's stated digest, which must fit a response if it is a base32 SHA-1.
+
+    Crawlers disagree on which bytes of a chunked payload to digest, so those are not checked.
+    """
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if fields["warc-type"] != RESPONSE:
+        return stated or None
+    actual = _digest(hashlib.sha1(payload).digest())
+    if len(stated) == len(actual) and stated.upper() != actual and "transfer-encoding" not in http:
+        raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
+    return stated or actual
+
+
+def _whole_number(text: str | None) -> int | None:
+    return int(text) if text and re.fullmatch("-?[0-9]+", text) else None
+
+
+def parse_record(data: bytes) -> dict | None:
+    """The fields of a response or revisit, and None for a record of any other type.
+
+    Raises unless the data is exactly one record, or if a payload does not match its digest.
+    """
     fields, rest = _split_header(data)
-    http, payload = _split_header(rest[: int(fields["content-length"])])
+    size = int(fields["content-length"])
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError(f"{fields['warc-record-id']} does not exactly fill its gzip member")
+    if fields["warc-type"] not in (RESPONSE, REVISIT):
+        return None
     is_response = fields["warc-type"] == RESPONSE
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if is_response and _digest(hashlib.sha1(payload).digest()) != digest:
-        raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
-    page_id, refers_to = (fields.get(name) for name in ("page-id", "refers-to-page-id"))
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_header(rest[:size]) if is_http else ({}, rest[:size])
+    url = fields["warc-target-uri"]
     return {
-        "page_id": page_id and int(page_id),
-        "url": fields["warc-target-uri"],
+        "page_id": _whole_number(fields.get("page-id")),
+        "url": url[1:-1] if data.startswith(b"WARC/1.0") and url.startswith("<") else url,
         "captured_at": datetime.fromisoformat(fields["warc-date"]),
         "record_type": fields["warc-type"],
-        "refers_to": refers_to and int(refers_to),
-        "payload_bytes": len(payload) if is_response else int(http["content-length"]),
-        "payload_digest": digest,
+        "refers_to": _whole_number(fields.get("refers-to-page-id")),
+        "payload_bytes": len(payload) if is_response else _whole_number(http.get("content-length")),
+        "payload_digest": _checked_digest(fields, http, payload),
         "payload": payload if is_response else None,
     }

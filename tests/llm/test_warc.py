@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.capture_index import capture_histories, loser_tree_merge
 from tallyfold.llm.queries import archived_captures
 from tallyfold.llm.urls import url_key
-from tallyfold.llm.warc import read_warc, write_warc
+from tallyfold.llm.warc import read_crawl, read_warc, write_warc
 from tallyfold.llm.warc_records import parse_record
 from tallyfold.sources.tables import summary_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, stored
@@ -110,6 +110,53 @@ def test_damage_is_reported_and_archives_are_never_overwritten(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def crawled(kind, day, block, *fields, url="<http://a.test/>", content="application/http"):
+    """A record as another crawler might write it, made up for the test."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{kind}{day}>", *fields]
+    lines += [f"WARC-Date: 2025-03-0{day}T12:00:00Z", f"WARC-Target-URI: {url}"]
+    lines += [f"Content-Type: {content}", f"Content-Length: {len(block)}", "", block, "", ""]
+    return "\r\n".join(lines).encode()
+
+
+def test_captures_of_other_crawlers_merge_into_one_history(spark, tmp_path):
+    ok, stated = "HTTP/1.1 200 OK\r\n\r\n", "WARC-Payload-Digest: sha256:ab"
+    files = {
+        "late crawl%/b.warc.gz": [
+            crawled("warcinfo", 1, "software: any", content="application/warc-fields"),
+            crawled("request", 3, "GET / HTTP/1.1\r\n\r\n"),
+            crawled("revisit", 3, "", stated),
+            crawled("response", 1, ok + "old"),
+        ],
+        "a.warc.gz": [
+            crawled("response", 2, ok + "newer", stated),
+            crawled("response", 2, "a\r\n\r\nb", url="dns:a.test", content="text/dns"),
+        ],
+        "empty.warc.gz": [],
+        "notes.gz": [b"no archive"],
+    }
+    assert_rows(read_crawl(spark, str(tmp_path)), [])
+    for name, records in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records)))
+    lookup, old = (facts[2] for facts in brute_force([(1, "a\r\n\r\nb"), (2, "old")]))
+    index = capture_histories(read_crawl(spark, str(tmp_path)))
+    assert_rows(
+        index.select("url", "capture_no", *FACTS),
+        [
+            ("dns:a.test", 1, None, 6, lookup, "response", None),
+            ("http://a.test/", 1, None, 3, old, "response", None),
+            ("http://a.test/", 2, None, 5, "sha256:ab", "response", None),
+            ("http://a.test/", 3, None, None, "sha256:ab", "revisit", None),
+        ],
+    )
+
+
+def test_an_archive_compressed_as_a_whole_is_refused(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(crawled("warcinfo", 1, "") * 2))
+    with pytest.raises(PythonException, match="gzip member"):
+        read_crawl(spark, str(tmp_path)).collect()
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     write_warc(summary_table(spark, [], PAGES), str(tmp_path))
     assert_rows(capture_histories(read_warc(spark, str(tmp_path))), [])
