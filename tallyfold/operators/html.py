@@ -29,6 +29,13 @@ def with_element_text(rows: DataFrame, html: str, selectors: Mapping[str, Select
     return compute_once(parsed, **texts).drop("_parsed")
 
 
+def with_page_text(rows: DataFrame, html: str, selectors: Mapping[str, Selector]) -> DataFrame:
+    """As ``with_element_text``, but straight by the parser: whole pages are hardly ever tidy."""
+    parsed = rows.withColumn("_parsed", parsed_first_texts(F.col(html), list(selectors.values())))
+    texts = {name: F.get("_parsed", at) for at, name in enumerate(selectors)}
+    return compute_once(parsed, **texts).drop("_parsed")
+
+
 def with_element_texts(
     rows: DataFrame, html: str, name: str, selector: Selector, within: Selector | None = None
 ) -> DataFrame:

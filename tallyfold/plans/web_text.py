@@ -7,7 +7,7 @@ from tallyfold.functions.html_parsing import Selector
 from tallyfold.functions.text import normalize_terms, split_words, squeeze_whitespace
 from tallyfold.operators.counting import keyword_counts
 from tallyfold.operators.execution import spread
-from tallyfold.operators.html import with_element_text
+from tallyfold.operators.html import with_page_text
 from tallyfold.sources.tables import read_table
 
 PAGE_ELEMENTS = {
@@ -19,7 +19,7 @@ PAGE_ELEMENTS = {
 
 def page_element_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each page's first heading, paragraph and advertisement."""
-    pages = with_element_text(spread(read_table(spark, data_dir, "pages")), "html", PAGE_ELEMENTS)
+    pages = with_page_text(spread(read_table(spark, data_dir, "pages")), "html", PAGE_ELEMENTS)
     texts = (squeeze_whitespace(F.col(name)).alias(name) for name in PAGE_ELEMENTS)
     return pages.select("page_id", *texts)
 
