@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tallyfold.llm.cross_polytope import CrossPolytopeHash
+from tallyfold.llm.words import joined_ranges
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.ranking import top_per_group
 from tallyfold.sources.tables import summary_table
@@ -102,19 +103,33 @@ def _probes_for_recall(
         probes = math.ceil(probes * 1.2)
 
 
+def _nearest(ids: np.ndarray, distances: np.ndarray, k: int, repeats: int) -> np.ndarray:
+    """The rows of the ``k`` nearest distinct ids in order, if no id has over ``repeats`` rows."""
+    rows = np.arange(len(ids))
+    if len(ids) > k * repeats:
+        rows = rows[distances <= np.partition(distances, k * repeats)[k * repeats]]
+    rows = rows[np.lexsort((ids[rows], distances[rows]))]
+    return rows[np.sort(np.unique(ids[rows], return_index=True)[1])[:k]]
+
+
 def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest among the entries in the buckets that it probes."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(entries):
+        entries = entries.sort_by("bucket")
         ids, buckets = entries["id"].to_numpy(), entries["bucket"].to_numpy()
         vectors = _matrix(entries["vector"])
+        # A vector can be here once per table.
+        repeats = np.unique(ids, return_counts=True)[1].max()
         asked = queries["id"].to_numpy(), _matrix(queries["vector"]), queries["probed"].to_numpy()
         for query, vector, probed in zip(*asked):
-            rows = np.flatnonzero(np.isin(buckets, probed) & (ids != query))
-            distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
-            order = np.lexsort((ids[rows], distances))
-            # A vector can be here once per table.
-            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
+            starts = np.searchsorted(buckets, probed)
+            rows = joined_ranges(starts, np.searchsorted(buckets, probed, "right") - starts)
+            rows = rows[ids[rows] != query]
+            gaps = vectors.take(rows, axis=0)
+            gaps -= vector
+            distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+            best = _nearest(ids[rows], distances, k, repeats)
             found.append((np.full(len(best), query), ids[rows[best]], distances[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

@@ -39,6 +39,12 @@ def running_total(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in ranges of these starts and sizes, one range after another."""
+    bounds = running_total(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Find the runs of characters other than the ASCII ``separators``, and lower-case A to Z."""
     data, offsets = raw_bytes(texts)
