@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Iterator
 
+from tallyfold.llm.pii_features import STREET_TYPES
 from tallyfold.llm.pii_patterns import Span, is_card_number
 
 # What a character of a format stands for.
@@ -20,7 +21,6 @@ ALPHABETS = {
     "*": string.ascii_letters + string.digits * 2,
 }
 COMMON_WORDS = "the of and to in is it that was for on with as by at de la que le und der".split()
-STREET_TYPES = "Street Avenue Road Lane Drive Boulevard St Ave Rd".split()
 
 # Each kind's formats, and the phrases that can stand around its values.
 PERSONAL = {
@@ -36,7 +36,8 @@ PERSONAL = {
     "account": (["{card}", "{card}", "{iban}"], ["{}", "{}", "card {}", "account: {}"]),
     "telephone": (
         ["+1 (§##) §##-####", "+## ## #### ####", "+## ### #######", "+1-§##-§##-####"]
-        + ["+###########", "(§##) §##-####", "§##-§##-####", "§##.§##.####"],
+        + ["+###########", "(§##) §##-####", "§##-§##-####", "§##.§##.####"]
+        + ["0§# #### ####", "0§ ## ## ## ##", "0§## #######"],
         ["{}", "{}", "call {}", "Tel: {}", "phone {}"],
     ),
     "identifier": (["§##-##-####"], ["{}", "SSN {}", "SSN: {}"]),
@@ -55,6 +56,8 @@ LOOK_ALIKES = [
     *("20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:3#:0#", "19##-20##", "pages §##-§##"),
     *("Version §.#", "version §", "v§.#.##", "{W}-{W} §.#", "{W} §", "§# {W} {W}", "§## {W}"),
     *("§#.{o}.9##.{o}", "9##.{o}.{o}.{o}", "{o}.{o}.{o}.3##", "§# §## §# §### §", "§ + § = §#"),
+    *("20## {W} {W}", "the 19## {W} {W}", "§## {W} {W} {W}", "at §# {W} {W}", "{n} {n} {n} {n}"),
+    *("{n} {n} {n}", "{n} {n} {n} {n} {n} {n}", "§# §# §# §# §#", "§## §### §###", "§### §######"),
     *("{decoy}", "{decoy}", "{decoy}", "order §#########", "ISBN 978-#-###-#####-#"),
     *("commit " + "~" * 40, "md5: " + "~" * 32, "~" * 40, 'id = "' + "~" * 32 + '"', "*" * 12),
     *("@{w}", "{w} @ {w}", "{w}#", "{w}_##", "the name is {w}", "token = §#", "key: {w}#"),
@@ -86,6 +89,8 @@ class _Values:
             return self._grouped(f"DE{98 - int(body + '131400') % 97:02d}{body}", ["", " "])
         if name == "o":
             return str(self.random.randrange(choice([10, 256, 256])))
+        if name == "n":
+            return str(self.random.randrange(10 ** self.random.randint(1, 5)))
         if name == "street":
             return choice(STREET_TYPES)
         syllables = range(self.random.randint(2, 4))

@@ -16,6 +16,7 @@ MAX_TOKENS = 8
 REACH = 2
 CONTEXT = 4
 
+STREET_TYPES = "Street Avenue Road Lane Drive Boulevard St Ave Rd".split()
 ANCHOR = r"[0-9@]|[\[(]at[\])]|\b(?:Mr|Mrs|Ms|Dr|Prof)\b|\b[Nn]ame(?: is|:)"
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"\+?\w++(?:[.%+@:/'-]{1,2}\w++)*+|\(\w++\)|\[\w++\]|\S")
@@ -34,9 +35,11 @@ _FORM = re.compile(
     r"|(?P<spelled>[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)+)"
     r"|(?P<quad>[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
     r"|(?P<colons>[0-9a-fA-F]{1,4}(?::{1,2}[0-9a-fA-F]{1,4}){2,7})"
-    r"|(?P<card>[0-9]{4}(?:[ -]?[0-9]){10,15})"
+    r"|(?P<card>[0-9]{14,19}|(?:[0-9]{4}[ -]){3,4}[0-9]{1,4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})"
     r"|(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
     r"|(?P<dialled>\+[0-9][ ().0-9-]+[0-9])"
+    r"|(?P<trunk>0[1-9](?:[ .-]?[0-9]){8,9})"
+    rf"|(?P<street>[0-9]{{1,5}}(?: [A-Z]\w++){{1,3}} (?:{'|'.join(STREET_TYPES)}))"
 )
 _CHECKS = {
     "quad": is_dotted_quad,

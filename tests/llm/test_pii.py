@@ -122,6 +122,10 @@ def test_texts_are_redacted_and_look_alikes_stay(spark):
         'set token = "3fa9c1d27be04f6a8c5d91e2b7a60c4d8e1f2a3b" now': 'set token = "[SECRET]" now',
         "Dr. Imra Velk lives at 42 Harbor Street today": "Dr. [PERSON] lives at [STREET] today",
         "Version 2.0 of 2024-03-15 had 4111111111111112 rows on 10.2.999.1": None,
+        "Call me on 020 7946 0958 tomorrow": "Call me on [TELEPHONE] tomorrow",
+        "Tel. 01 99 00 53 00": "Tel. [TELEPHONE]",
+        "See the 2019 Annual Report and the Top 10 Best Movies of all time": None,
+        "The counts were 7365 312 52350 801 3512 6024 61675 43 in all": None,
     }
     texts = [*cases, *ODD_TEXTS, "7" * 50_000, "a" * 50_000 + " @", "+" * 50_000 + "1"]
     found = by_id(with_personal_data(documents(spark, texts)), "personal.redacted")
