@@ -1,110 +1,72 @@
 """Byte-level BPE by replaying the merges over many words at once, and its decoding.
 
-Each task treats the distinct words of its texts as one corpus. An inverted index lists where
-every pair of adjacent tokens stands; merges are applied in rank order at just those positions,
-and each re-indexes only its two neighbours. A worker remembers the words it has encoded, so the
-texts themselves are never shuffled.
+Each task treats the distinct words of its texts as one corpus, over which ``merge_replay`` applies
+the merges in rank order. A worker remembers the words it has encoded, so the texts themselves are
+never shuffled.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
-from heapq import heappop, heappush
-from itertools import accumulate, chain, filterfalse, pairwise
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import with_costly_column
-from tallyfold.llm.splitting import pattern_words
+from tallyfold.llm.merge_replay import MergeTable, replay_merges
+from tallyfold.llm.splitting import Splitter
 from tallyfold.llm.tasks import SLICE_BYTES, Memo, map_texts, share, slices
 from tallyfold.llm.vocabularies import SPLIT_PATTERN, read_ranks
 from tallyfold.llm.words import byte_strings, raw_bytes, running_total
 
 LEXICON_BYTES = 96 << 20
+# A replay takes a step per rank however few its words are, so it is given much text at a time.
+REPLAY_BYTES = 4 << 20
 
 ENCODING = pa.struct(
     [("ids", pa.list_(pa.int32())), ("packed", pa.binary()), ("decoded", pa.binary())]
 )
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[list[int]]:
-    """Encode words together. In each, the lowest-ranked pair merges first, leftmost on ties."""
-    data = b"".join(words)
-    edges = list(accumulate(map(len, words), initial=0))
-    is_edge = bytearray(len(data) + 1)
-    for edge in edges:
-        is_edge[edge] = True
-    # A token is known by the position of its first byte, and a pair by the rank of its merge.
-    following, preceding = list(range(1, len(data) + 2)), list(range(-1, len(data)))
-    pair_at: list[int | None] = [None] * len(data)
-    positions_of: dict[int, list[int]] = {}
-    due: list[int] = []
-
-    def index_pair(at: int) -> None:
-        right = following[at]
-        pair = pair_at[at] = None if is_edge[right] else ranks.get(data[at : following[right]])
-        if pair in positions_of:
-            heappush(positions_of[pair], at)
-        elif pair is not None:
-            positions_of[pair] = [at]
-            heappush(due, pair)
-
-    def ids_between(at: int, end: int) -> Iterator[int]:
-        while at < end:
-            yield ranks[data[at : following[at]]]
-            at = following[at]
-
-    for at in range(len(data)):
-        index_pair(at)
-    while due:
-        pair = due[0]
-        at = heappop(positions_of[pair])
-        if not positions_of[pair]:
-            del positions_of[heappop(due)]
-        if pair_at[at] == pair:
-            absorbed = following[at]
-            following[at], pair_at[absorbed] = following[absorbed], None
-            preceding[following[at]] = at
-            index_pair(at)
-            if not is_edge[at]:
-                index_pair(preceding[at])
-    return [list(ids_between(start, end)) for start, end in pairwise(edges)]
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of ids as little-endian unsigned 32-bit integers."""
+    return byte_strings(ids.astype("<u4").tobytes(), 4 * offsets)
 
 
 class Codec:
     """Encodes and decodes batches of texts under one table of ranks."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("the split pattern must not capture groups")
-        self.lexicon: dict[str, bytes] = {}
+        self.ranks, self.splitter = ranks, Splitter(pattern)
+        self.merges = MergeTable(ranks)
+        self.lexicon: dict[bytes, bytes] = {}
         self.lexicon_bytes = 0
 
-    def _learn(self, words: Iterator[str]) -> None:
-        """Put words into the lexicon. One that is itself a token needs no merges."""
+    def _learn(self, words: Sequence[bytes]) -> None:
+        """Put distinct words into the lexicon. One that is itself a token needs no merges."""
         if self.lexicon_bytes > LEXICON_BYTES:
             self.lexicon, self.lexicon_bytes = {}, 0
-        new = {word.encode() for word in filterfalse(self.lexicon.__contains__, words)}
-        compound = [word for word in new if word not in self.ranks]
-        encoded = dict(zip(compound, replay_merges(compound, self.ranks)))
-        for word in new:
-            packed = np.array(encoded.get(word) or [self.ranks[word]], "<u4").tobytes()
-            self.lexicon[word.decode()] = packed
-            self.lexicon_bytes += Memo.ENTRY_BYTES + len(word) + len(packed)
-
-    def encode(self, texts: Sequence[str]) -> pa.Array:
+        new = list(filterfalse(self.lexicon.__contains__, words))
+        for word in filter(self.ranks.__contains__, new):
+            self.lexicon[word] = self.ranks[word].to_bytes(4, "little")
+        compound = list(filterfalse(self.ranks.__contains__, new))
+        ids, offsets = replay_merges(pa.array(compound, pa.binary()), self.merges)
+        self.lexicon.update(zip(compound, _packed(ids, offsets).to_numpy(zero_copy_only=False)))
+        self.lexicon_bytes += Memo.ENTRY_BYTES * len(new) + sum(map(len, new)) + 4 * len(ids)
+
+    def encode(self, texts: pa.Array | Sequence[str]) -> pa.Array:
         """The ids of each text."""
-        split = [pattern_words(self.pattern, text) for text in texts]
-        self._learn(chain.from_iterable(split))
-        packed = [b"".join(map(self.lexicon.__getitem__, words)) for words in split]
-        offsets = running_total(np.array([len(ids) // 4 for ids in packed], np.int64))
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        words, bounds = self.splitter.split(pa.array(texts, pa.large_string()))
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        packed = pa.array(list(map(self.lexicon.__getitem__, distinct)), pa.large_binary())
+        data, offsets = raw_bytes(packed.take(words.indices))
+        ids = np.frombuffer(data, "<i4")
+        return pa.ListArray.from_arrays((offsets[bounds] // 4).astype(np.int32), ids)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -143,13 +105,12 @@ def with_token_ids(
     codec = share(docs.sparkSession, Codec(read_ranks(ranks_path), pattern))
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = codec.value.encode(texts.to_pylist())
-        data = ids.values.to_numpy().astype("<u4").tobytes()
-        packed = byte_strings(data, 4 * ids.offsets.to_numpy())
+        ids = codec.value.encode(texts)
+        packed = _packed(ids.values.to_numpy(), ids.offsets.to_numpy())
         decoded = codec.value.decode(ids) if decode else pa.nulls(len(ids), pa.binary())
         return pa.StructArray.from_arrays([ids, packed, decoded], fields=list(ENCODING))
 
-    return with_costly_column(docs, out, map_texts(F.col(text), encode, ENCODING))
+    return with_costly_column(docs, out, map_texts(F.col(text), encode, ENCODING, REPLAY_BYTES))
 
 
 def with_decoded_bytes(

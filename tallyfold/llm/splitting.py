@@ -1,11 +1,18 @@
-"""Cut a text into the words that a byte-level tokenizer encodes separately."""
+"""Cut texts into the words that a byte-level tokenizer encodes separately."""
 
 from __future__ import annotations
 
 import re
+import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from tallyfold.llm.vocabularies import SPLIT_PATTERN
+from tallyfold.llm.words import byte_strings, raw_bytes, running_total
+
 # The letters and digits that Unicode gained after version 16. The regex module knows them, but
 # to the public tokenizer libraries they are unassigned, and so split like symbols.
 LATER_LETTERS = """
@@ -19,6 +26,10 @@ LATER_LETTERS = """
 LATER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 NEVER_ASSIGNED = chr(0xFFFF)
 
+# What the usual split pattern tells apart: classes of characters, and endings after an apostrophe.
+SYMBOL, LETTER, DIGIT, WHITE = range(4)
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
 _RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_LETTERS + LATER_DIGITS)
 # One wide range comes first, because it rules out most characters faster than the many do.
 _LATER = re.compile(f"[{_RANGES[0]}-{max(_RANGES)}](?<=[{_RANGES}])")
@@ -30,3 +41,62 @@ def pattern_words(pattern: regex.Pattern, text: str) -> list[str]:
     if changed:
         return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
     return pattern.findall(text, concurrent=False)
+
+
+def _character_classes() -> np.ndarray:
+    """The class of every code point."""
+    every = _LATER.sub(NEVER_ASSIGNED, "".join(map(chr, range(sys.maxunicode + 1))))
+    classes = np.full(len(every), SYMBOL, np.uint8)
+    for kind, members in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (WHITE, r"\s+")):
+        for run in regex.finditer(members, every):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
+class Splitter:
+    """Finds the matches of a split pattern in batches of texts.
+
+    Those of the usual pattern follow from the classes of neighbouring characters, so they are
+    found for a whole batch at once and without a Python object per word.
+    """
+
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self.pattern = regex.compile(pattern)
+        if self.pattern.groups:
+            raise ValueError("the split pattern must not capture groups")
+        self.classes = _character_classes() if pattern == SPLIT_PATTERN else None
+
+    def _word_starts(self, codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Which code points start a word, in texts that are laid end to end and meet at edges."""
+        classes = self.classes[codes]
+        is_edge = np.zeros(len(codes) + 1, bool)
+        is_edge[edges] = True
+        starts = is_edge.copy()
+        starts[1:-1] |= classes[1:] != classes[:-1]
+        # The last white character before a word leaves its run. A space then joins the word.
+        white = classes == WHITE
+        leading = white[:-1] & ~white[1:] & ~is_edge[1:-1]
+        starts[:-2] |= leading
+        starts[1:-1] &= ~(leading & (codes[:-1] == ord(" ")))
+        apostrophes = np.flatnonzero(starts[:-1] & (codes == ord("'")))
+        for ending in CONTRACTIONS:
+            at = apostrophes + 1
+            for letter in ending:
+                at = at[~is_edge[at]]
+                at = at[codes[at] == ord(letter)] + 1
+            starts[at - len(ending)], starts[at] = False, True
+        return starts[:-1]
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in order, as bytes, and where each text's start and end."""
+        if self.classes is None:
+            split = [pattern_words(self.pattern, text) for text in texts.to_pylist()]
+            words = pa.array(split, pa.list_(pa.binary()))
+            return words.values, words.offsets.to_numpy()
+        data, offsets = raw_bytes(texts)
+        codes = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
+        edges = running_total(pc.utf8_length(texts).to_numpy())
+        is_start = np.zeros(len(data), bool)
+        is_start[np.frombuffer(data, np.uint8) & 0xC0 != 0x80] = self._word_starts(codes, edges)
+        cuts = np.append(np.flatnonzero(is_start), len(data))
+        return byte_strings(data, cuts), cuts.searchsorted(offsets)

@@ -4,7 +4,9 @@ import hashlib
 import random
 import struct
 import sys
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyfold.llm import bpe, queries
-from tallyfold.llm.splitting import pattern_words
+from tallyfold.llm.splitting import Splitter, pattern_words
 from tallyfold.llm.tasks import Memo
 from tallyfold.llm.token_counts import (
     PrefixCounter,
@@ -70,6 +72,16 @@ def test_recent_letters_and_digits_split_as_in_the_libraries():
         assert counter.prefix_counts(text).tolist() == expected
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{N}{1,3}|\p{L}+"])
+def test_a_batch_splits_as_its_texts_do_one_by_one(pattern):
+    splitter, compiled = Splitter(pattern), regex.compile(pattern)
+    for texts in ([], [""], ["'"], [*every_text("'ls \n1.é", 5), *scribbles(2_000)]):
+        words, bounds = splitter.split(pa.array(texts, pa.string()))
+        words = [word.decode() for word in words.to_pylist()]
+        expected = [pattern_words(compiled, text) for text in texts]
+        assert [words[start:end] for start, end in pairwise(bounds)] == expected
+
+
 def test_odd_texts_are_counted_whole(spark):
     counted = by_id(with_token_counts(documents(spark, ODD_TEXTS), MERGES), "tokens")
     expected = [(len((text or "").encode()), count(text), [], None) for text in ODD_TEXTS]
@@ -114,6 +126,12 @@ def test_replay_is_exact_even_where_a_merge_enables_an_earlier_one(seed):
     assert bpe.Codec(ranks).encode(words).to_pylist() == list(map(encoder(ranks), words))
 
 
+def test_long_runs_merge_from_the_left():
+    ranks = read_ranks(RANKS)
+    texts = [unit * times for unit in ("a", "-", ".", " ", "ab", "中") for times in (7, 64, 3_001)]
+    assert bpe.Codec(ranks).encode(texts).to_pylist() == list(map(encoder(ranks), texts))
+
+
 def test_odd_texts_encode_and_decode(spark):
     texts, encode = [*ODD_TEXTS, *scribbles(200)], encoder(read_ranks(RANKS))
     encoded = bpe.with_token_ids(documents(spark, texts), RANKS)
