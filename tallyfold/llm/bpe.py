@@ -1,8 +1,8 @@
 """Byte-level BPE by replaying the merges over many words at once, and its decoding.
 
 Each task treats the distinct words of its texts as one corpus, over which ``merge_replay`` applies
-the merges in rank order. A worker remembers the words it has encoded, so the texts themselves are
-never shuffled.
+the merges in rank order. Until it ends, it remembers the words it has encoded. The texts themselves
+are never shuffled.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,9 +22,9 @@ from tallyfold.llm.tasks import SLICE_BYTES, Memo, map_texts, share, slices
 from tallyfold.llm.vocabularies import SPLIT_PATTERN, read_ranks
 from tallyfold.llm.words import byte_strings, raw_bytes, running_total
 
-LEXICON_BYTES = 96 << 20
+LEXICON_BYTES = 48 << 20
 # A replay takes a step per rank however few its words are, so it is given much text at a time.
-REPLAY_BYTES = 4 << 20
+REPLAY_BYTES = 3 << 20
 
 ENCODING = pa.struct(
     [("ids", pa.list_(pa.int32())), ("packed", pa.binary()), ("decoded", pa.binary())]
@@ -42,13 +42,17 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.splitter = ranks, Splitter(pattern)
         self.merges = MergeTable(ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty lexicon."""
         self.lexicon: dict[bytes, bytes] = {}
         self.lexicon_bytes = 0
 
     def _learn(self, words: Sequence[bytes]) -> None:
         """Put distinct words into the lexicon. One that is itself a token needs no merges."""
         if self.lexicon_bytes > LEXICON_BYTES:
-            self.lexicon, self.lexicon_bytes = {}, 0
+            self.forget()
         new = list(filterfalse(self.lexicon.__contains__, words))
         for word in filter(self.ranks.__contains__, new):
             self.lexicon[word] = self.ranks[word].to_bytes(4, "little")
@@ -110,7 +114,8 @@ def with_token_ids(
         decoded = codec.value.decode(ids) if decode else pa.nulls(len(ids), pa.binary())
         return pa.StructArray.from_arrays([ids, packed, decoded], fields=list(ENCODING))
 
-    return with_costly_column(docs, out, map_texts(F.col(text), encode, ENCODING, REPLAY_BYTES))
+    encoding = map_texts(F.col(text), encode, ENCODING, REPLAY_BYTES, lambda: codec.value.forget())
+    return with_costly_column(docs, out, encoding)
 
 
 def with_decoded_bytes(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.columns import unused_name
 from tallyfold.llm.components import add_links, climb, flatten
 from tallyfold.llm.minhash import SKETCH, MinHash
-from tallyfold.llm.tasks import map_texts
+from tallyfold.llm.tasks import SLICE_BYTES, map_texts, release_memory
 from tallyfold.llm.words import running_total
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.storage.folders import materialize
@@ -48,6 +48,7 @@ def _link_to_leaders(
             for left, right in zip(*sets):
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 linked.append(shared > 0 and minhash.is_link(shared, len(left), len(right)))
+        release_memory()
         return pa.array(linked, pa.bool_())
 
     def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -155,10 +156,15 @@ def _link_remainder(
             needed[row] = needed[rows] = True
         return tile.filter(needed)
 
+    def confirm(tile: pa.Table) -> pa.Table:
+        links = _confirm(tile, minhash)
+        if tile.nbytes > SLICE_BYTES:
+            release_memory()
+        return links
+
     sketched = tiles.join(nodes, "id")
     shortlisted = sketched.groupBy(*TILE).applyInArrow(shortlist, sketched.schema)
-    full = shortlisted.join(texts, "id").groupBy(*TILE)
-    return full.applyInArrow(lambda tile: _confirm(tile, minhash), "a long, b long")
+    return shortlisted.join(texts, "id").groupBy(*TILE).applyInArrow(confirm, "a long, b long")
 
 
 def _link_shared_keys(sketches: DataFrame, sets: DataFrame, forest: DataFrame) -> DataFrame:

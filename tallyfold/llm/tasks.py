@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyfold.llm.columns import text_or_empty
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _ByValue:
@@ -56,19 +59,44 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small Arrow batches to Python, unless the session names their size.
+
+    A batch is held several times outside the JVM's heap, and Spark's own limit is 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    An executor keeps its idle Python workers, and each would else stay as large as it ever was.
+    The system pool stands for the C heap, which also holds NumPy's arrays.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     text: Column,
     compute: Callable[[pa.Array], pa.Array],
     returns: pa.DataType,
     slice_bytes: int = SLICE_BYTES,
+    finish: Callable[[], None] = lambda: None,
 ) -> Column:
     """Apply a function from whole texts to one result each, a bounded slice of rows at a time.
 
     The function sees null as the empty text, and U+FFFD in place of bytes that are not UTF-8.
+    After its last slice a task calls ``finish`` and gives back the memory that it has freed.
+    The active session gets the setting of ``bound_batches``.
     """
+    bound_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch, pc.binary_length(batch), slice_bytes))
+        sliced = (slices(batch, pc.binary_length(batch), slice_bytes) for batch in batches)
+        yield from map(compute, chain.from_iterable(sliced))
+        finish()
+        release_memory()
 
     return F.arrow_udf(apply, from_arrow_type(returns))(F.make_valid_utf8(text_or_empty(text)))
