@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
-from tallyfold.llm.decontamination import WORD, with_contamination
+from tallyfold.llm.decontamination import WORD, WindowMatcher, with_contamination
 from tallyfold.llm.queries import benchmark_contamination
 from tallyfold.llm.window_screen import fit_window_screen
 from tallyfold.llm.words import split_words
@@ -59,6 +60,50 @@ def test_hits_equal_brute_force_however_many_automata(spark, automaton_bytes):
         assert all(one.end_word < other.first_word for one, other in zip(got.spans, got.spans[1:]))
 
 
+def test_the_automaton_steps_only_through_words_that_may_lie_in_a_window():
+    item = [f"w{number}" for number in range(40)]
+    matcher = WindowMatcher([("long", " ".join(item)), ("short", "yes")], 13)
+    matcher.automaton = Mock(wraps=matcher.automaton)
+    backwards, too_few, quoted = (" ".join(words) for words in (item[::-1], item[:12], item[5:20]))
+    texts = [prose(1, 500), f"{backwards} {too_few}", f"{backwards} {quoted} {too_few} yes"]
+    found = matcher.scan(pa.array(texts)).to_pylist()
+    assert [row["item_ids"] for row in found] == [[], [], ["long", "short"]]
+    runs = [(span["first_word"], span["end_word"]) for span in found[2]["spans"]]
+    assert runs == [(40, 55), (67, 68)]
+    assert sum(len(call.args[0]) for call in matcher.automaton.iter.call_args_list) < 20
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 6])
+def test_no_window_is_lost_or_made_where_words_are_skipped_or_texts_meet(window):
+    draw = random.Random(window)
+
+    def scribble(letters, least, most):
+        return " ".join(draw.choices(letters, k=draw.randint(least, most)))
+
+    for _ in range(200):
+        items = [(str(item), scribble("abcdé", 1, 8)) for item in range(draw.randint(0, 4))]
+        pieces = [*(text for _, text in items), *(scribble("abcdéxy", 0, 5) for _ in range(6))]
+        texts = [" ".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(6)]
+        texts = texts[: draw.randint(0, 6)]
+        found = WindowMatcher(items, window).scan(pa.array(texts, pa.string())).to_pylist()
+        expected = brute_force(texts, items, window)
+        for text, got, (n_words, hit, item_ids) in zip(texts, found, expected, strict=True):
+            spans = [tuple(span.values()) for span in got["spans"]]
+            assert (got["n_words"], got["item_ids"]) == (n_words, item_ids)
+            assert [at for span in spans for at in range(*span[:2])] == sorted(hit)
+            for first_word, end_word, start, end in spans:
+                assert first_word - 1 not in hit and end_word not in hit
+                assert words_of(text[start:end]) == words_of(text)[first_word:end_word]
+
+
+def test_null_empty_and_repeated_documents_each_keep_their_row(spark):
+    rows = [(1, "one two"), (1, "one two"), (2, "one"), (None, None), (3, ""), (4, "two")]
+    docs = summary_table(spark, rows, "doc_id long, text string").coalesce(1)
+    found = with_contamination(docs, summary_table(spark, [(1, "one two"), (2, None)], ITEMS))
+    counts = found.select("doc_id", "contamination.n_words", "contamination.n_hit").collect()
+    assert counts == [(1, 2, 2), (1, 2, 2), (2, 1, 0), (None, 0, 0), (3, 0, 0), (4, 1, 0)]
+
+
 def test_a_large_benchmark_reads_the_documents_only_twice(spark):
     items = [(item, prose(item, 40)) for item in range(20)]
     texts = [*(text for _, text in items), *(prose(seed, 40) for seed in range(100, 130))]
